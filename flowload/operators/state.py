@@ -1,0 +1,51 @@
+"""Run state of a flow kept beside its targets: stored markers, CDC offsets, table status and
+load-audit rows. Each record is an append version of a small versioned table, so a crashed run
+leaves no half-written state."""
+
+from __future__ import annotations
+
+from typing import Optional
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from flowload.operators.load import Target, load_append
+from flowload.session import join_path
+
+MARKER_SCHEMA = "table_name string, marker string, seq bigint"
+STATUS_SCHEMA = "table_name string, status string, seq bigint"
+
+
+class FlowState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.markers = Target(spark, join_path(self.root, "markers"))
+        self.audits = Target(spark, join_path(self.root, "audits"))
+        self.status = Target(spark, join_path(self.root, "status"))
+
+    def _latest(self, target: Target, table: str, col: str) -> Optional[str]:
+        df = target.read()
+        if df is None:
+            return None
+        rows = (df.where(F.col("table_name") == table).orderBy(F.col("seq").desc()).limit(1).collect())
+        return rows[0][col] if rows else None
+
+    def store_marker(self, table: str, marker) -> None:
+        seq = self.markers.current_version() + 1
+        load_append(self.markers, self.spark.createDataFrame([(table, str(marker), seq)], MARKER_SCHEMA))
+
+    def marker(self, table: str) -> Optional[str]:
+        return self._latest(self.markers, table, "marker")
+
+    def set_status(self, table: str, status: str) -> None:
+        seq = self.status.current_version() + 1
+        load_append(self.status, self.spark.createDataFrame([(table, status, seq)], STATUS_SCHEMA))
+
+    def table_status(self, table: str) -> Optional[str]:
+        return self._latest(self.status, table, "status")
+
+    def add_audit(self, audit: DataFrame, run_no: int) -> None:
+        load_append(self.audits, audit.withColumn("run_no", F.lit(run_no)))
+
+    def audit_rows(self) -> Optional[DataFrame]:
+        return self.audits.read()
