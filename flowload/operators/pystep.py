@@ -2,8 +2,8 @@
 
 A map step transforms batches of rows (``mapInPandas``). A group step runs user code per key
 group (``applyInPandas``); when the user code is decomposable it is given as a partial step plus
-a combine step, and groups are first split by a salt so that a key holding a large share of the
-rows is spread over many tasks before the small partial results are combined per key.
+a combine step: the partial step runs per key inside each Arrow batch, so a key holding a large
+share of the rows is spread over all tasks before the few partial rows are combined per key.
 """
 
 from __future__ import annotations
@@ -13,11 +13,15 @@ from typing import Callable, Iterator, Optional, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from flowload.session import ship_package
+
 
 def python_map_step(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                     schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of rows; ``fn`` returns rows of ``schema``."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
@@ -27,16 +31,24 @@ def python_map_step(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 def python_group_step(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                       schema: T.StructType | str, combine: Optional[Callable[[pd.DataFrame], pd.DataFrame]] = None,
-                      partial_schema: T.StructType | str | None = None, salt_buckets: int = 64) -> DataFrame:
+                      partial_schema: T.StructType | str | None = None) -> DataFrame:
     """Run ``fn`` once per key group.
 
-    Without ``combine`` each group is processed whole. With ``combine``, ``fn`` runs per
-    ``(keys, salt)`` slice producing rows of ``partial_schema``, and ``combine`` merges the
-    partial rows of each key into rows of ``schema``.
+    Without ``combine`` each group is processed whole (``applyInPandas``). With ``combine``,
+    ``fn`` first runs on the slice of each key inside every Arrow batch (a map-side combine, so
+    a key holding a large share of the rows is spread over all tasks), and ``combine`` merges the
+    few partial rows of each key into rows of ``schema``.
     """
+    ship_package(df.sparkSession)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
-    partial = salted.groupBy(*keys, "_salt").applyInPandas(
-        lambda pdf: fn(pdf.drop(columns=["_salt"])), partial_schema or schema)
-    return partial.groupBy(*keys).applyInPandas(combine, schema)
+    key_list = list(keys)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                parts = [fn(group) for _, group in batch.groupby(key_list, dropna=False, sort=False)]
+                yield pd.concat(parts, ignore_index=True)
+
+    partials = df.mapInPandas(partial, partial_schema or schema)
+    return partials.groupBy(*keys).applyInPandas(combine, schema)

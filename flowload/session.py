@@ -35,3 +35,33 @@ def join_path(root: str, *parts: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(join_path(source_dir, f"{name}.parquet"))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    The package is zipped once per application into the work root and added with ``addPyFile``;
+    a cluster that installs the package on its executors can skip this.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, f"flowload-{app}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
