@@ -38,6 +38,13 @@ def binlog_position(log_file: str, log_pos: int) -> Column:
     return binlog_offset(F.lit(log_file), F.lit(log_pos))
 
 
+def latest_offset_after(stored) -> Optional[Column]:
+    """Offset literal to resume after, from a stored ``[log_file, log_pos]``; ``None`` before the first run."""
+    if not stored:
+        return None
+    return binlog_position(stored[0], int(stored[1]))
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], seq: Column,
                    payload: Sequence[str], op: str = "op",
                    last_non_delete: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ broadcast (after its size was measured) and a large one is hash-joined.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from typing import Iterable, Optional, Sequence
@@ -20,7 +21,10 @@ from flowload.functions.types import is_widening
 from flowload.session import join_path
 from flowload.spec import MERGE_METHODS
 
-COMMIT_SCHEMA = "version long, kind string, path string"
+COMMIT_SCHEMA = "version long, kind string, path string, info string"
+
+AUDIT_SCHEMA = ("table_name string, rows_before bigint, rows_extracted bigint, inserted bigint, updated bigint, "
+                "deleted bigint, rows_after bigint, zero_rows boolean")
 
 # Batches whose Parquet files are at most this large are broadcast in a merge.
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -35,6 +39,11 @@ class Version:
     version: int
     kind: str  # full | append | link
     path: str
+    info: Optional[str] = None
+
+    @property
+    def details(self) -> dict:
+        return json.loads(self.info) if self.info else {}
 
 
 class Target:
@@ -44,9 +53,20 @@ class Target:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name or self.root.rsplit("/", 1)[-1]
+        self._versions: Optional[list[Version]] = None
 
     # -- versions -------------------------------------------------------------------------
     def versions(self) -> list[Version]:
+        """Committed versions; read once from the commit log, then kept current by this writer."""
+        if self._versions is None:
+            self._versions = self._read_versions()
+        return list(self._versions)
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (another writer may have committed)."""
+        self._versions = None
+
+    def _read_versions(self) -> list[Version]:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA)
                     .json(join_path(self.root, "commits", "*")).collect())
@@ -54,7 +74,7 @@ class Target:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted((Version(r.version, r.kind, r.path) for r in rows), key=lambda v: v.version)
+        return sorted((Version(r.version, r.kind, r.path, r.info) for r in rows), key=lambda v: v.version)
 
     def current_version(self) -> int:
         versions = self.versions()
@@ -81,22 +101,44 @@ class Target:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
 
-    def _commit(self, version: int, kind: str, path: str) -> int:
-        record = self.spark.createDataFrame([(version, kind, path)], COMMIT_SCHEMA)
+    def _commit(self, version: int, kind: str, path: str, info: Optional[dict] = None) -> int:
+        text = json.dumps(info, default=str, sort_keys=True) if info else None
+        record = self.spark.createDataFrame([(version, kind, path, text)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(join_path(self.root, "commits", f"{version:010d}"))
+        if self._versions is not None:
+            self._versions = sorted([v for v in self._versions if v.version != version]
+                                    + [Version(version, kind, path, text)], key=lambda v: v.version)
         return version
 
+    def latest_info(self, key: str):
+        """The newest value of ``key`` recorded with a commit (a marker, an offset, a status)."""
+        for v in reversed(self.versions()):
+            if key in v.details:
+                return v.details[key]
+        return None
+
+    def audit_rows(self) -> DataFrame:
+        """Load-audit rows recorded with the commits, one per audited load."""
+        rows = [dict(v.details["audit"], version=v.version) for v in self.versions() if "audit" in v.details]
+        return self.spark.createDataFrame(rows, AUDIT_SCHEMA + ", version long")
+
     def _data_path(self, version: int, kind: str) -> str:
         return join_path(self.root, "data", f"v={version:010d}-{kind}")
 
     def write(self, df: DataFrame, kind: str = "full", version: Optional[int] = None,
               partition_by: Sequence[str] = (), rows_per_file: Optional[int] = None,
-              sort_within: Sequence[str] = ()) -> int:
+              sort_within: Sequence[str] = (), info: Optional[dict] = None) -> int:
         """Write ``df`` as a new version and commit it; a committed ``version`` is not rewritten."""
         if version is None:
             version = self.current_version() + 1
         elif self.is_committed(version):
             return version
+        path = self.write_data(df, kind, version, partition_by, rows_per_file, sort_within)
+        return self._commit(version, kind, path, info)
+
+    def write_data(self, df: DataFrame, kind: str, version: int, partition_by: Sequence[str] = (),
+                   rows_per_file: Optional[int] = None, sort_within: Sequence[str] = ()) -> str:
+        """Write a version's files without committing them (readers do not see them yet)."""
         path = self._data_path(version, kind)
         writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = writer_df.write.mode("overwrite")
@@ -105,12 +147,12 @@ class Target:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", int(rows_per_file))
         writer.parquet(path)
-        return self._commit(version, kind, path)
+        return path
 
-    def link(self, path: str, version: Optional[int] = None) -> int:
+    def link(self, path: str, version: Optional[int] = None, info: Optional[dict] = None) -> int:
         """Switch the target to a table built aside at ``path`` in one commit."""
         version = version or self.current_version() + 1
-        return self._commit(version, "link", path)
+        return self._commit(version, "link", path, info)
 
     def staging_path(self) -> str:
         return join_path(self.root, "staging", uuid.uuid4().hex[:12])
@@ -133,12 +175,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 # overwrite / append
 # ---------------------------------------------------------------------------------------------
 
-def load_overwrite(target: Target, df: DataFrame, **write_opts) -> int:
+def load_overwrite(target: Target, df: DataFrame, info: Optional[dict] = None, **write_opts) -> int:
     """Replace the target's contents with ``df`` as a new version.
 
     ``df`` may be derived from the target itself: the old version's files stay untouched.
     """
-    return target.write(df, "full", **write_opts)
+    return target.write(df, "full", info=info, **write_opts)
 
 
 def load_append(target: Target, df: DataFrame, version: Optional[int] = None) -> int:
@@ -305,14 +347,17 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
 def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: str = "merge",
                on_conflict: str = "update", null_keys: str = "error",
                order: Optional[Sequence[Column | str]] = None, deletes: Optional[DataFrame] = None,
-               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, version: Optional[int] = None) -> int:
+               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, version: Optional[int] = None,
+               info: Optional[dict] = None, audit: bool = False) -> int:
     """Merge ``batch`` into ``target`` on ``keys`` with one of the merge methods.
 
     The batch is de-duplicated per key first when ``order`` is given (last row wins), staged
     once, checked for null keys (``null_keys="error"`` fails, ``"insert"`` never matches them)
     and measured: a batch up to ``broadcast_bytes`` on disk is broadcast, a larger one is
     hash-joined with the target. ``switch_tables`` builds the merged table aside and switches
-    the target to it in one commit; the other methods commit a new full version.
+    the target to it in one commit; the other methods commit a new full version. With ``audit``
+    the commit records rows before, extracted, inserted, updated, deleted and after; ``info``
+    (a marker, an offset) is recorded with the same commit.
     """
     if method not in MERGE_METHODS:
         raise LoadError(f"merge_method {method!r} is not one of {MERGE_METHODS}")
@@ -336,11 +381,39 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
         current = spark.createDataFrame([], staged.schema)
     effective = "insert_ignore" if (method in ("merge", "insert_on_conflict") and on_conflict == "nothing") else method
     merged = merge_frames(current, staged, keys, effective, broadcast_batch=small, deletes=staged_deletes)
+    version = version or target.current_version() + 1
+    if target.is_committed(version):
+        return version
     if method == "switch_tables":
-        aside = join_path(stage_path, "table")
-        merged.write.mode("overwrite").parquet(aside)
-        return target.link(aside, version)
-    return target.write(merged, "full", version=version)
+        path = join_path(stage_path, "table")
+        merged.write.mode("overwrite").parquet(path)
+        kind = "link"
+    else:
+        path, kind = target.write_data(merged, "full", version), "full"
+    details = dict(info or {})
+    if audit:
+        details["audit"] = merge_audit(target.name, current, staged, spark.read.parquet(path), keys,
+                                       int(stats.n), broadcast=small)
+    return target._commit(version, kind, path, details or None)
+
+
+def merge_audit(table_name: str, before: DataFrame, batch: DataFrame, after: DataFrame, keys: Sequence[str],
+                extracted: Optional[int] = None, broadcast: bool = False) -> dict:
+    """Counts of one keyed load: ``updated`` are batch keys already in the target (a semi-join on
+    the key columns only), ``inserted`` the other batch keys; with unique keys
+    ``deleted = before + inserted - after``. A run that extracted no rows is flagged ``zero_rows``."""
+    keys = list(keys)
+    n_before = before.count()
+    n_batch = batch.count() if extracted is None else extracted
+    batch_keys = batch.select(*keys).distinct()
+    existing = before.select(*keys)
+    n_updated = (existing.join(F.broadcast(batch_keys) if broadcast else batch_keys, keys, "left_semi")
+                 .select(*keys).distinct().count())
+    n_inserted = batch_keys.count() - n_updated
+    n_after = after.count()
+    return {"table_name": table_name, "rows_before": n_before, "rows_extracted": n_batch, "inserted": n_inserted,
+            "updated": n_updated, "deleted": n_before + n_inserted - n_after, "rows_after": n_after,
+            "zero_rows": n_batch == 0}
 
 
 def apply_soft_delete(df: DataFrame, flag: str, policy: str = "drop") -> DataFrame:

@@ -2,8 +2,9 @@
 
 A map step transforms batches of rows (``mapInPandas``). A group step runs user code per key
 group (``applyInPandas``); when the user code is decomposable it is given as a partial step plus
-a combine step: the partial step runs per key inside each Arrow batch, so a key holding a large
-share of the rows is spread over all tasks before the few partial rows are combined per key.
+a combine step, both vectorised over groups: the partial step runs on each Arrow batch, so a key
+holding a large share of the rows is spread over all tasks, and the few partial rows per key are
+combined after a hash shuffle on the key.
 """
 
 from __future__ import annotations
@@ -32,23 +33,27 @@ def python_map_step(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 def python_group_step(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                       schema: T.StructType | str, combine: Optional[Callable[[pd.DataFrame], pd.DataFrame]] = None,
                       partial_schema: T.StructType | str | None = None) -> DataFrame:
-    """Run ``fn`` once per key group.
+    """Run user code per key group.
 
-    Without ``combine`` each group is processed whole (``applyInPandas``). With ``combine``,
-    ``fn`` first runs on the slice of each key inside every Arrow batch (a map-side combine, so
-    a key holding a large share of the rows is spread over all tasks), and ``combine`` merges the
-    few partial rows of each key into rows of ``schema``.
+    Without ``combine``, ``fn`` gets each whole group (``applyInPandas``). With ``combine``, the
+    user code is vectorised over groups: ``fn`` maps a frame holding any keys to one partial row
+    per key and runs once per Arrow batch (a map-side combine, so a key holding a large share of
+    the rows is spread over all tasks); the partial rows are hash-partitioned by key and
+    ``combine`` merges them per partition, where every key's partials are together.
     """
     ship_package(df.sparkSession)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    key_list = list(keys)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                parts = [fn(group) for _, group in batch.groupby(key_list, dropna=False, sort=False)]
-                yield pd.concat(parts, ignore_index=True)
+                yield fn(batch)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield combine(pd.concat(frames, ignore_index=True))
 
     partials = df.mapInPandas(partial, partial_schema or schema)
-    return partials.groupBy(*keys).applyInPandas(combine, schema)
+    return partials.repartition(*keys).mapInPandas(merge, schema)

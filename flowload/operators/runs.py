@@ -88,23 +88,10 @@ def threshold_reports(runs: DataFrame, over_limit: bool = True, failures: bool =
 
 
 def load_audit(spark: SparkSession, table_name: str, before: Optional[DataFrame], batch: DataFrame,
-               after: DataFrame, keys: Sequence[str], deleted: Optional[int] = None) -> DataFrame:
-    """One audit row of a keyed load: rows before, extracted, inserted, updated, deleted, after.
-
-    ``updated`` counts batch keys already in the target (a semi-join on the key columns only),
-    ``inserted`` the others; with unique keys ``deleted = before + inserted - after`` unless given.
-    A run that extracted no rows is flagged ``zero_rows``.
-    """
-    keys = list(keys)
-    n_before = before.count() if before is not None else 0
-    n_batch = batch.count()
-    batch_keys = batch.select(*keys).distinct()
-    n_updated = batch_keys.join(before.select(*keys), keys, "left_semi").count() if before is not None else 0
-    n_inserted = batch_keys.count() - n_updated
-    n_after = after.count()
-    if deleted is None:
-        deleted = n_before + n_inserted - n_after
-    return spark.createDataFrame(
-        [(table_name, n_before, n_batch, n_inserted, n_updated, int(deleted), n_after, n_batch == 0)],
-        "table_name string, rows_before bigint, rows_extracted bigint, inserted bigint, updated bigint, "
-        "deleted bigint, rows_after bigint, zero_rows boolean")
+               after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One audit row of a keyed load: rows before, extracted, inserted, updated, deleted, after."""
+    from flowload.operators.load import AUDIT_SCHEMA, merge_audit
+    if before is None:
+        before = spark.createDataFrame([], batch.select(*keys).schema)
+    counts = merge_audit(table_name, before, batch, after, keys)
+    return spark.createDataFrame([counts], AUDIT_SCHEMA).select(*[c.split()[0] for c in AUDIT_SCHEMA.split(", ")])

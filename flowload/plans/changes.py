@@ -14,7 +14,6 @@ from flowload.functions.ranking import global_row_number
 from flowload.operators import cdc
 from flowload.operators import load as ld
 from flowload.operators.runs import latest_snapshot
-from flowload.operators.state import FlowState
 from flowload.session import join_path, new_run_dir, read_table
 
 PAYLOAD = ["account_id", "status", "amount", "modified_on"]
@@ -59,18 +58,14 @@ def orders_cdc_snapshot_then_changes(spark: SparkSession, source_dir: str) -> Da
     log is then applied in one aggregation and one join, the last applied offset is stored and
     the table is marked tracked.
     """
-    root = new_run_dir(spark, "orders_cdc")
-    state = FlowState(spark, join_path(root, "state"))
-    target = ld.Target(spark, join_path(root, "target"), "shop_orders")
-    state.set_status("shop_orders", "waiting_for_migration")
+    target = ld.Target(spark, join_path(new_run_dir(spark, "orders_cdc"), "target"), "shop_orders")
     snapshot = read_table(spark, source_dir, "shop_orders").drop("modified_epoch")
-    ld.load_overwrite(target, snapshot)
+    ld.load_overwrite(target, snapshot, info={"status": "waiting_for_migration"})
     changes = _changes(spark, source_dir)
-    applied = cdc.apply_to_snapshot(target.read(), changes, ["order_id"], binlog_offset(), PAYLOAD)
-    ld.load_overwrite(target, applied)
+    after = cdc.latest_offset_after(target.latest_info("offset"))
+    applied = cdc.apply_to_snapshot(target.read(), changes, ["order_id"], binlog_offset(), PAYLOAD, after=after)
     last = cdc.current_offset(changes).collect()[0]
-    state.store_marker("shop_orders", f"{last.log_file}:{last.log_pos}")
-    state.set_status("shop_orders", "tracked")
+    ld.load_overwrite(target, applied, info={"status": "tracked", "offset": [last.log_file, last.log_pos]})
     return target.read()
 
 

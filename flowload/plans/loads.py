@@ -15,8 +15,6 @@ from flowload.functions.offsets import binlog_offset
 from flowload.operators import extract as ex
 from flowload.operators import load as ld
 from flowload.operators.mapping import ColumnDelta, map_columns
-from flowload.operators.runs import load_audit as audit_row
-from flowload.operators.state import FlowState
 from flowload.session import join_path, new_run_dir, read_table
 from flowload.sources.files import parse_delimited_lines, read_json_lines, write_json_lines
 from flowload.spec import DateRange, TableSpec
@@ -34,19 +32,14 @@ ORDER_DELTAS = [ColumnDelta("currency", alias="currency_code"), ColumnDelta("mod
                 ColumnDelta("order_id", is_key=True)]
 
 
-def incremental_run(spark: SparkSession, orders: DataFrame, target: ld.Target, state: FlowState,
-                    spec: TableSpec, as_of, run_no: int) -> int:
-    """One run of an incremental flow: window from the stored marker, map, merge, store marker, audit."""
-    marker = state.marker(spec.name)
-    rows, (lo, hi), nxt = ex.extract_date_range(orders, spec.incremental_field, spec.date_range, as_of, marker)
+def incremental_run(orders: DataFrame, target: ld.Target, spec: TableSpec, as_of) -> int:
+    """One run of an incremental flow: window from the stored marker, map, merge; the new marker
+    and the load audit are recorded with the target version the run commits."""
+    marker = target.latest_info("marker")
+    rows, _, nxt = ex.extract_date_range(orders, spec.incremental_field, spec.date_range, as_of, marker)
     batch = map_columns(rows, ORDER_DELTAS)
-    before = target.read()
-    version = ld.load_merge(target, batch, spec.keys, spec.merge_method,
-                            order=[F.col(spec.incremental_field)])
-    after = target.read()
-    state.store_marker(spec.name, nxt)
-    state.add_audit(audit_row(spark, spec.target_name, before, batch, after, spec.keys), run_no)
-    return version
+    return ld.load_merge(target, batch, spec.keys, spec.merge_method, order=[F.col(spec.incremental_field)],
+                         info={"marker": nxt}, audit=True)
 
 
 ORDERS_MERGED_SQL = """
@@ -57,15 +50,14 @@ where modified_on >= timestamp '2025-01-01 00:00:00' and modified_on < timestamp
 
 def orders_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders loaded by a bounded first run and an open track-forward run, merged on order_id."""
-    root = new_run_dir(spark, "orders_incremental_merge")
-    target, state = ld.Target(spark, join_path(root, "target"), "shop_orders"), FlowState(spark, join_path(root, "state"))
+    target = ld.Target(spark, join_path(new_run_dir(spark, "orders_incremental_merge"), "target"), "shop_orders")
     orders = _orders(spark, source_dir)
     first = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                       date_range=DateRange(start_date="2025-01-01", end_date="2025-04-01"), keys=("order_id",))
-    incremental_run(spark, orders, target, state, first, "2025-04-01", 1)
+    incremental_run(orders, target, first, "2025-04-01")
     forward = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                         date_range=DateRange(start_date="2025-01-01"), keys=("order_id",))
-    incremental_run(spark, orders, target, state, forward, "2025-07-01", 2)
+    incremental_run(orders, target, forward, "2025-07-01")
     return target.read()
 
 
@@ -83,19 +75,16 @@ def accounts_incremental_soft_delete(spark: SparkSession, source_dir: str) -> Da
     """Accounts tracked forward on updated_at; soft-deleted rows are not loaded and removed."""
     spec = TableSpec(name="accounts", extract_method="incremental", incremental_field="updated_at",
                      date_range=DateRange(start_date="2025-03-01"), keys=("account_id",))
-    root = new_run_dir(spark, "accounts_incremental_soft_delete")
-    target, state = ld.Target(spark, join_path(root, "target"), "accounts"), FlowState(spark, join_path(root, "state"))
+    target = ld.Target(spark, join_path(new_run_dir(spark, "accounts_incremental"), "target"), "accounts")
     accounts = read_table(spark, source_dir, "accounts")
-    rows, _, nxt = ex.extract_date_range(accounts, "updated_at", spec.date_range, "2025-07-01", state.marker("accounts"))
+    rows, _, nxt = ex.extract_date_range(accounts, "updated_at", spec.date_range, "2025-07-01",
+                                         target.latest_info("marker"))
     live = ld.apply_soft_delete(rows, "is_deleted", "drop")
     gone = rows.where(F.col("is_deleted")).select("account_id")
-    before = target.read()
     batch = map_columns(live, ACCOUNT_DELTAS)
-    ld.load_merge(target, batch, ["account_id"], "merge", order=[F.col("updated_at")], deletes=gone)
-    after = target.read()
-    state.store_marker("accounts", nxt)
-    state.add_audit(audit_row(spark, "accounts", before, batch, after, ["account_id"]), 1)
-    return after
+    ld.load_merge(target, batch, ["account_id"], "merge", order=[F.col("updated_at")], deletes=gone,
+                  info={"marker": nxt}, audit=True)
+    return target.read()
 
 
 AD_KEYS = ["report_date", "campaign_id", "ad_id"]
@@ -133,14 +122,14 @@ def ads_rolling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     as one job. The per-run audit (rows each daily window extracts) comes from one aggregate.
     """
     root = new_run_dir(spark, "ads_rolling_merge")
-    target, state = ld.Target(spark, join_path(root, "target"), "ad_stats"), FlowState(spark, join_path(root, "state"))
+    target = ld.Target(spark, join_path(root, "target"), "ad_stats")
     ads = read_table(spark, source_dir, "ad_stats")
     latest = ld.dedupe_latest(ads, AD_KEYS, [F.col("pulled_at")])
-    ld.load_merge(target, latest, AD_KEYS, "insert_on_conflict")
+    ld.load_merge(target, latest, AD_KEYS, "insert_on_conflict", audit=True)
     per_day = ads.groupBy("report_date").agg(F.count(F.lit(1)).alias("n"))
     runs = per_day.select(F.explode(F.sequence(F.date_add("report_date", 1), F.date_add("report_date", 30)))
                           .alias("run_day"), "n")
-    state.add_audit(runs.groupBy("run_day").agg(F.sum("n").alias("rows_extracted")), 1)
+    ld.stage(runs.groupBy("run_day").agg(F.sum("n").alias("rows_extracted")), join_path(root, "run_audit"))
     return target.read()
 
 
@@ -249,13 +238,10 @@ select 'shop_orders' as table_name,
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit row of the upsert load: rows before, extracted, inserted, updated, deleted, after."""
-    root = new_run_dir(spark, "load_audit")
-    target = ld.Target(spark, join_path(root, "target"), "shop_orders")
+    target = ld.Target(spark, join_path(new_run_dir(spark, "load_audit"), "target"), "shop_orders")
     ld.load_overwrite(target, _orders(spark, source_dir))
-    before = target.read()
-    batch = ld.stage(change_batch(spark, source_dir), join_path(root, "batch"))
-    ld.load_merge(target, batch, ["order_id"], "merge")
-    return audit_row(spark, "shop_orders", before, batch, target.read(), ["order_id"])
+    ld.load_merge(target, change_batch(spark, source_dir), ["order_id"], "merge", audit=True)
+    return target.audit_rows().drop("version")
 
 
 def load_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:

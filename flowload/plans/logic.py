@@ -322,28 +322,29 @@ def python_map_step(spark: SparkSession, source_dir: str) -> DataFrame:
 GROUP_SCHEMA = "account_id bigint, orders bigint, first_order timestamp_ntz, last_order timestamp_ntz, max_amount decimal(12,2)"
 
 
-def _key(pdf: pd.DataFrame):
-    value = pdf["account_id"].iloc[0]
-    return None if pd.isna(value) else int(value)
+def _max_decimal(values: pd.Series):
+    present = [v for v in values if v is not None and not (isinstance(v, float) and pd.isna(v))]
+    return max(present) if present else None
 
 
-def _max_or_none(series: pd.Series):
-    values = [v for v in series if v is not None and not (isinstance(v, float) and pd.isna(v))]
-    return max(values) if values else None
+def _per_account(pdf: pd.DataFrame, count_col: str, count_how: str, first_col: str, last_col: str,
+                 amount_col: str) -> pd.DataFrame:
+    groups = pdf.groupby("account_id", dropna=False, sort=False)
+    out = groups.agg(orders=(count_col, count_how), first_order=(first_col, "min"), last_order=(last_col, "max"))
+    out["max_amount"] = groups[amount_col].agg(_max_decimal)
+    out = out.reset_index()
+    out["account_id"] = out["account_id"].astype("Int64")
+    return out[["account_id", "orders", "first_order", "last_order", "max_amount"]]
 
 
 def order_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """User step on one slice of an account's orders."""
-    return pd.DataFrame({"account_id": pd.array([_key(pdf)], dtype="Int64"), "orders": [len(pdf)],
-                         "first_order": [pdf["created_on"].min()], "last_order": [pdf["created_on"].max()],
-                         "max_amount": [_max_or_none(pdf["amount"])]})
+    """User step: per account in a batch of orders, count, first and last order, largest amount."""
+    return _per_account(pdf, "order_id", "size", "created_on", "created_on", "amount")
 
 
 def combine_order_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Combine the slices of one account."""
-    return pd.DataFrame({"account_id": pd.array([_key(pdf)], dtype="Int64"), "orders": [int(pdf["orders"].sum())],
-                         "first_order": [pdf["first_order"].min()], "last_order": [pdf["last_order"].max()],
-                         "max_amount": [_max_or_none(pdf["max_amount"])]})
+    """Combine the partial rows of each account."""
+    return _per_account(pdf, "orders", "sum", "first_order", "last_order", "max_amount")
 
 
 ACCOUNT_ORDER_STATS_SQL = """
