@@ -45,7 +45,8 @@ def parse_multi_value(name: str, text: str) -> list[str]:
 def sql_param(value) -> object:
     """A bound parameter: lists become array literals, everything else a scalar literal."""
     if isinstance(value, (list, tuple)):
-        return F.array(*[F.lit(v) for v in value]) if value else F.array().cast("array<string>")
+        # an empty list binds as an empty array; a parameter may not carry a cast
+        return F.array(*[F.lit(v) for v in value])
     return value
 
 
