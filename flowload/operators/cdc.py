@@ -130,9 +130,15 @@ def merge_state(state: Optional[DataFrame], batch: DataFrame, keys: Sequence[str
     if state is None:
         return latest
     cols = [*keys, op, *payload, SEQ]
-    both = state.select(*cols).unionByName(latest.select(*cols))
+    return fold_state(state.select(*cols).unionByName(latest.select(*cols)), keys, payload, op)
+
+
+def fold_state(state: DataFrame, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
+    """Collapse state rows (full state plus appended per-key winners) to one row per key: the
+    greatest ``_seq`` wins, so folding in any order, or twice, gives the same state."""
+    keys = list(keys)
     row = F.struct(F.col(SEQ).alias("s"), F.col(op).alias("op"), *[F.col(c) for c in payload])
-    best = both.groupBy(*keys).agg(F.max(row).alias("_w"))
+    best = state.groupBy(*keys).agg(F.max(row).alias("_w"))
     return best.select(*keys, F.col("_w.op").alias(op), *[F.col(f"_w.{c}").alias(c) for c in payload],
                        F.col("_w.s").alias(SEQ))
 

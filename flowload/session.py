@@ -8,16 +8,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class WorkRootError(RuntimeError):
+    """No shared folder is configured for the files a job writes."""
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for targets, staging and stream checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``; a local session without that
-    setting gets a fresh folder of its own, which is then also used for checkpoints.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode session without that
+    setting gets a fresh folder of its own (then also used for checkpoints); on a cluster a
+    machine-local folder would not be visible to the executors, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not is_local(spark):
+            raise WorkRootError("set spark.checkpoint.dir to a folder on a file system all executors share")
         root = tempfile.mkdtemp(prefix="flowload-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -41,16 +52,17 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
+    """Make this package importable in the Python workers of a local-mode session.
 
-    The package is zipped once per application into the work root and added with ``addPyFile``;
-    a cluster that installs the package on its executors can skip this.
+    The package is zipped once per application into the (local) work root and added with
+    ``addPyFile``. On a cluster the package is installed on the executors or passed with
+    ``--py-files`` when the application is submitted, so nothing is shipped from here.
     """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not is_local(spark):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = work_root(spark)

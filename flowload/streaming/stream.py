@@ -50,25 +50,45 @@ def append_batches(target: Target) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+# Appended micro-batch results after which the next micro-batch writes a compacted full state.
+COMPACT_EVERY = 16
+
+
 def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[], Column],
-                         payload: Sequence[str], op: str = "op") -> Callable[[DataFrame, int], None]:
+                         payload: Sequence[str], op: str = "op",
+                         compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """Handler folding each micro-batch of change events into the stored state of ``target``.
 
-    The state keeps offsets and tombstones, so late, replayed and repeated events change nothing
-    they should not. Batch ``n`` commits version ``n + 1``.
+    A micro-batch writes only its own per-key winners (with offsets, deletes as tombstones) as an
+    appended version, so its cost follows the batch, not the table; every ``compact_every``
+    appends the next micro-batch writes the folded state as a new full version instead. Readers
+    fold with ``change_state``: the greatest offset per key wins, so late, replayed and repeated
+    events change nothing they should not. Batch ``n`` commits version ``n + 1``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if target.is_committed(version):
             return
-        state = target.read()
-        merged = cdc.merge_state(state, batch, keys, seq(), payload, op)
-        target.write(merged, "full", version=version)
+        latest = cdc.latest_per_key(batch, keys, seq(), payload, op)
+        versions = target.versions()
+        last_full = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
+        appended = len(versions) - last_full - 1
+        if versions and appended + 1 >= compact_every:
+            folded = cdc.fold_state(target.read().unionByName(latest), keys, payload, op)
+            target.write(folded, "full", version=version)
+        else:
+            target.write(latest, "append", version=version)
 
     return handle
 
 
+def change_state(target: Target, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
+    """The folded state of a change-apply target: one row per key with its winning event,
+    tombstones included (``cdc.live_rows`` hides them)."""
+    return cdc.fold_state(target.read(), keys, payload, op)
+
+
 def latest_by_key(stream: DataFrame, keys: Sequence[str], seq: Column, payload: Sequence[str],
                   op: str = "op") -> DataFrame:
     """Streaming aggregation keeping, in the state store, each key's event with the greatest

@@ -44,7 +44,8 @@ def test_stream_apply_equals_batch_apply(spark, folders):
     sm.run_available(sm.stream_files(spark, landing, schema, max_files_per_trigger=1, recursiveFileLookup="true"),
                      sm.apply_change_batches(restarted, ["id"], binlog_offset, ["v", "log_file", "log_pos"]),
                      checkpoint)
-    live = {r.id: r.v for r in cdc.live_rows(Target(spark, root).read()).collect()}
+    state = sm.change_state(Target(spark, root), ["id"], ["v", "log_file", "log_pos"])
+    live = {r.id: r.v for r in cdc.live_rows(state).collect()}
     assert live == {k: e[4] for k, e in brute_latest(EVENTS).items() if e[2] != "d"}
     batch = cdc.apply_changes(spark.createDataFrame(EVENTS, SCHEMA), ["id"], binlog_offset(), ["v"])
     assert live == {r.id: r.v for r in batch.collect()}
@@ -63,6 +64,21 @@ def test_replayed_micro_batch_changes_nothing(spark, folders):
     assert sorted(target.read().collect()) == before
 
 
+@pytest.mark.parametrize("compact_every", [1, 2, 3, 100])
+def test_compaction_keeps_the_folded_state(spark, folders, compact_every):
+    _, _, root = folders
+    target = Target(spark, root, "orders")
+    handler = sm.apply_change_batches(target, ["id"], binlog_offset, ["v"], compact_every=compact_every)
+    ordered = sorted(EVENTS, key=lambda e: e[6])
+    for i in range(0, len(ordered), 3):
+        handler(spark.createDataFrame(ordered[i:i + 3], SCHEMA), i // 3)
+    kinds = [v.kind for v in target.versions()]
+    if compact_every <= len(kinds):
+        assert "full" in kinds
+    live = {r.id: r.v for r in cdc.live_rows(sm.change_state(target, ["id"], ["v"])).collect()}
+    assert live == {k: e[4] for k, e in brute_latest(EVENTS).items() if e[2] != "d"}
+
+
 def test_state_store_latest_per_key(spark, folders):
     landing, checkpoint, root = folders
     schema = spark.createDataFrame([], SCHEMA).schema
