@@ -403,14 +403,21 @@ def merge_audit(table_name: str, before: DataFrame, batch: DataFrame, after: Dat
     the key columns only), ``inserted`` the other batch keys; with unique keys
     ``deleted = before + inserted - after``. A run that extracted no rows is flagged ``zero_rows``."""
     keys = list(keys)
-    n_before = before.count()
-    n_batch = batch.count() if extracted is None else extracted
     batch_keys = batch.select(*keys).distinct()
-    existing = before.select(*keys)
-    n_updated = (existing.join(F.broadcast(batch_keys) if broadcast else batch_keys, keys, "left_semi")
-                 .select(*keys).distinct().count())
-    n_inserted = batch_keys.count() - n_updated
-    n_after = after.count()
+    matched = (before.select(*keys).join(F.broadcast(batch_keys) if broadcast else batch_keys, keys, "left_semi")
+               .select(*keys).distinct())
+    parts = [("before", before), ("batch_keys", batch_keys), ("updated", matched), ("after", after)]
+    if extracted is None:
+        parts.append(("batch", batch))
+    # all counts in one job: one single-row aggregate per input, unioned
+    counted = None
+    for name, frame in parts:
+        one = frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("what"), "n")
+        counted = one if counted is None else counted.unionByName(one)
+    n = {r.what: int(r.n) for r in counted.collect()}
+    n_before, n_updated, n_after = n["before"], n["updated"], n["after"]
+    n_batch = n["batch"] if extracted is None else extracted
+    n_inserted = n["batch_keys"] - n_updated
     return {"table_name": table_name, "rows_before": n_before, "rows_extracted": n_batch, "inserted": n_inserted,
             "updated": n_updated, "deleted": n_before + n_inserted - n_after, "rows_after": n_after,
             "zero_rows": n_batch == 0}
