@@ -217,3 +217,21 @@ def table_status(runs: DataFrame, table_col: str = "table_name", flow_col: str =
             .select(flow_col, table_col,
                     F.when(F.col("since").isNotNull(), "tracked").otherwise("waiting_for_migration").alias("status"),
                     "since"))
+
+
+def capture_lag(changes: DataFrame, committed: str = "modified_on", captured: str = "captured_at",
+                late_seconds: int = 3600, event: Sequence[str] = ("log_file", "log_pos")) -> DataFrame:
+    """Per capture day: distinct events, those captured more than ``late_seconds`` after their
+    commit, and the mean and largest lag in seconds.
+
+    Events are de-duplicated on their offset columns; lags are summed as whole microseconds, so
+    the mean does not depend on the order rows are added in. One partially aggregated group-by.
+    """
+    events = changes.dropDuplicates(list(event))
+    lag_us = F.timestamp_diff("MICROSECOND", F.col(committed), F.col(captured))
+    return (events.select(F.to_date(F.col(captured)).alias("capture_day"), lag_us.alias("_lag"))
+            .groupBy("capture_day")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("_lag") > F.lit(late_seconds * 1_000_000)).alias("late_events"),
+                 (F.sum("_lag") / F.count("_lag") / F.lit(1_000_000.0)).alias("avg_lag_seconds"),
+                 (F.max("_lag") / F.lit(1_000_000.0)).alias("max_lag_seconds")))

@@ -87,6 +87,20 @@ def threshold_reports(runs: DataFrame, over_limit: bool = True, failures: bool =
     return tagged.select(F.explode("_r").alias("report"), "run_id", "flow_name", "seconds", "error_message")
 
 
+def run_durations(runs: DataFrame, flow: str = "flow_name") -> DataFrame:
+    """Per flow: runs, finished runs, failed runs, runs over their time limit, and the mean and
+    largest duration in seconds of the finished ones (durations summed as whole microseconds)."""
+    us = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at"))
+    over = F.col("time_limit_seconds").isNotNull() & (us > F.col("time_limit_seconds") * F.lit(1_000_000))
+    return (runs.select(flow, norm_status("status").alias("_s"), us.alias("_us"), over.alias("_over"))
+            .groupBy(flow)
+            .agg(F.count(F.lit(1)).alias("runs"), F.count("_us").alias("finished"),
+                 F.count_if(F.col("_s") == "failed").alias("failed"),
+                 F.count_if(F.coalesce(F.col("_over"), F.lit(False))).alias("over_limit"),
+                 (F.sum("_us") / F.count("_us") / F.lit(1_000_000.0)).alias("avg_seconds"),
+                 (F.max("_us") / F.lit(1_000_000.0)).alias("max_seconds")))
+
+
 def load_audit(spark: SparkSession, table_name: str, before: Optional[DataFrame], batch: DataFrame,
                after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One audit row of a keyed load: rows before, extracted, inserted, updated, deleted, after."""

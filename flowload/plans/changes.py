@@ -193,3 +193,19 @@ def change_rate_window(spark: SparkSession, source_dir: str) -> DataFrame:
     consecutive changes in offset order."""
     changes = _changes(spark, source_dir).distinct()
     return cdc.consecutive_gaps(changes, ["order_id"], binlog_offset(), "modified_on", file_number("log_file"))
+
+
+CAPTURE_LAG_SQL = """
+with e as (select * from (select *, row_number() over (partition by log_file, log_pos order by captured_at) as rn
+                          from order_changes) where rn = 1),
+l as (select cast(captured_at as date) as capture_day, epoch_us(captured_at) - epoch_us(modified_on) as lag from e)
+select capture_day, count(*) as events, count(*) filter (where lag > 3600000000) as late_events,
+       cast(sum(lag) as double) / count(lag) / 1000000.0 as avg_lag_seconds, max(lag) / 1000000.0 as max_lag_seconds
+from l group by capture_day
+"""
+
+
+def cdc_capture_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replication lag of the change log per capture day: events, events captured over an hour
+    after their commit, mean and largest lag in seconds."""
+    return cdc.capture_lag(_changes(spark, source_dir))

@@ -48,9 +48,9 @@ where modified_on >= timestamp '2025-01-01 00:00:00' and modified_on < timestamp
 """
 
 
-def orders_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders loaded by a bounded first run and an open track-forward run, merged on order_id."""
-    target = ld.Target(spark, join_path(new_run_dir(spark, "orders_incremental_merge"), "target"), "shop_orders")
+def incremental_orders_target(spark: SparkSession, source_dir: str, name: str) -> ld.Target:
+    """The orders target after a bounded first run and an open track-forward run."""
+    target = ld.Target(spark, join_path(new_run_dir(spark, name), "target"), "shop_orders")
     orders = _orders(spark, source_dir)
     first = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                       date_range=DateRange(start_date="2025-01-01", end_date="2025-04-01"), keys=("order_id",))
@@ -58,7 +58,42 @@ def orders_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     forward = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                         date_range=DateRange(start_date="2025-01-01"), keys=("order_id",))
     incremental_run(orders, target, forward, "2025-07-01")
-    return target.read()
+    return target
+
+
+def orders_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders loaded by a bounded first run and an open track-forward run, merged on order_id."""
+    return incremental_orders_target(spark, source_dir, "orders_incremental_merge").read()
+
+
+RUN_AUDITS_SQL = """
+with w1 as (select distinct order_id from shop_orders
+            where modified_on >= timestamp '2025-01-01 00:00:00' and modified_on < timestamp '2025-04-01 00:00:00'),
+w2 as (select distinct order_id from shop_orders
+       where modified_on >= timestamp '2025-04-01 00:00:00' and modified_on < timestamp '2025-07-01 00:00:00'),
+n1 as (select count(*) as n from w1), n2 as (select count(*) as n from w2),
+u as (select count(*) as n from w2 where order_id in (select order_id from w1))
+select 1 as run_no, timestamp '2025-04-01 00:00:00' as marker, 'shop_orders' as table_name, cast(0 as bigint) as rows_before,
+       n1.n as rows_extracted, n1.n as inserted, cast(0 as bigint) as updated, cast(0 as bigint) as deleted,
+       n1.n as rows_after, n1.n = 0 as zero_rows from n1
+union all
+select 2, timestamp '2025-07-01 00:00:00', 'shop_orders', n1.n, n2.n, n2.n - u.n, u.n, cast(0 as bigint),
+       n1.n + n2.n - u.n, n2.n = 0 from n1, n2, u
+"""
+
+
+def incremental_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load audit of every run of the incremental orders flow, with the marker each run stored.
+
+    ``rows_extracted`` counts the batch after de-duplication per key; the audit and the marker are
+    recorded in the same commit as the target version, so they can never disagree with it.
+    """
+    target = incremental_orders_target(spark, source_dir, "incremental_load_audit")
+    rows = [(run_no, ex.as_datetime(v.details["marker"]), v.details["audit"])
+            for run_no, v in enumerate((v for v in target.versions() if "audit" in v.details), start=1)]
+    audit_cols = [c.split()[0] for c in ld.AUDIT_SCHEMA.split(", ")]
+    return spark.createDataFrame([(n, m, *[a[c] for c in audit_cols]) for n, m, a in rows],
+                                 "run_no int, marker timestamp_ntz, " + ld.AUDIT_SCHEMA)
 
 
 ACCOUNTS_TRACKED_SQL = """

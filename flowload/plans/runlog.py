@@ -67,3 +67,19 @@ union all select 'warning', run_id, flow_name, seconds, error_message from n whe
 def run_threshold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs over their time limit, failed runs and warnings."""
     return rl.threshold_reports(_latest(spark, source_dir))
+
+
+RUN_DURATIONS_SQL = f"""
+with {LATEST_RUNS},
+d as (select flow_name, lower(trim(status)) as s, epoch_us(ended_at) - epoch_us(started_at) as us,
+             time_limit_seconds from latest)
+select flow_name, count(*) as runs, count(us) as finished, count(*) filter (where s = 'failed') as failed,
+       count(*) filter (where time_limit_seconds is not null and us > time_limit_seconds * 1000000) as over_limit,
+       cast(sum(us) as double) / count(us) / 1000000.0 as avg_seconds, max(us) / 1000000.0 as max_seconds
+from d group by flow_name
+"""
+
+
+def flow_run_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per flow, at each run's latest snapshot: run counts by outcome and duration statistics."""
+    return rl.run_durations(_latest(spark, source_dir))
