@@ -529,6 +529,39 @@ def split_bad_records(df: DataFrame, is_bad: Column, max_bad_records: int):
     return flagged.where(~F.col("_bad")).drop("_bad"), flagged.where("_bad").drop("_bad")
 
 
+def distribute(df: DataFrame, method: Optional[str] = None, columns: Sequence[str] = (),
+               partitions: Optional[int] = None) -> DataFrame:
+    """A target's distribution: ``hash`` on ``columns`` (rows of a key in one partition),
+    ``round_robin`` into ``partitions`` even partitions, or ``None`` to keep the plan's own."""
+    if method is None:
+        return df
+    if method == "hash":
+        if not columns:
+            raise LoadError("hash distribution needs columns")
+        return df.repartition(int(partitions), *columns) if partitions else df.repartition(*columns)
+    if method == "round_robin":
+        if not partitions:
+            raise LoadError("round_robin distribution needs a partition count")
+        return df.repartition(int(partitions))
+    raise LoadError(f"distribution {method!r} must be hash or round_robin")
+
+
+def load_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: Optional[dict] = None,
+              batch_size: Optional[int] = None, partitions: Optional[int] = None) -> None:
+    """Write ``df`` to a relational database table (``append`` or ``overwrite``).
+
+    Every partition writes over its own connection, in batches of ``batch_size`` rows;
+    ``partitions`` caps the number of concurrent connections the database sees.
+    """
+    if mode not in ("append", "overwrite"):
+        raise LoadError(f"jdbc mode {mode!r} must be append or overwrite")
+    out = df.coalesce(int(partitions)) if partitions else df
+    writer = out.write.mode(mode).format("jdbc").option("url", url).option("dbtable", table)
+    if batch_size:
+        writer = writer.option("batchsize", int(batch_size))
+    writer.options(**(properties or {})).save()
+
+
 # ---------------------------------------------------------------------------------------------
 # named dataframes
 # ---------------------------------------------------------------------------------------------

@@ -111,6 +111,17 @@ def map_columns(df: DataFrame, deltas: Sequence[ColumnDelta], on_error: str = "e
     return mapped.select(*first, *rest)
 
 
+def write_layout(deltas: Sequence[ColumnDelta]) -> tuple[list[str], list[str]]:
+    """``(partition_by, cluster_by)`` destination columns of a mapping: the ``is_partition``
+    columns, and the ``cluster_key`` columns in cluster-key order (rows are sorted by them inside
+    each written file, so readers can skip row groups)."""
+    selected = [d for d in deltas if d.is_selected]
+    partition_by = [d.target for d in selected if d.is_partition]
+    cluster_by = [d.target for d in sorted((d for d in selected if d.cluster_key is not None),
+                                           key=lambda d: d.cluster_key)]
+    return partition_by, cluster_by
+
+
 def required_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per REQUIRED column: ``null_rows`` and ``passed`` (no nulls), from one scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -14,6 +14,8 @@ from typing import Callable, Optional, Sequence, Union
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from flowload.operators import load as ld
+
 # Comparison operators a branch condition may use.
 CONDITION_OPERATORS = ("equals", "not_equals", "less_than", "greater_than",
                        "less_than_or_equal", "greater_than_or_equal")
@@ -96,6 +98,34 @@ def resolve_variables(variables: DataFrame, max_environment_rows: int = 100_000)
     return resolved, rejected
 
 
+def sql_to_table(spark: SparkSession, sql: str, target, mode: str = "overwrite", keys: Sequence[str] = (),
+                 variables: Optional[dict] = None, **frames: DataFrame) -> int:
+    """Run a SQL step and load its result into a versioned target by ``overwrite``, ``append`` or
+    ``merge`` on ``keys``; returns the committed version."""
+    df = bind(spark, sql, variables, **frames)
+    if mode == "overwrite":
+        return ld.load_overwrite(target, df)
+    if mode == "append":
+        return ld.load_append(target, df)
+    if mode == "merge":
+        if not keys:
+            raise StepError("a merge step needs keys")
+        return ld.load_merge(target, df, keys, "merge")
+    raise StepError(f"step mode {mode!r} must be overwrite, append or merge")
+
+
+def sql_to_dataframe(spark: SparkSession, sql: str, root: str, name: str, mode: str = "overwrite",
+                     variables: Optional[dict] = None, **frames: DataFrame) -> int:
+    """Run a SQL step and store its result as the named dataframe ``name`` below ``root``."""
+    return ld.write_dataframe(bind(spark, sql, variables, **frames), root, name, mode)
+
+
+def sql_to_files(spark: SparkSession, sql: str, path: str, fmt: str = "json", variables: Optional[dict] = None,
+                 compression: Optional[str] = None, **frames: DataFrame) -> str:
+    """Run a SQL step and export its result as files below ``path``."""
+    return ld.export_files(bind(spark, sql, variables, **frames), path, fmt, compression=compression)
+
+
 def sql_to_scalar(df: DataFrame) -> object:
     """The single value of a one-row, one-column result; any other shape is an error."""
     if len(df.columns) != 1:

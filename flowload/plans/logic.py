@@ -98,7 +98,7 @@ def sql_step_to_table(spark: SparkSession, source_dir: str) -> DataFrame:
               "accounts": read_table(spark, source_dir, "accounts")}
     target = ld.Target(spark, join_path(new_run_dir(spark, "sql_step_to_table"), "table"), "country_currency")
     for _ in range(2):
-        ld.load_overwrite(target, st.bind(spark, COUNTRY_CURRENCY_STEP, None, **frames))
+        st.sql_to_table(spark, COUNTRY_CURRENCY_STEP, target, "overwrite", **frames)
     return target.read()
 
 
@@ -124,9 +124,9 @@ CAMPAIGN_TOTALS_SQL = "select campaign_id, count(*) as rows, sum(spend) as spend
 
 def sql_step_to_dataframe(spark: SparkSession, source_dir: str) -> DataFrame:
     """A SQL step's result stored as the dataframe ``campaign_totals`` and read back by name."""
-    result = st.bind(spark, CAMPAIGN_TOTALS_STEP, None, ads=read_table(spark, source_dir, "ad_stats"))
     root = new_run_dir(spark, "dataframes")
-    ld.write_dataframe(result, root, "campaign_totals")
+    st.sql_to_dataframe(spark, CAMPAIGN_TOTALS_STEP, root, "campaign_totals",
+                        ads=read_table(spark, source_dir, "ad_stats"))
     return ld.read_dataframe(spark, root, "campaign_totals")
 
 
@@ -136,10 +136,11 @@ FAILED_RUNS_SQL = "select run_id, flow_name, started_at, error_message from flow
 
 def sql_step_to_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """A SQL step's result exported as newline-delimited JSON files and read back."""
-    result = st.bind(spark, FAILED_RUNS_STEP, None, runs=read_table(spark, source_dir, "flow_runs"))
+    runs = read_table(spark, source_dir, "flow_runs")
     path = join_path(new_run_dir(spark, "sql_step_to_files"), "files")
-    ld.export_files(result, path, "json")
-    return ld.read_exported(spark, path, result.schema, "json")
+    st.sql_to_files(spark, FAILED_RUNS_STEP, path, "json", runs=runs)
+    schema = st.bind(spark, FAILED_RUNS_STEP, None, runs=runs).schema
+    return ld.read_exported(spark, path, schema, "json")
 
 
 ORDERS_SCRIPT = """

@@ -6,9 +6,9 @@ from typing import Iterable, Mapping, Optional, Sequence, Union
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowload.operators.extract import extract_range, ts_lit
+from flowload.operators.extract import extract_range, extract_with_spec, ts_lit
 from flowload.session import join_path
-from flowload.spec import TableSpec
+from flowload.spec import TableSpec, target_name
 
 
 class SourceError(ValueError):
@@ -54,6 +54,49 @@ def read_report(landed: Mapping[str, DataFrame], report: str, field: Optional[st
     return extract_range(df, field, lo_c, hi_c)
 
 
+def read_report_entities(landed: Mapping[str, DataFrame], specs: Iterable[TableSpec], as_of=None,
+                         markers: Optional[Mapping[str, object]] = None, prefix: str = "") -> dict:
+    """Several report entities of one source, each with its own extract method, window and
+    target: ``{target table name: extracted rows}``. Unselected entities are not read; a selected
+    entity that was not landed is an error naming it. Only plans are built here, no data is read."""
+    out = {}
+    for spec in specs:
+        if not spec.is_selected:
+            continue
+        if spec.name not in landed:
+            raise SourceError(f"report entity {spec.name!r} is not landed; known: {sorted(landed)}")
+        rows, _ = extract_with_spec(landed[spec.name], spec, as_of, (markers or {}).get(spec.name))
+        out[target_name(spec, prefix)] = rows
+    return out
+
+
+def jdbc_reader(spark: SparkSession, url: str, properties: Optional[dict] = None):
+    return spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, partitions: int = 8,
+                    bounds: Optional[tuple] = None, properties: Optional[dict] = None) -> DataFrame:
+    """A database table read in ``partitions`` parallel ranges of a numeric ``key``.
+
+    Without ``bounds`` the key's minimum and maximum come from one aggregate query that the
+    database answers. Spark's range split leaves the first range open below and the last open
+    above (and puts NULL keys in the first), so every row is read exactly once even when rows
+    change outside the bounds.
+    """
+    if partitions < 1:
+        raise SourceError("partitions must be at least 1")
+    if bounds is None:
+        row = jdbc_reader(spark, url, properties).option(
+            "query", f"select min({key}) as lo, max({key}) as hi from {table}").load().first()
+        bounds = (row[0], row[1])
+    lo, hi = bounds
+    reader = jdbc_reader(spark, url, properties).option("dbtable", table)
+    if lo is None or hi is None or partitions == 1 or lo == hi:
+        return reader.load()
+    return (reader.option("partitionColumn", key).option("lowerBound", str(lo)).option("upperBound", str(hi))
+            .option("numPartitions", int(partitions)).load())
+
+
 # Lists of parameter values up to this length filter in the scan; longer lists are joined.
 INLINE_PARAMETER_VALUES = 1000
 

@@ -225,3 +225,47 @@ def test_named_dataframes(spark, tmp_path):
     assert ld.read_dataframe(spark, root, "ids").count() == 4
     with pytest.raises(ld.LoadError):
         ld.read_dataframe(spark, root, "missing")
+
+
+def test_distribution(spark):
+    df = spark.range(0, 1000).withColumn("k", F.col("id") % 7)
+    hashed = ld.distribute(df, "hash", ["k"], 5)
+    assert hashed.rdd.getNumPartitions() == 5
+    tagged = hashed.withColumn("pid", F.spark_partition_id())
+    per_key = tagged.groupBy("k").agg(F.countDistinct("pid").alias("p")).collect()
+    assert all(r.p == 1 for r in per_key)
+    even = ld.distribute(df, "round_robin", partitions=4)
+    sizes = even.withColumn("pid", F.spark_partition_id()).groupBy("pid").count().collect()
+    # each input partition deals its rows round-robin from its own start, so sizes differ by at
+    # most the number of input partitions
+    spread = max(r["count"] for r in sizes) - min(r["count"] for r in sizes)
+    assert len(sizes) == 4 and spread <= df.rdd.getNumPartitions()
+    assert ld.distribute(df) is df
+    with pytest.raises(ld.LoadError):
+        ld.distribute(df, "round_robin")
+    with pytest.raises(ld.LoadError):
+        ld.distribute(df, "random", ["k"])
+
+
+def test_write_layout_from_deltas(spark, tmp_path):
+    from flowload.operators.mapping import ColumnDelta, map_columns, write_layout
+    df = spark.createDataFrame([(1, "2025-01", "b", 3), (2, "2025-02", "a", 1), (3, "2025-01", "a", 2)],
+                               "id bigint, month string, region string, n int")
+    deltas = [ColumnDelta("month", alias="period", is_partition=True), ColumnDelta("n", cluster_key=2),
+              ColumnDelta("region", cluster_key=1), ColumnDelta("id", is_selected=False, cluster_key=0)]
+    partition_by, cluster_by = write_layout(deltas)
+    assert (partition_by, cluster_by) == (["period"], ["region", "n"])
+    t = ld.Target(spark, str(tmp_path / "t"), "t")
+    ld.load_overwrite(t, map_columns(df, deltas), partition_by=partition_by, sort_within=cluster_by)
+    assert sorted(d for d in os.listdir(t.live_paths()[0]) if d.startswith("period=")) == \
+        ["period=2025-01", "period=2025-02"]
+    assert t.read().count() == 3
+
+
+def test_jdbc_arguments_are_checked(spark):
+    from flowload.sources import tables
+    df = spark.range(1)
+    with pytest.raises(ld.LoadError):
+        ld.load_jdbc(df, "jdbc:none", "t", mode="merge")
+    with pytest.raises(tables.SourceError):
+        tables.read_jdbc_table(spark, "jdbc:none", "t", "id", partitions=0)

@@ -160,3 +160,21 @@ def test_parameters_filters_and_reports(spark):
         tables.read_report({"r": df}, "nope")
     bound = tables.read_query(spark, "select id from {t} where acc = :a", {"a": 1}, t=df)
     assert bound.count() == df.where("acc = 1").count()
+
+
+def test_report_entities_each_with_own_spec(spark):
+    from flowload.spec import RunningNumber
+    days = spark.createDataFrame([(i, dt.datetime(2025, 6, 1) + dt.timedelta(days=i)) for i in range(10)],
+                                 "id bigint, day timestamp_ntz")
+    landed = {"daily": days, "totals": days, "unused": days}
+    specs = [TableSpec(name="daily", extract_method="incremental", incremental_field="day",
+                       date_range=DateRange(start_date="2025-06-03", end_date="2025-06-05"), target_table="ads_daily"),
+             TableSpec(name="totals", extract_method="incremental", incremental_field="id",
+                       running_number=RunningNumber(start_value=7)),
+             TableSpec(name="unused", is_selected=False), TableSpec(name="never_landed", is_selected=False)]
+    got = tables.read_report_entities(landed, specs, as_of="2025-07-01", prefix="raw_")
+    assert sorted(got) == ["raw_ads_daily", "raw_totals"]
+    assert sorted(r.id for r in got["raw_ads_daily"].collect()) == [2, 3]
+    assert sorted(r.id for r in got["raw_totals"].collect()) == [7, 8, 9]
+    with pytest.raises(tables.SourceError, match="missing"):
+        tables.read_report_entities(landed, [TableSpec(name="missing")])

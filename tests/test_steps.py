@@ -192,3 +192,26 @@ def test_threshold_reports_and_window(spark):
     assert rl.runs_in_window(df, T0, T0 + dt.timedelta(1)).count() == 4
     with pytest.raises(rl.RunLogError):
         rl.runs_in_window(df, T0, None)
+
+
+def test_sql_steps_to_table_dataframe_and_files(spark, tmp_path):
+    from flowload.operators import load as ld
+    orders = spark.createDataFrame([(1, "paid", 10.0), (2, "new", 5.0), (3, "paid", 7.5)],
+                                   "id bigint, status string, amount double")
+    target = ld.Target(spark, str(tmp_path / "t"), "t")
+    sql = "select status, count(*) as n from {o} where amount > :min group by status"
+    st.sql_to_table(spark, sql, target, "overwrite", variables={"min": 6}, o=orders)
+    st.sql_to_table(spark, sql, target, "overwrite", variables={"min": 6}, o=orders)
+    assert sorted(tuple(r) for r in target.read().collect()) == [("paid", 2)]
+    st.sql_to_table(spark, "select 'new' as status, 9 as n", target, "merge", keys=["status"])
+    st.sql_to_table(spark, "select 'paid' as status, 1 as n", target, "merge", keys=["status"])
+    assert sorted(tuple(r) for r in target.read().collect()) == [("new", 9), ("paid", 1)]
+    st.sql_to_table(spark, "select 'x' as status, 0 as n", target, "append")
+    assert target.read().count() == 3
+    with pytest.raises(st.StepError):
+        st.sql_to_table(spark, sql, target, "merge", variables={"min": 0}, o=orders)
+    root = str(tmp_path / "frames")
+    st.sql_to_dataframe(spark, "select * from {o}", root, "orders", o=orders)
+    assert ld.read_dataframe(spark, root, "orders").count() == 3
+    path = st.sql_to_files(spark, "select id, status from {o}", str(tmp_path / "files"), "json", o=orders)
+    assert ld.read_exported(spark, path, orders.select("id", "status").schema, "json").count() == 3
