@@ -397,6 +397,64 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
     return target._commit(version, kind, path, details or None)
 
 
+def _partition_filter(parts: Sequence[str], touched: Sequence[tuple]) -> Column:
+    """Rows of the given partition values (nulls matched as values), in a form Spark prunes with."""
+    if len(parts) == 1:
+        values = [t[0] for t in touched]
+        present = [v for v in values if v is not None]
+        cond = F.col(parts[0]).isin(*present) if present else F.lit(False)
+        return cond | F.col(parts[0]).isNull() if len(present) < len(values) else cond
+    cond = F.lit(False)
+    for t in touched:
+        one = F.lit(True)
+        for c, v in zip(parts, t):
+            one = one & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | one
+    return cond
+
+
+def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+                     partition_by: Sequence[str], staging: str, method: str = "merge",
+                     order: Optional[Sequence[Column | str]] = None,
+                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[tuple]:
+    """Merge ``batch`` into the Parquet table at ``path`` (partitioned by ``partition_by``),
+    rewriting only the partitions the batch touches; returns the touched partition values.
+
+    The partition columns must be determined by the key (an order's creation month, an event's
+    day), so a key's current row can only be in the partition its batch row names. The batch is
+    de-duplicated (with ``order``) and staged below ``staging``; only the touched partitions of the
+    table are read (partition pruning), merged with the batch, staged again, and written back with
+    dynamic partition overwrite. The cost follows the touched partitions, not the table. The write
+    commits all partitions together when the job succeeds; a failed job changes nothing.
+    """
+    keys, parts = list(keys), list(partition_by)
+    if order is not None:
+        batch = dedupe_latest(batch, keys, order)
+    staged = stage(batch, join_path(staging, "batch"))
+    if staged.where(null_key_filter(keys)).limit(1).count():
+        raise LoadError(f"batch rows have a null key in {keys}")
+    # one row per touched partition: bounded by the table's partition count, not its rows
+    touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
+    if not touched:
+        return []
+    try:
+        current = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        current = None
+    if current is None:
+        staged.write.mode("overwrite").partitionBy(*parts).parquet(path)
+        return touched
+    small = stored_bytes(spark, join_path(staging, "batch")) <= broadcast_bytes
+    affected = current.where(_partition_filter(parts, touched))
+    merged = merge_frames(affected, staged, keys, method, broadcast_batch=small)
+    rewritten = stage(merged, join_path(staging, "merged"))
+    (rewritten.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+    return touched
+
+
 def merge_audit(table_name: str, before: DataFrame, batch: DataFrame, after: DataFrame, keys: Sequence[str],
                 extracted: Optional[int] = None, broadcast: bool = False) -> dict:
     """Counts of one keyed load: ``updated`` are batch keys already in the target (a semi-join on

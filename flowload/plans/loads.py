@@ -371,6 +371,32 @@ def partitioned_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(orders.schema).parquet(path).select(*orders.columns)
 
 
+PARTITION_MERGE_SQL = """
+select order_id, account_id,
+       case when created_on >= timestamp '2025-06-01 00:00:00' and created_on < timestamp '2025-07-01 00:00:00'
+            then lower(trim(status)) else status end as status,
+       amount,
+       case when created_on >= timestamp '2025-06-01 00:00:00' and created_on < timestamp '2025-07-01 00:00:00'
+            then upper(currency) else currency end as currency,
+       created_on, modified_on, modified_epoch, cast(date_trunc('month', created_on) as date) as created_month
+from shop_orders
+"""
+
+
+def orders_partition_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A cleansing re-pull of the orders created in June merged into the month-partitioned orders
+    table; only the partitions the batch touches are read and rewritten."""
+    orders = _orders(spark, source_dir).withColumn("created_month", F.trunc("created_on", "month"))
+    root = new_run_dir(spark, "orders_partition_merge")
+    path = join_path(root, "target")
+    ld.load_partitioned(orders, path, "created_month")
+    june = ex.extract_range(orders, "created_on", ex.ts_lit("2025-06-01"), ex.ts_lit("2025-07-01"))
+    batch = june.withColumn("status", F.lower(F.trim("status"))).withColumn("currency", F.upper("currency"))
+    ld.merge_partitions(spark, path, batch, ["order_id"], ["created_month"], join_path(root, "staging"),
+                        order=[F.col("modified_on")])
+    return spark.read.schema(orders.schema).parquet(path).select(*orders.columns)
+
+
 SPLIT_AD_TABLES_SQL = "select 'ad_stats_' || strftime(report_date, '%Y%m') as target_table, * from ad_stats"
 
 

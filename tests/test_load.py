@@ -269,3 +269,25 @@ def test_jdbc_arguments_are_checked(spark):
         ld.load_jdbc(df, "jdbc:none", "t", mode="merge")
     with pytest.raises(tables.SourceError):
         tables.read_jdbc_table(spark, "jdbc:none", "t", "id", partitions=0)
+
+
+def test_partition_scoped_merge(spark, tmp_path):
+    path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    schema = "id bigint, v string, ts int, month string"
+    rows = [(1, "a", 0, "2025-01"), (2, "b", 0, "2025-01"), (3, "c", 0, "2025-02"), (4, "d", 0, "2025-03"),
+            (5, "e", 0, None)]
+    assert ld.merge_partitions(spark, path, spark.createDataFrame(rows, schema), ["id"], ["month"], staging + "0")
+    untouched = sorted(os.listdir(os.path.join(path, "month=2025-03")))
+    # key 2 arrives twice: the later ts wins
+    batch = spark.createDataFrame([(2, "B", 2, "2025-01"), (6, "f", 1, "2025-02"), (7, "g", 1, None),
+                                   (2, "B-old", 1, "2025-01")], schema)
+    touched = ld.merge_partitions(spark, path, batch, ["id"], ["month"], staging + "1", order=[F.col("ts")])
+    assert sorted(touched, key=str) == sorted([("2025-01",), ("2025-02",), (None,)], key=str)
+    got = sorted((r.id, r.v, r.month) for r in spark.read.parquet(path).select("id", "v", "month").collect())
+    assert got == [(1, "a", "2025-01"), (2, "B", "2025-01"), (3, "c", "2025-02"), (4, "d", "2025-03"),
+                   (5, "e", None), (6, "f", "2025-02"), (7, "g", None)]
+    # a partition the batch does not touch keeps its files
+    assert sorted(os.listdir(os.path.join(path, "month=2025-03"))) == untouched
+    with pytest.raises(ld.LoadError):
+        ld.merge_partitions(spark, path, spark.createDataFrame([(None, "x", 0, "2025-01")], schema),
+                            ["id"], ["month"], staging + "2")
