@@ -140,7 +140,8 @@ class Target:
                    rows_per_file: Optional[int] = None, sort_within: Sequence[str] = ()) -> str:
         """Write a version's files without committing them (readers do not see them yet)."""
         path = self._data_path(version, kind)
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
+        writer_df = spread_by_partition(df, partition_by) if partition_by else df
+        writer_df = writer_df.sortWithinPartitions(*sort_within) if sort_within else writer_df
         writer = writer_df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -171,6 +172,43 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(row.n or 0)
 
 
+# Rows a partitioned write puts in one file at most (a hot partition value is split by this).
+DEFAULT_ROWS_PER_FILE = 2_000_000
+# Partition-value tables up to this many rows are broadcast when rows are salted for a write.
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def spread_by_partition(df: DataFrame, partition_by: Sequence[str],
+                        rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
+    """Shuffle rows for a write partitioned by ``partition_by`` so that no task writes more than
+    about ``rows_per_file`` rows of one partition value.
+
+    Rows per value come from one aggregate over the partition columns only; a value with ``n``
+    rows gets ``ceil(n / rows_per_file)`` slices, and each row goes to slice
+    ``hash(row) mod slices``. The slice depends only on the row, so a retried task sends every row
+    to the same place again. A day holding a third of the table is thus written by many tasks,
+    while small values stay in one file each.
+    """
+    cols = list(partition_by)
+    helper = [f"_pv{i}" for i in range(len(cols))]
+    slices = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+              .select(*[F.col(c).alias(h) for c, h in zip(cols, helper)],
+                      F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(int(rows_per_file)))).cast("int")
+                      .alias("_slices")))
+    stats = slices.agg(F.count(F.lit(1)).alias("values"), F.sum("_slices").alias("total")).first()
+    if not stats.values:
+        return df
+    side = F.broadcast(slices) if stats.values <= MAX_BROADCAST_VALUES else slices
+    cond = None
+    for c, h in zip(cols, helper):
+        one = F.col(c).eqNullSafe(F.col(h))
+        cond = one if cond is None else cond & one
+    salted = (df.join(side, cond, "inner")
+              .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices"))))
+    n = max(int(stats.total), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return salted.repartition(n, *[F.col(c) for c in cols], F.col("_salt")).select(*df.columns)
+
+
 # ---------------------------------------------------------------------------------------------
 # overwrite / append
 # ---------------------------------------------------------------------------------------------
@@ -450,7 +488,7 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
     affected = current.where(_partition_filter(parts, touched))
     merged = merge_frames(affected, staged, keys, method, broadcast_batch=small)
     rewritten = stage(merged, join_path(staging, "merged"))
-    (rewritten.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by_partition(rewritten, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
     return touched
 
@@ -545,17 +583,20 @@ def max_rows_per_file(df_read_back: DataFrame) -> int:
     return int(row.m or 0)
 
 
-def stage_by_day(df: DataFrame, root: str, ts_col: str, fmt: str = "parquet", day_col: str = "day") -> str:
-    """File zone partitioned by day: one folder per date of ``ts_col``, holding only its rows."""
-    (df.withColumn(day_col, F.to_date(F.col(ts_col)))
-     .repartition(day_col)
+def stage_by_day(df: DataFrame, root: str, ts_col: str, fmt: str = "parquet", day_col: str = "day",
+                 rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> str:
+    """File zone partitioned by day: one folder per date of ``ts_col``, holding only its rows;
+    a busy day is written as several files (see ``spread_by_partition``)."""
+    dated = df.withColumn(day_col, F.to_date(F.col(ts_col)))
+    (spread_by_partition(dated, [day_col], rows_per_file)
      .write.mode("overwrite").partitionBy(day_col).format(fmt).save(root))
     return root
 
 
-def load_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
+def load_partitioned(df: DataFrame, path: str, partition_col: str,
+                     rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> str:
     """Dynamic partition overwrite: partitions present in ``df`` are replaced, others stay."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    (spread_by_partition(df, [partition_col], rows_per_file).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return path
@@ -574,7 +615,7 @@ def load_split(df: DataFrame, base: str, root: str, field: str, interval: str =
                table_col: str = "target_table") -> str:
     """One target table per interval, written in one job as folders ``target_table=<name>``."""
     named = df.withColumn(table_col, F.concat(F.lit(f"{base}_"), split_suffix(field, interval)))
-    named.repartition(table_col).write.mode("overwrite").partitionBy(table_col).parquet(root)
+    spread_by_partition(named, [table_col]).write.mode("overwrite").partitionBy(table_col).parquet(root)
     return root
 
 

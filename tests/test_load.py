@@ -291,3 +291,19 @@ def test_partition_scoped_merge(spark, tmp_path):
     with pytest.raises(ld.LoadError):
         ld.merge_partitions(spark, path, spark.createDataFrame([(None, "x", 0, "2025-01")], schema),
                             ["id"], ["month"], staging + "2")
+
+
+def test_hot_partition_value_is_split_across_tasks(spark, tmp_path):
+    # one day holds most rows, one value is null
+    rows = [(i, "2025-01-01" if i % 4 else ("2025-01-02" if i % 8 else None)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id bigint, day string")
+    spread = ld.spread_by_partition(df, ["day"], rows_per_file=500)
+    tagged = spread.withColumn("pid", F.spark_partition_id())
+    tasks = {r.day: r.n for r in tagged.groupBy("day").agg(F.countDistinct("pid").alias("n")).collect()}
+    assert tasks["2025-01-01"] >= 4 and tasks["2025-01-02"] == 1 and tasks[None] == 1
+    assert sorted(tuple(r) for r in spread.collect()) == rows
+    root = ld.stage_by_day(df.withColumn("ts", F.to_timestamp_ntz(F.coalesce("day", F.lit("2025-01-03")))),
+                           str(tmp_path / "zone"), "ts", rows_per_file=500)
+    hot = [f for f in os.listdir(os.path.join(root, "day=2025-01-01")) if f.endswith(".parquet")]
+    assert len(hot) >= 4
+    assert spark.read.parquet(root).count() == 4000
