@@ -1,8 +1,9 @@
 """Fields of one delimited-text record held in a string column.
 
 Quote character ``"``; inside quotes a doubled quote stands for one quote and the delimiter and
-line breaks are plain text. Splitting happens at delimiters followed by an even number of
-quotes, i.e. outside quoted fields.
+line breaks are plain text. Fields are matched one after another from the start of the record,
+so the work is linear in the record's length; the quoted-field pattern repeats a group only per
+doubled quote (not per character), so a very long quoted value cannot exhaust the regex stack.
 """
 
 from __future__ import annotations
@@ -16,16 +17,25 @@ def _d(delimiter: str) -> str:
     return re.escape(delimiter)
 
 
+# A quoted field: opening quote, text with doubled quotes, closing quote (loop unrolled).
+QUOTED = '"[^"]*(?:""[^"]*)*"'
+
+
 def split_fields(line: Column, delimiter: str = ",") -> Column:
-    """Raw field texts (quotes still on) of a record; trailing empty fields are kept."""
+    """Raw field texts (quotes still on) of a well-formed record; empty fields are kept.
+
+    A delimiter is put in front of the record so every match is a delimiter followed by one field
+    and never empty (an empty match would make the scan skip the next delimiter). A record that is
+    not well formed may split differently and is flagged by ``well_formed``.
+    """
     d = _d(delimiter)
-    return F.split(line, f'{d}(?=(?:[^"]*"[^"]*")*[^"]*\\z)', -1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f'{d}({QUOTED}|[^"{d}]*)'), 1)
 
 
 def well_formed(line: Column, delimiter: str = ",") -> Column:
     """Every field is either unquoted without quotes, or fully quoted with doubled inner quotes."""
     d = _d(delimiter)
-    field = f'(?:"(?:[^"]|"")*"|[^"{d}]*)'
+    field = f'(?:{QUOTED}|[^"{d}]*)'
     return line.rlike(f"^(?s){field}(?:{d}{field})*\\z")
 
 

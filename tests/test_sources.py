@@ -178,3 +178,22 @@ def test_report_entities_each_with_own_spec(spark):
     assert sorted(r.id for r in got["raw_totals"].collect()) == [7, 8, 9]
     with pytest.raises(tables.SourceError, match="missing"):
         tables.read_report_entities(landed, [TableSpec(name="missing")])
+
+
+def test_very_long_quoted_field_parses_in_linear_time(spark):
+    # made-up records: a 300,000-character quoted note, and the same note never closed
+    note = "word, " * 50000
+    lines = spark.createDataFrame([(1, f'1,a@x.io,DE,2025-01-02,1.00,"{note}"'), (2, f'2,b@x.io,DE,2025-01-02,1.00,"{note}')],
+                                  "n int, line string")
+    got = {r.n: r for r in parse_delimited_lines(lines, "line", CSV_SCHEMA, keep=["n"]).collect()}
+    assert not got[1]._bad and got[1].notes == note
+    assert got[2]._bad
+
+
+def test_split_keeps_empty_fields_at_both_ends(spark):
+    from flowload.functions.csvfields import split_fields
+    cases = {",a": ["", "a"], ",,": ["", "", ""], "a,": ["a", ""], "": [""], ',""': ["", '""'], ",": ["", ""],
+             '"a,b",,"c""d"': ['"a,b"', "", '"c""d"'], "a": ["a"]}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r.line: list(r.f) for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()}
+    assert got == cases
