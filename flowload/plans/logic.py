@@ -355,7 +355,13 @@ select account_id, count(*) as orders, min(created_on) as first_order, max(creat
 
 
 def python_group_step(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A user Python step run per account (null account is a group), split by salt first."""
+    """A user Python step per account (a null account is a group of its own).
+
+    The user code is given in two parts: ``order_stats`` summarises any batch of orders per
+    account, ``combine_order_stats`` merges such summaries. The first runs on every Arrow batch
+    where the rows are, so the account holding a large share of the orders is spread over all
+    tasks; only the small summaries are shuffled by account and combined.
+    """
     orders = read_table(spark, source_dir, "shop_orders").select("order_id", "account_id", "created_on", "amount")
     return pystep.python_group_step(orders, ["account_id"], order_stats, GROUP_SCHEMA, combine=combine_order_stats,
                      partial_schema=GROUP_SCHEMA)
