@@ -14,7 +14,7 @@ from typing import Optional, Sequence, Union
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from flowload.spec import DateRange, Epoch, RunningNumber, SpecError, TableSpec, parse_timestamp
+from flowload.spec import DateRange, Epoch, SpecError, TableSpec, parse_timestamp
 
 Field = Union[str, Column]
 

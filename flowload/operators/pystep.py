@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Callable, Iterator, Optional, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, types as T
 
 from flowload.session import ship_package
 

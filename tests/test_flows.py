@@ -1,7 +1,6 @@
 """Invariants of whole flows on the generated tables: a repeated run changes nothing, and the
 marker and audit of every run are committed with the version that run wrote."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
