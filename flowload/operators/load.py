@@ -47,7 +47,11 @@ class Version:
 
 
 class Target:
-    """A versioned Parquet target at ``root``."""
+    """A versioned Parquet target at ``root``.
+
+    One writer at a time: a load takes the next version number from the commit log it has read,
+    so two concurrent writers would have to be serialised by the scheduler that runs them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: Optional[str] = None):
         self.spark = spark
