@@ -131,9 +131,12 @@ def required_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .withColumn("passed", F.col("null_rows") == 0))
 
 
-def enforce_required(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fail, naming the columns, when a REQUIRED column holds nulls; else return the report."""
-    report = required_report(df, columns)
+def enforce_required(df: DataFrame, columns: Sequence[str], report: Optional[DataFrame] = None) -> DataFrame:
+    """Fail, naming the columns, when a REQUIRED column holds nulls; else return the report.
+
+    A report already computed (and staged) for ``df`` can be passed to avoid a second scan.
+    """
+    report = report if report is not None else required_report(df, columns)
     failed = [r.column_name for r in report.where(~F.col("passed")).collect()]
     if failed:
         raise MappingError(f"REQUIRED columns hold nulls: {', '.join(failed)}")

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowload.operators import extract as ex
-from flowload.session import read_table
+from flowload.operators import load as ld
+from flowload.session import join_path, new_run_dir, read_table
 from flowload.spec import DateRange, Epoch, RunningNumber, TableSpec, resolve_period, TIME_PERIODS
 
 ORDER_COLUMNS = ["order_id", "account_id", "status", "amount", "currency", "created_on", "modified_on",
@@ -330,15 +331,30 @@ from net n left join shop_orders o on o.order_id = n.order_id
 """
 
 
-def change_tracking_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders changed since the synced version, values fetched from the orders table."""
+def change_tracking_run(spark: SparkSession, source_dir: str, target: ld.Target,
+                        first_version: int = CHANGE_TRACKING_LAST_VERSION) -> int:
+    """One change-tracking run: changes after the stored synced version (``first_version`` before
+    the first run) are extracted and written as a new target version, committed together with
+    the highest change_version seen, which the next run starts after."""
+    stored = target.latest_info("synced_version")
+    last = int(stored) if stored is not None else first_version
     changes = read_table(spark, source_dir, "tracked_changes")
-    return ex.extract_change_tracking(changes, _orders(spark, source_dir), ["order_id"],
-                                      CHANGE_TRACKING_LAST_VERSION,
-                                      value_cols=["account_id", "status", "amount", "modified_on"])
+    changed = ex.extract_change_tracking(changes, _orders(spark, source_dir), ["order_id"], last,
+                                         value_cols=["account_id", "status", "amount", "modified_on"])
+    staged = ld.stage(changed, target.staging_path())
+    synced = next_synced_version(staged)
+    return ld.load_overwrite(target, staged, info={"synced_version": last if synced is None else synced})
+
+
+def change_tracking_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders changed since the synced version, values fetched from the orders table; the highest
+    change_version is stored as the next synced version."""
+    target = ld.Target(spark, join_path(new_run_dir(spark, "change_tracking"), "changed"), "shop_orders_changes")
+    change_tracking_run(spark, source_dir, target)
+    return target.read()
 
 
-def next_synced_version(changed: DataFrame) -> int:
-    """The version a next change-tracking run starts after."""
+def next_synced_version(changed: DataFrame):
+    """The version a next change-tracking run starts after (None when nothing changed)."""
     row = changed.agg(F.max("change_version").alias("v")).collect()[0]
     return row.v

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowload.operators.mapping import ColumnDelta, apply_mapping, map_columns, mapping_read_schema, required_report
-from flowload.session import read_table
+from flowload.operators import load as ld
+from flowload.operators.mapping import (ColumnDelta, MappingError, apply_mapping, enforce_required, map_columns,
+                                        mapping_read_schema, required_report)
+from flowload.session import join_path, new_run_dir, read_table
 from flowload.sources.responses import explode_response
 
 
@@ -100,10 +102,24 @@ union all select 'email_address', count(*) filter (where email_address is null),
 
 
 def required_mode_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Null counts of the REQUIRED columns; a load with any failing column writes nothing."""
+    """Null counts of the REQUIRED columns, checked before the accounts are loaded.
+
+    The report is computed in one scan and staged; when a column fails, the load is refused with
+    an error naming the columns and the target stays empty. The output is the report.
+    """
     deltas = [ColumnDelta(c, mode="REQUIRED") for c in REQUIRED_COLUMNS]
     mapped = map_columns(_accounts(spark, source_dir), deltas)
-    return required_report(mapped, [d.target for d in deltas])
+    columns = [d.target for d in deltas]
+    root = new_run_dir(spark, "required_mode_check")
+    report = ld.stage(required_report(mapped, columns), join_path(root, "report"))
+    target = ld.Target(spark, join_path(root, "target"), "accounts")
+    try:
+        enforce_required(mapped, columns, report)
+        ld.load_append(target, mapped)
+    except MappingError:
+        if target.exists():
+            raise
+    return report
 
 
 REPEATED_COUNTRY_SQL = """

@@ -36,3 +36,25 @@ def test_merge_rerun_with_same_batch_is_stable(spark, tmp_path):
     twice = target.read().groupBy().agg(F.count(F.lit(1)), F.sum("order_id"), F.sum("amount")).first()
     assert once == twice
     assert target.read().select("order_id").distinct().count() == once[0]
+
+
+def test_change_tracking_stores_the_next_synced_version(spark, tmp_path):
+    from flowload.plans import extracts
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    target = ld.Target(spark, str(tmp_path / "ct"), "changes")
+    extracts.change_tracking_run(spark, source, target)
+    highest = read_table(spark, source, "tracked_changes").agg(F.max("change_version")).first()[0]
+    assert target.latest_info("synced_version") == highest
+    assert target.read().count() > 0
+    # nothing changed since: the next run extracts nothing and keeps the synced version
+    extracts.change_tracking_run(spark, source, target)
+    assert target.read().count() == 0 and target.latest_info("synced_version") == highest
+
+
+def test_required_columns_refuse_the_load(spark):
+    import pytest
+    from flowload.operators.mapping import MappingError, enforce_required
+    df = spark.createDataFrame([(1, None, "x"), (2, "a", None)], "id bigint, email string, name string")
+    with pytest.raises(MappingError, match="email, name"):
+        enforce_required(df, ["id", "email", "name"])
+    assert enforce_required(df, ["id"]).first().passed
