@@ -172,6 +172,12 @@ def _leaf(col: Column, m: dict) -> Column:
     return col.try_cast(spark_type(m.get("type")))
 
 
+def _per_element(fn, m: dict):
+    """A one-argument function for ``F.transform``, which passes the element index to a function
+    that takes a second argument."""
+    return lambda e: fn(e, m)
+
+
 def map_record(src: Column, mapping: Sequence[dict]) -> list[Column]:
     """Destination fields of one record: renamed, typed, recursively for nested records."""
     out = []
@@ -181,11 +187,11 @@ def map_record(src: Column, mapping: Sequence[dict]) -> list[Column]:
         if m.get("fields"):
             repeated = (m.get("mode") or "").upper() == "REPEATED"
             if repeated:
-                value = F.transform(col, lambda e, mm=m: F.struct(*map_record(e, mm["fields"])))
+                value = F.transform(col, _per_element(lambda e, mm: F.struct(*map_record(e, mm["fields"])), m))
             else:
                 value = F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*map_record(col, m["fields"])))
         elif (m.get("mode") or "").upper() == "REPEATED":
-            value = F.transform(col, lambda e, mm=m: _leaf(e, mm))
+            value = F.transform(col, _per_element(_leaf, m))
         else:
             value = _leaf(col, m)
         out.append(value.alias(m["name"]))
