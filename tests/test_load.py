@@ -307,3 +307,26 @@ def test_hot_partition_value_is_split_across_tasks(spark, tmp_path):
     hot = [f for f in os.listdir(os.path.join(root, "day=2025-01-01")) if f.endswith(".parquet")]
     assert len(hot) >= 4
     assert spark.read.parquet(root).count() == 4000
+
+
+def test_rolling_repull_merge(spark, tmp_path):
+    from flowload.plans.loads import rolling_merge
+    d = dt.date(2025, 6, 1)
+    def pulled(hour):
+        return dt.datetime(2025, 6, 10, hour)
+
+    schema = ("report_date date, campaign_id bigint, ad_id bigint, impressions bigint, link_clicks bigint, "
+              "spend double, conversions double, currency string, pulled_at timestamp_ntz")
+    rows = [(d, 1, 10, 100, 5, 1.0, None, "USD", pulled(1)),
+            (d, 1, 10, 100, 7, 1.0, 2.0, "USD", pulled(5)),            # later pull revises clicks
+            (d - dt.timedelta(40), 1, 10, 50, 1, 0.5, 1.0, "USD", pulled(1)),   # outside the 30 days
+            (d + dt.timedelta(1), 2, 20, 10, 1, 0.1, None, "EUR", pulled(2))]
+    source = spark.createDataFrame(rows, schema)
+    target = ld.Target(spark, str(tmp_path / "ads"), "ads")
+    rolling_merge(target, source, d + dt.timedelta(2))
+    got = {(r.report_date, r.ad_id): (r.link_clicks, r.conversions) for r in target.read().collect()}
+    assert got == {(d, 10): (7, 2.0), (d + dt.timedelta(1), 20): (1, None)}
+    # an older pull landing later does not replace the stored figures
+    late = spark.createDataFrame([(d, 1, 10, 100, 3, 1.0, 0.0, "USD", pulled(0))], schema)
+    rolling_merge(target, late, d + dt.timedelta(3))
+    assert {(r.report_date, r.ad_id): r.link_clicks for r in target.read().collect()}[(d, 10)] == 7
