@@ -312,6 +312,7 @@ def test_hot_partition_value_is_split_across_tasks(spark, tmp_path):
 def test_rolling_repull_merge(spark, tmp_path):
     from flowload.plans.loads import rolling_merge
     d = dt.date(2025, 6, 1)
+
     def pulled(hour):
         return dt.datetime(2025, 6, 10, hour)
 
