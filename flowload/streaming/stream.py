@@ -54,6 +54,20 @@ def append_batches(target: Target) -> Callable[[DataFrame, int], None]:
 COMPACT_EVERY = 16
 
 
+def _append_or_compact(target: Target, rows: DataFrame, version: int, keys: Sequence[str],
+                       payload: Sequence[str], op: str, compact_every: int) -> None:
+    """Append per-key state rows as ``version``, or, after ``compact_every`` appends since the
+    last full version, write the folded state as a full version instead."""
+    versions = target.versions()
+    last_full = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
+    appended = len(versions) - last_full - 1
+    if versions and appended + 1 >= compact_every:
+        folded = cdc.fold_state(target.read().unionByName(rows), keys, payload, op)
+        target.write(folded, "full", version=version)
+    else:
+        target.write(rows, "append", version=version)
+
+
 def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[], Column],
                          payload: Sequence[str], op: str = "op",
                          compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
@@ -71,14 +85,22 @@ def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[],
         if target.is_committed(version):
             return
         latest = cdc.latest_per_key(batch, keys, seq(), payload, op)
-        versions = target.versions()
-        last_full = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
-        appended = len(versions) - last_full - 1
-        if versions and appended + 1 >= compact_every:
-            folded = cdc.fold_state(target.read().unionByName(latest), keys, payload, op)
-            target.write(folded, "full", version=version)
-        else:
-            target.write(latest, "append", version=version)
+        _append_or_compact(target, latest, version, keys, payload, op, compact_every)
+
+    return handle
+
+
+def fold_state_batches(target: Target, keys: Sequence[str], payload: Sequence[str], op: str = "op",
+                       compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """Handler storing the per-key updates a stateful stream emits (keys, ``op``, payload,
+    ``_seq``), compacted like ``apply_change_batches``; read them back with ``change_state``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if target.is_committed(version):
+            return
+        rows = batch.select(*keys, op, *payload, cdc.SEQ)
+        _append_or_compact(target, rows, version, keys, payload, op, compact_every)
 
     return handle
 
@@ -100,10 +122,6 @@ def latest_by_key(stream: DataFrame, keys: Sequence[str], seq: Column, payload:
 
 
 def current_by_key(updates: DataFrame, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
-    """Current rows from the appended state updates of ``latest_by_key``: the greatest offset per
+    """Current rows from the stored state updates of ``latest_by_key``: the greatest offset per
     key, tombstones hidden."""
-    row = F.struct(F.col(cdc.SEQ).alias("s"), F.col(op).alias("op"), *[F.col(c) for c in payload])
-    best = (updates.groupBy(*keys).agg(F.max(row).alias("_w"))
-            .select(*keys, F.col("_w.op").alias(op), *[F.col(f"_w.{c}").alias(c) for c in payload],
-                    F.col("_w.s").alias(cdc.SEQ)))
-    return cdc.live_rows(best, op)
+    return cdc.live_rows(cdc.fold_state(updates, keys, payload, op), op)

@@ -88,7 +88,8 @@ def test_state_store_latest_per_key(spark, folders):
         land(spark, rows, os.path.join(landing, f"step={step}"))
         agg = sm.latest_by_key(sm.stream_files(spark, landing, schema, recursiveFileLookup="true"),
                                ["id"], binlog_offset(), ["v"])
-        sm.run_available(agg, sm.append_batches(updates), checkpoint, output_mode="update")
+        sm.run_available(agg, sm.fold_state_batches(updates, ["id"], ["v"], compact_every=2), checkpoint,
+                         output_mode="update")
     got = {r.id: (r.op, r.v) for r in sm.current_by_key(Target(spark, root).read(), ["id"], ["v"]).collect()}
     assert got == {k: (e[2], e[4]) for k, e in brute_latest(EVENTS).items() if e[2] != "d"}
 
