@@ -207,8 +207,9 @@ def spread_by_partition(df: DataFrame, partition_by: Sequence[str],
     for c, h in zip(cols, helper):
         one = F.col(c).eqNullSafe(F.col(h))
         cond = one if cond is None else cond & one
+    hashable = [F.col(f.name) for f in df.schema.fields if _orderable(f.dataType)] or [F.lit(0)]
     salted = (df.join(side, cond, "inner")
-              .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices"))))
+              .withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.col("_slices"))))
     n = max(int(stats.total), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return salted.repartition(n, *[F.col(c) for c in cols], F.col("_salt")).select(*df.columns)
 

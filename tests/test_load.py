@@ -331,3 +331,10 @@ def test_rolling_repull_merge(spark, tmp_path):
     late = spark.createDataFrame([(d, 1, 10, 100, 3, 1.0, 0.0, "USD", pulled(0))], schema)
     rolling_merge(target, late, d + dt.timedelta(3))
     assert {(r.report_date, r.ad_id): r.link_clicks for r in target.read().collect()}[(d, 10)] == 7
+
+
+def test_spread_handles_map_columns(spark):
+    df = spark.createDataFrame([(i, "a" if i % 5 else "b", {"k": i}) for i in range(200)],
+                               "id bigint, day string, attrs map<string, bigint>")
+    spread = ld.spread_by_partition(df, ["day"], rows_per_file=50)
+    assert spread.count() == 200 and spread.columns == df.columns
