@@ -80,8 +80,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, key: str, partiti
 
     Without ``bounds`` the key's minimum and maximum come from one aggregate query that the
     database answers. Spark's range split leaves the first range open below and the last open
-    above (and puts NULL keys in the first), so every row is read exactly once even when rows
-    change outside the bounds.
+    above (and puts NULL keys in the first), so no row is lost or read twice at a range edge, also
+    when the given bounds are not the exact minimum and maximum.
     """
     if partitions < 1:
         raise SourceError("partitions must be at least 1")
