@@ -58,3 +58,15 @@ def test_required_columns_refuse_the_load(spark):
     with pytest.raises(MappingError, match="email, name"):
         enforce_required(df, ["id", "email", "name"])
     assert enforce_required(df, ["id"]).first().passed
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from flowload.__main__ import jobs, main
+    assert "orders_incremental_merge" in jobs() and "change_tracking_run" not in jobs()
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = str(tmp_path / "out")
+    assert main(["date_range_extract", source, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == read_table(spark, source, "shop_orders").where(
+        "modified_on >= timestamp_ntz'2025-03-01 00:00:00' and modified_on < timestamp_ntz'2025-04-01 00:00:00'").count()
+    assert main(["--list"]) == 0
+    assert "relative_periods:" in capsys.readouterr().out
