@@ -144,6 +144,14 @@ def test_group_step_split_equals_whole_groups(spark):
     expected = rows(df.groupBy("k").agg(F.count(F.lit(1)), F.min("x"), F.max("x")))
     assert rows(whole) == expected
     assert rows(split) == expected
+    # small Arrow batches and early compaction: keys span batches on both sides of the shuffle
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        many = spark.createDataFrame([(i % 97 if i % 3 else 7, float(i)) for i in range(5000)], "k bigint, x double")
+        small = pystep.python_group_step(many.repartition(5), ["k"], stats, schema, combine=combine, compact_rows=40)
+        assert rows(small) == rows(many.groupBy("k").agg(F.count(F.lit(1)), F.min("x"), F.max("x")))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_map_step(spark):
