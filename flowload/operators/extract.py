@@ -259,10 +259,27 @@ def extract_versions(versions: DataFrame, lo, hi, valid_from: str = "valid_from"
             .withColumn("is_closed", F.col(valid_to).isNotNull()))
 
 
-def versions_from_events(events: DataFrame, keys: Sequence[str], ts: str, tie: Sequence[str] = ()) -> DataFrame:
-    """Derive ``valid_from``/``valid_to`` history from a change stream of full rows."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), *[F.col(c) for c in tie])
-    return events.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.lead(ts).over(w))
+def versions_from_events(events: DataFrame, keys: Sequence[str], ts: str, tie: Sequence[str] = (),
+                         bucket: Optional[Column] = None) -> DataFrame:
+    """Derive ``valid_from``/``valid_to`` history from a change stream of full rows: a row is
+    valid from its ``ts`` until the key's next row (``tie`` orders rows with equal ``ts``).
+
+    Rows are windowed per key and time ``bucket`` (default: the day of ``ts``), so a key with a
+    long history is never in one task whole; the last row of a bucket ends where the key's next
+    non-empty bucket starts, found on a small per-(key, bucket) table.
+    """
+    keys = list(keys)
+    b = bucket if bucket is not None else F.date_trunc("day", F.col(ts))
+    rows = events.withColumn("_b", b)
+    order = [F.col(ts), *[F.col(c) for c in tie]]
+    inside = rows.withColumn("_next", F.lead(ts).over(Window.partitionBy(*keys, "_b").orderBy(*order)))
+    starts = (rows.groupBy(*keys, "_b").agg(F.min(ts).alias("_start"))
+              .withColumn("_following", F.lead("_start").over(Window.partitionBy(*keys).orderBy("_b")))
+              .select(*keys, "_b", "_following"))
+    joined = inside.join(starts, [*keys, "_b"], "left")
+    return (joined.withColumn("valid_from", F.col(ts))
+            .withColumn("valid_to", F.coalesce(F.col("_next"), F.col("_following")))
+            .drop("_b", "_next", "_following"))
 
 
 def as_datetime(value) -> Optional[dt.datetime]:

@@ -87,3 +87,19 @@ def test_offset_families(spark):
     assert [r.scn for r in df.orderBy(offset_key("mysql_gtid", arrival="seq")).collect()] == [5, 7]
     with pytest.raises(ValueError):
         offset_key("db2")
+
+
+def test_versions_across_buckets_match_brute_force(spark):
+    rnd = random.Random(3)
+    t = dt.datetime(2025, 1, 1)
+    # one key with a long history across many days, others short
+    rows = [(1 if i % 2 else rnd.randint(2, 9), t + dt.timedelta(hours=rnd.randint(0, 24 * 20), seconds=i), i)
+            for i in range(400)]
+    events = spark.createDataFrame(rows, "id bigint, ts timestamp_ntz, n bigint")
+    got = {r.n: r.valid_to for r in ex.versions_from_events(events, ["id"], "ts").collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        for a, nxt in zip(mine, mine[1:] + [None]):
+            expected[a[2]] = nxt[1] if nxt else None
+    assert got == expected
