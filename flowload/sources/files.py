@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from flowload.functions.csvfields import field_count, split_fields, unquote, well_formed
 from flowload.functions.timefmt import parse_date, parse_timestamp_ntz
+from flowload.session import work_root
 
 
 def typed_value(text: Column, dtype: T.DataType, date_format: Optional[str] = None) -> Column:
@@ -67,6 +68,31 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
             .csv(path))
 
 
+def read_delimited_checked(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+                           delimiter: str = ",", allow_jagged_rows: bool = False,
+                           ignore_unknown_values: bool = False,
+                           date_formats: Optional[dict] = None) -> DataFrame:
+    """Delimited files with a declared schema and the bad-record rules of a load.
+
+    Spark's reader parses records (quoted fields may span lines) and keeps the text of any record
+    it could not fit to the schema in ``_corrupt``. Only those records are looked at again with the
+    same rules as ``parse_delimited_lines``: a record with fewer fields is good under
+    ``allow_jagged_rows`` (missing values null), one with more fields under
+    ``ignore_unknown_values`` (extra values dropped); malformed quoting or a value that does not
+    convert is bad. Output: the schema's columns and ``_bad`` (the raw text stays in ``_corrupt``).
+    """
+    # the reader refuses queries that need only the corrupt-record column, so the parsed records
+    # are saved once (a reliable checkpoint in the shared checkpoint folder) and both parts read them
+    work_root(spark)
+    raw = read_delimited(spark, path, schema, header=header, delimiter=delimiter).checkpoint()
+    names = schema.fieldNames()
+    clean = raw.where(F.col("_corrupt").isNull()).select(*names, F.lit(False).alias("_bad"), "_corrupt")
+    again = parse_delimited_lines(raw.where(F.col("_corrupt").isNotNull()), "_corrupt", schema, keep=["_corrupt"],
+                                  date_formats=date_formats, allow_jagged_rows=allow_jagged_rows,
+                                  ignore_unknown_values=ignore_unknown_values, delimiter=delimiter)
+    return clean.unionByName(again.select(*names, "_bad", "_corrupt"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Newline-delimited JSON (plain or gzip) with a declared schema; micro-second timestamps."""
     return (spark.read.schema(schema)

@@ -197,3 +197,27 @@ def test_split_keeps_empty_fields_at_both_ends(spark):
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: list(r.f) for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()}
     assert got == cases
+
+
+def test_delimited_files_with_load_rules(spark, tmp_path):
+    from flowload.operators.load import split_bad_records
+    from flowload.sources.files import read_delimited_checked
+    path = tmp_path / "accounts.csv"
+    # made-up records for the test
+    path.write_text('id,email,country,signup_date,balance,notes\n'
+                    '1,a@x.io,DE,2025-01-02,1.50,"two\nlines"\n'
+                    '2,b@x.io,FR,2025-01-03,2.00\n'                 # short
+                    '3,c@x.io,US,2025-01-04,3.00,n,extra\n'         # long
+                    '4,d@x.io,US,2025-01-05,n/a,notes\n'            # bad balance
+                    '5,e@x.io,US,2025-01-06,,"say ""hi"""\n')
+    strict = {r.id: r._bad for r in read_delimited_checked(spark, str(path), CSV_SCHEMA).collect()}
+    assert strict == {1: False, 2: True, 3: True, 4: True, 5: False}
+    rows = read_delimited_checked(spark, str(path), CSV_SCHEMA, allow_jagged_rows=True, ignore_unknown_values=True)
+    got = {r.id: (r._bad, r.notes) for r in rows.collect()}
+    assert got[1] == (False, "two\nlines") and got[2] == (False, None) and got[3][0] is False
+    assert got[5] == (False, 'say "hi"')
+    assert sum(1 for r in rows.collect() if r._bad) == 1
+    good, bad = split_bad_records(rows, F.col("_bad"), 1)
+    assert good.count() == 4 and bad.count() == 1
+    with pytest.raises(Exception):
+        split_bad_records(rows, F.col("_bad"), 0)
