@@ -41,6 +41,18 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise query.exception()
 
 
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+          every: str = "1 minute", output_mode: str = "append", name: Optional[str] = None):
+    """Run ``handler`` continuously, one micro-batch per ``every`` (a processing-time trigger);
+    returns the running query. The checkpoint makes a restarted query resume after the last
+    committed micro-batch."""
+    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(handler).trigger(processingTime=every))
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def append_batches(target: Target) -> Callable[[DataFrame, int], None]:
     """Handler appending each micro-batch once: batch ``n`` is version ``n + 1``."""
 

@@ -106,3 +106,21 @@ def test_dropped_files_are_read_once(spark, folders):
         sm.run_available(stream, sm.append_batches(target), checkpoint)
     got = Target(spark, root).read()
     assert got.count() == 30 and sorted(got.collect()) == sorted(lines.collect())
+
+
+def test_continuous_apply_after_a_seeded_offset(spark, folders):
+    landing, checkpoint, root = folders
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, EVENTS, os.path.join(landing, "step=1"))
+    seed = cdc.binlog_position("srcdb-bin.2", 10)
+    changes = cdc.read_changes_after(sm.stream_files(spark, landing, schema, recursiveFileLookup="true"), seed,
+                                     binlog_offset())
+    target = Target(spark, root, "orders")
+    query = sm.start(changes, sm.apply_change_batches(target, ["id"], binlog_offset, ["v"]), checkpoint, "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    live = {r.id: r.v for r in cdc.live_rows(sm.change_state(Target(spark, root), ["id"], ["v"])).collect()}
+    after = [e for e in EVENTS if (int(e[0].rsplit(".", 1)[1]), e[1]) > (2, 10)]
+    assert live == {k: e[4] for k, e in brute_latest(after).items() if e[2] != "d"}
