@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from flowload.functions.offsets import binlog_offset
 from flowload.operators import extract as ex
@@ -149,6 +149,65 @@ def rolling_merge(target: ld.Target, source: DataFrame, run_day: dt.date, days:
     return ld.load_merge(target, latest, AD_KEYS, "insert_on_conflict")
 
 
+ROLLING_DAYS = 30
+
+
+def rolling_run_audit(ads: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
+    """The load audit of every daily run of a rolling re-pull, computed in one job.
+
+    Runs go from the day after the first report date to the day after the last. The run on day D
+    merges the keys with report_date in [D - days, D): a key is inserted by the run on the day
+    after its report date and updated by the following runs of its window. Only distinct keys per
+    report date are counted (one small row per date), so the audit needs no per-run job.
+    """
+    per_date = ads.select(*AD_KEYS).distinct().groupBy("report_date").agg(F.count(F.lit(1)).alias("n"))
+    last = per_date.agg(F.max("report_date")).first()[0]
+    if last is None:
+        return per_date.sparkSession.createDataFrame(
+            [], "run_day date, rows_before bigint, rows_extracted bigint, inserted bigint, updated bigint, "
+                "rows_after bigint")
+    covered = per_date.select(F.explode(F.sequence(F.date_add("report_date", 1),
+                                                   F.date_add("report_date", days))).alias("run_day"),
+                              "report_date", "n")
+    runs = (covered.where(F.col("run_day") <= F.date_add(F.lit(last), 1))
+            .groupBy("run_day")
+            .agg(F.sum("n").alias("rows_extracted"),
+                 F.sum(F.when(F.col("report_date") == F.date_sub(F.col("run_day"), 1), F.col("n"))
+                       .otherwise(0)).alias("inserted")))
+    # one row per run day: the running total is over a table as small as the calendar
+    upto = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (runs.withColumn("rows_after", F.sum("inserted").over(upto))
+            .select("run_day", (F.col("rows_after") - F.col("inserted")).cast("bigint").alias("rows_before"),
+                    F.col("rows_extracted").cast("bigint").alias("rows_extracted"),
+                    F.col("inserted").cast("bigint").alias("inserted"),
+                    (F.col("rows_extracted") - F.col("inserted")).cast("bigint").alias("updated"),
+                    F.col("rows_after").cast("bigint").alias("rows_after")))
+
+
+ROLLING_RUN_AUDIT_SQL = """
+with k as (select distinct report_date, campaign_id, ad_id from ad_stats),
+d as (select report_date, count(*) as n from k group by report_date),
+r as (select cast(unnest(generate_series(min(report_date) + 1, max(report_date) + 1, interval 1 day)) as date) as run_day
+      from d),
+a as (select r.run_day,
+             (select coalesce(sum(n), 0) from d where d.report_date >= r.run_day - 30 and d.report_date < r.run_day)
+               as rows_extracted,
+             (select coalesce(sum(n), 0) from d where d.report_date = r.run_day - 1) as inserted,
+             (select coalesce(sum(n), 0) from d where d.report_date < r.run_day) as rows_after
+      from r)
+select run_day, cast(rows_after - inserted as bigint) as rows_before, cast(rows_extracted as bigint) as rows_extracted,
+       cast(inserted as bigint) as inserted, cast(rows_extracted - inserted as bigint) as updated,
+       cast(rows_after as bigint) as rows_after
+from a where rows_extracted > 0
+"""
+
+
+def ads_rolling_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily run of the 30-day rolling re-pull of the ad report: rows before, rows extracted
+    (distinct keys in the run's window), inserted, updated and rows after."""
+    return rolling_run_audit(read_table(spark, source_dir, "ad_stats"))
+
+
 def ads_rolling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """All daily 30-day re-pulls of the ad report folded into one merge.
 
@@ -161,10 +220,7 @@ def ads_rolling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     ads = read_table(spark, source_dir, "ad_stats")
     latest = ld.dedupe_latest(ads, AD_KEYS, [F.col("pulled_at")])
     ld.load_merge(target, latest, AD_KEYS, "insert_on_conflict", audit=True)
-    per_day = ads.groupBy("report_date").agg(F.count(F.lit(1)).alias("n"))
-    runs = per_day.select(F.explode(F.sequence(F.date_add("report_date", 1), F.date_add("report_date", 30)))
-                          .alias("run_day"), "n")
-    ld.stage(runs.groupBy("run_day").agg(F.sum("n").alias("rows_extracted")), join_path(root, "run_audit"))
+    ld.stage(rolling_run_audit(ads), join_path(root, "run_audit"))
     return target.read()
 
 
