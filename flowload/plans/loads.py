@@ -50,13 +50,14 @@ where modified_on >= timestamp '2025-01-01 00:00:00' and modified_on < timestamp
 
 def incremental_orders_target(spark: SparkSession, source_dir: str, name: str) -> ld.Target:
     """The orders target after a bounded first run and an open track-forward run."""
-    target = ld.Target(spark, join_path(new_run_dir(spark, name), "target"), "shop_orders")
-    orders = _orders(spark, source_dir)
+    # both specs are validated when built, before the source is opened
     first = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                       date_range=DateRange(start_date="2025-01-01", end_date="2025-04-01"), keys=("order_id",))
-    incremental_run(orders, target, first, "2025-04-01")
     forward = TableSpec(name="shop_orders", extract_method="incremental", incremental_field="modified_on",
                         date_range=DateRange(start_date="2025-01-01"), keys=("order_id",))
+    target = ld.Target(spark, join_path(new_run_dir(spark, name), "target"), "shop_orders")
+    orders = _orders(spark, source_dir)
+    incremental_run(orders, target, first, "2025-04-01")
     incremental_run(orders, target, forward, "2025-07-01")
     return target
 
