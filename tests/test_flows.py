@@ -70,3 +70,21 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
         "modified_on >= timestamp_ntz'2025-03-01 00:00:00' and modified_on < timestamp_ntz'2025-04-01 00:00:00'").count()
     assert main(["--list"]) == 0
     assert "relative_periods:" in capsys.readouterr().out
+
+
+def test_resumed_change_apply_starts_after_the_stored_offset(spark, tmp_path):
+    from flowload.functions.offsets import binlog_offset
+    from flowload.operators import cdc
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    changes = read_table(spark, source, "order_changes")
+    payload = ["account_id", "status", "amount", "modified_on"]
+    target = ld.Target(spark, str(tmp_path / "orders"), "orders")
+    ld.load_overwrite(target, read_table(spark, source, "shop_orders").drop("modified_epoch"))
+    applied = cdc.apply_to_snapshot(target.read(), changes, ["order_id"], binlog_offset(), payload)
+    last = cdc.current_offset(changes).first()
+    ld.load_overwrite(target, applied, info={"offset": [last.log_file, last.log_pos]})
+    before = sorted(target.read().collect())
+    after = cdc.latest_offset_after(target.latest_info("offset"))
+    assert changes.where(binlog_offset() > after).count() == 0
+    again = cdc.apply_to_snapshot(target.read(), changes, ["order_id"], binlog_offset(), payload, after=after)
+    assert sorted(again.collect()) == before
