@@ -121,6 +121,12 @@ class Target:
                 return v.details[key]
         return None
 
+    def history(self) -> DataFrame:
+        """The commit log: one row per committed version with its kind, data path and the JSON
+        recorded with it (markers, offsets, statuses, audits)."""
+        return self.spark.createDataFrame([(v.version, v.kind, v.path, v.info) for v in self.versions()],
+                                          COMMIT_SCHEMA)
+
     def audit_rows(self) -> DataFrame:
         """Load-audit rows recorded with the commits, one per audited load."""
         rows = [dict(v.details["audit"], version=v.version) for v in self.versions() if "audit" in v.details]

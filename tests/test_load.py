@@ -3,6 +3,7 @@ merges, plus the invariants a load must keep: merging twice equals once, an over
 its own target, a failed load leaves the previous version."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -338,3 +339,10 @@ def test_spread_handles_map_columns(spark):
                                "id bigint, day string, attrs map<string, bigint>")
     spread = ld.spread_by_partition(df, ["day"], rows_per_file=50)
     assert spread.count() == 200 and spread.columns == df.columns
+
+
+def test_history_lists_every_commit(spark, target):
+    ld.load_merge(target, frame(spark, BATCH_ROWS, BATCH_SCHEMA), ["id"], "switch_tables", info={"marker": "m1"})
+    rows = target.history().orderBy("version").collect()
+    assert [(r.version, r.kind) for r in rows] == [(1, "full"), (2, "link")]
+    assert json.loads(rows[1].info) == {"marker": "m1"} and rows[0].info is None
