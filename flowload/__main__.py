@@ -41,6 +41,7 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
@@ -52,7 +53,8 @@ def main(argv=None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
     from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName(f"flowload {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"flowload {args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = available[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
