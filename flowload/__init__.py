@@ -8,6 +8,8 @@ The package is organised by what a data flow does with rows:
 * ``functions`` – column expressions shared by the operators (offsets, time formats, CSV fields)
 * ``streaming`` – Structured Streaming jobs (file drops, continuous change apply)
 * ``plans``     – complete flows wired from the pieces above, each a function ``(spark, source_dir)``
+
+Any job can also be run from the command line: ``python -m flowload --list``.
 """
 
 from flowload.spec import SpecError, TableSpec, DateRange, RunningNumber, Epoch
