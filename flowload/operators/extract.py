@@ -24,8 +24,12 @@ def _col(field: Field) -> Column:
 
 
 def ts_lit(value) -> Column:
-    """Zone-less timestamp literal."""
-    return F.lit(parse_timestamp(value)).cast("timestamp_ntz")
+    """Zone-less timestamp literal, built from its text so no session or machine time zone can
+    shift the wall-clock value."""
+    ts = parse_timestamp(value)
+    if ts is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def extract_all(df: DataFrame) -> DataFrame:

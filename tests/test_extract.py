@@ -145,3 +145,15 @@ def test_epoch_bounds_must_be_positive():
     with pytest.raises(SpecError):
         Epoch(-5, 10).validate()
     Epoch(1, 10).validate()
+
+
+def test_window_bounds_do_not_move_with_the_session_time_zone(spark, stamps):
+    df, values = stamps
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark.range(1).select(ex.ts_lit("2025-03-31 00:00:00").alias("t")).first().t == D(2025, 3, 31)
+        got = sorted(r.id for r in ex.extract_range(df, "ts", ex.ts_lit("2025-03-31"), ex.ts_lit("2025-04-30")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [i for i, v in enumerate(values) if v is not None and D(2025, 3, 31) <= v < D(2025, 4, 30)]
