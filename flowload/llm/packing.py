@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 from typing import Optional
 from zlib import crc32
@@ -13,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from flowload.llm.tables import stored, text_slices
-from flowload.session import ship_package
+from flowload.llm.tables import prepare_workers, stored, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -22,14 +23,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces packed together in one task.
 GROUP_PIECES = 20_000
 # Distinct words whose ids a worker remembers, and the longest of them in bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 200_000, 48
+REMEMBERED_WORDS, REMEMBERED_BYTES = 900_000, 48
+
+# Small western letters need no normalising or splitting: the model can read such a word directly.
+_WESTERN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
+# The model reads every byte as a printable sign: the bytes that are none in Latin-1 follow from 256 on.
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
     """Token ids (little-endian, 4 bytes each) of words without white space, worked out on demand.
 
     The tokenizer drops white space and never joins characters across it, so the ids of a text
-    are those of its words in a row.
+    are those of its words in a row. Words come with ASCII letters in lower case, as the tokenizer
+    would make them.
     """
 
     def __init__(self, path: str):
@@ -38,12 +45,17 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]  # a sign after a letter is a token of its own
+        text = word.decode()
+        if _WESTERN(text):
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_SIGNS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED_WORDS:
+            self[word] = found
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -59,7 +71,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns identifier, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
     ``ids_crc32``, and the ``ids`` themselves if wanted. A null text is an empty one: one token.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     @F.arrow_udf("array<struct<length:long,ids_crc32:long,ids:binary>>")
@@ -67,7 +79,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         table, rows = word_ids(tokenizer_dir, TOKENIZER_FILE), []
         for part in text_slices(texts):
             for text in part:
-                ids = b"".join([table[w] for w in (text or "").encode().split()]) + end
+                ids = b"".join([table[w] for w in (text or "").encode().lower().split()]) + end
                 own = [ids[i:i + 4 * size] for i in range(0, len(ids), 4 * size)]
                 rows.append([{"length": len(p) // 4, "ids_crc32": crc32(p), "ids": p if with_ids else None}
                              for p in own])
