@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import struct
 from functools import lru_cache
-from itertools import chain
 from typing import Optional
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from flowload.llm.tables import text_slices
-from flowload.session import ship_package
+from flowload.llm.tables import prepare_workers, text_slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern published with the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same pattern for texts in Latin letters only, which the standard library splits faster.
+LATIN_PATTERN = (SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f0-9]")
+                 .replace(r"\p{L}", r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]").replace(r"\p{N}", "[0-9]"))
 NO_PAIR = 1 << 62
 # Distinct pieces of text whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 200_000, 48
+REMEMBERED_PIECES, REMEMBERED_CHARS = 600_000, 48
 
 
 class PairTree:
@@ -31,28 +35,31 @@ class PairTree:
     children is the lower rank and, among equal ranks, the position further left.
     """
 
-    def __init__(self, ranks: list[int]):
-        self.width = max(1, len(ranks))
-        self.leaves = 1 << (self.width - 1).bit_length()
-        self.nodes = [NO_PAIR] * (2 * self.leaves)
-        for i, rank in enumerate(ranks):
-            self.nodes[self.leaves + i] = self._key(rank, i)
-        for i in range(self.leaves - 1, 0, -1):
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
+    __slots__ = ("leaves", "nodes")
 
-    def _key(self, rank: int, position: int) -> int:
-        return NO_PAIR if rank == NO_PAIR else rank * self.leaves + position
+    def __init__(self, ranks: list[int]):
+        self.leaves = leaves = 1 << (len(ranks) - 1).bit_length()
+        lowest = [r * leaves + i if r < NO_PAIR else NO_PAIR for i, r in enumerate(ranks)]
+        lowest += [NO_PAIR] * (leaves - len(ranks))
+        levels = [lowest]
+        while len(lowest) > 1:
+            lowest = list(map(min, lowest[::2], lowest[1::2]))
+            levels.append(lowest)
+        self.nodes = [NO_PAIR]
+        for level in reversed(levels):
+            self.nodes += level
 
     def update(self, position: int, rank: int) -> None:
-        i = self.leaves + position
-        self.nodes[i] = self._key(rank, position)
+        """Set the rank of one position and repair the nodes above it, as far as they change."""
+        nodes, i = self.nodes, self.leaves + position
+        nodes[i] = rank * self.leaves + position if rank < NO_PAIR else NO_PAIR
         while i > 1:
+            left, right = nodes[i & ~1], nodes[i | 1]
             i >>= 1
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
-
-    def leftmost_smallest(self) -> Optional[int]:
-        """Position of the next merge, or None if no pair can merge."""
-        return None if self.nodes[1] == NO_PAIR else self.nodes[1] % self.leaves
+            lowest = left if left < right else right
+            if nodes[i] == lowest:
+                break
+            nodes[i] = lowest
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
@@ -64,23 +71,20 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """
     if piece in ranks:
         return (ranks[piece],)
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-
-    def pair_rank(start: int) -> int:
-        middle = after[start]
-        return ranks.get(piece[start:after[middle]], NO_PAIR) if middle < size else NO_PAIR
-
-    tree = PairTree([pair_rank(i) for i in range(size)])
-    while (start := tree.leftmost_smallest()) is not None:
+    size, known = len(piece), ranks.get
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    tree = PairTree([*(known(piece[i:i + 2], NO_PAIR) for i in range(size - 1)), NO_PAIR])
+    nodes, update, position = tree.nodes, tree.update, tree.leaves - 1
+    while nodes[1] != NO_PAIR:
+        start = nodes[1] & position
         gone = after[start]
-        after[start] = after[gone]
-        if after[gone] < size:
-            before[after[gone]] = start
-        tree.update(gone, NO_PAIR)
-        tree.update(start, pair_rank(start))
-        if before[start] >= 0:
-            tree.update(before[start], pair_rank(before[start]))
+        after[start] = end = after[gone]
+        before[end] = start
+        update(gone, NO_PAIR)
+        update(start, known(piece[start:after[end]], NO_PAIR) if end < size else NO_PAIR)
+        if start:
+            left = before[start]
+            update(left, known(piece[left:end], NO_PAIR))
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start:after[start]]])
@@ -89,28 +93,31 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
 
 
 class PieceIds(dict):
-    """Token ids of the pieces that the split pattern makes, worked out on demand."""
+    """Token ids (little-endian, 4 bytes each) of the pieces that the split pattern makes, worked
+    out on demand."""
 
     def __init__(self, path: str):
         super().__init__()
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_any = regex.compile(SPLIT_PATTERN).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall
+        self.not_latin = re.compile(r"[^\t\n\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]").search
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+        ids = struct.pack(f"<{len(ids)}i", *ids)
+        if len(piece) <= REMEMBERED_CHARS and len(self) < REMEMBERED_PIECES:
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable([self[piece] for piece in self.split(text)]))
+    def encode(self, text: str) -> np.ndarray:
+        pieces = (self.split_any if self.not_latin(text) else self.split_latin)(text)
+        return np.frombuffer(b"".join([self[piece] for piece in pieces]), "<i4")
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join([self.tokens[i] for i in ids])
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -122,13 +129,14 @@ def vocabulary(folder: Optional[str], name: str = RANK_FILE) -> PieceIds:
 def with_token_ids(docs: DataFrame, text_col: str = "text", name: str = "ids",
                    tokenizer_dir: Optional[str] = None) -> DataFrame:
     """``docs`` with the token ids of every whole text; a null or empty text has none."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         words = vocabulary(tokenizer_dir)
-        parts = [pa.array([words.encode(t or "") for t in part], pa.list_(pa.int32())) for part in text_slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        ids = [words.encode(t or "") for part in text_slices(texts) for t in part]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     # Marked so that a plan which reads the ids twice, say to decode them, does not encode twice.
     return docs.withColumn(name, encode.asNondeterministic()(F.col(text_col)))
@@ -137,7 +145,7 @@ def with_token_ids(docs: DataFrame, text_col: str = "text", name: str = "ids",
 def with_decoded(tokens: DataFrame, ids_col: str = "ids", name: str = "decoded",
                  tokenizer_dir: Optional[str] = None) -> DataFrame:
     """``tokens`` with the bytes that the ids stand for; null ids give no bytes."""
-    ship_package(tokens.sparkSession)
+    prepare_workers(tokens.sparkSession)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
