@@ -16,8 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from flowload.llm.tables import SLICE_ROWS, stored
-from flowload.session import ship_package
+from flowload.llm.tables import SLICE_ROWS, prepare_workers, stored
 
 LENGTH = 100
 ANCHOR_BYTES = 32
@@ -198,7 +197,7 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
     of copies adds nothing to the buckets. Buckets are read as a stream: only the keys of one
     bucket's distinct strings are held.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
     rows = rows.select("id", F.xxhash64("id", "body").alias("row"), "body")

@@ -5,12 +5,22 @@ from __future__ import annotations
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowload.session import new_run_dir
+from flowload.session import new_run_dir, ship_package
 
 # Rows of an Arrow batch that are turned into Python strings at a time.
 SLICE_ROWS = 256
+# Rows that Spark sends to Python at a time. Texts are long: the usual 10,000 would take much memory.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and keep this session's Arrow batches small."""
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
