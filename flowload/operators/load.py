@@ -371,6 +371,13 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
                      F.lit(True).alias("_b_present"))
     t_present = F.col("_t_present").isNotNull()
     b_present = F.col("_b_present").isNotNull()
+    if method in ("delete_insert", "switch_tables"):
+        # Whole rows are replaced, so a key that the target holds twice still gets its batch rows once.
+        new_keys = batch.select(*keys)
+        kept = current.join(F.broadcast(new_keys) if broadcast_batch else new_keys, keys, "left_anti")
+        batch = batch.select(*[F.col(c).cast(types[c]).alias(c) for c in b_cols])
+        merged = kept.select(*t_cols).unionByName(batch, allowMissingColumns=True)
+        return merged if deletes is None else merged.join(deletes.select(*keys), keys, "left_anti").select(*merged.columns)
     cols = _merged_columns(t_cols, b_cols, keys, method, t_present, b_present)
     if broadcast_batch:
         # target streamed once against the broadcast batch; inserts found from the target's keys
@@ -388,7 +395,7 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
                              for c in merged.columns])
     if deletes is not None:
         gone = deletes.select(*keys)
-        merged = merged.join(F.broadcast(gone) if broadcast_batch else gone, keys, "left_anti")
+        merged = merged.join(gone, keys, "left_anti")
         merged = merged.select(*[c for c in t_cols + [c for c in b_cols if c not in t_cols]])
     return merged
 
@@ -400,7 +407,7 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
                info: Optional[dict] = None, audit: bool = False) -> int:
     """Merge ``batch`` into ``target`` on ``keys`` with one of the merge methods.
 
-    The batch is de-duplicated per key first when ``order`` is given (last row wins), staged
+    The batch is de-duplicated per key first (the last row by ``order`` wins, any one without it), staged
     once, checked for null keys (``null_keys="error"`` fails, ``"insert"`` never matches them)
     and measured: a batch up to ``broadcast_bytes`` on disk is broadcast, a larger one is
     hash-joined with the target. ``switch_tables`` builds the merged table aside and switches
@@ -414,7 +421,11 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
         raise LoadError(f"on_conflict {on_conflict!r} must be update or nothing")
     spark = batch.sparkSession
     keys = list(keys)
-    if order is not None:
+    if order is None:
+        # Without an order, which of several rows of a key stays is arbitrary but one does.
+        keyless = null_key_filter(keys)
+        batch = batch.where(~keyless).dropDuplicates(keys).unionByName(batch.where(keyless))
+    else:
         batch = dedupe_latest(batch, keys, order)
     stage_path = target.staging_path()
     staged = stage(batch, join_path(stage_path, "batch"))

@@ -58,24 +58,26 @@ def bind(spark: SparkSession, sql: str, variables: Optional[dict] = None, **fram
     return spark.sql(sql, args=args or None, **frames)
 
 
+# A JSON array that holds nothing but strings.
+STRING_ARRAY = r'^\s*\[\s*(?:"(?:[^"\\]|\\.)*+"\s*(?:,\s*"(?:[^"\\]|\\.)*+"\s*)*+)?\]\s*$'
+
+
 def values_rows(variables: DataFrame, value_col: str = "var_value", keep: Sequence[str] = ()):
     """Multi-value variables as rows: ``(kept columns, pos, value)`` per array element, and the
     rows whose value is not a JSON array of strings (``errors``). Empty arrays give no row."""
     parsed = variables.withColumn("_arr", F.from_json(F.col(value_col), "array<string>"))
-    is_array = F.col(value_col).rlike(r"^\s*\[") & F.col("_arr").isNotNull()
+    is_array = F.col(value_col).rlike(STRING_ARRAY) & F.col("_arr").isNotNull()
     good = parsed.where(is_array).select(*keep, F.posexplode("_arr").alias("pos", "value"))
     bad = parsed.where(~is_array | F.col("_arr").isNull()).select(*keep)
     return good, bad
 
 
-def resolve_variables(variables: DataFrame, max_environment_rows: int = 100_000):
+def resolve_variables(variables: DataFrame):
     """Effective variables per flow: ``(resolved, rejected)``.
 
     Flows are those with flow-scope rows. Each flow sees every environment name and its own
     names; its own value wins (``origin='flow'``), else the environment's. Within a scope a
     repeated name keeps the latest ``updated_at``. Names holding ``.`` or ``$`` are rejected.
-    The environment side is joined to each flow on the environment key after its size was
-    checked, so it is broadcast.
     """
     bad_name = F.col("var_name").contains(".") | F.col("var_name").contains("$")
     rejected = variables.where(bad_name).select("var_id", "scope", "flow_name", "var_name")
@@ -83,14 +85,11 @@ def resolve_variables(variables: DataFrame, max_environment_rows: int = 100_000)
     latest = F.max(F.struct("updated_at", "var_id", "var_value")).alias("_l")
     env = (ok.where(F.col("scope") == "environment").groupBy("var_name").agg(latest)
            .select(F.lit("environment").alias("_env"), "var_name", F.col("_l.var_value").alias("env_value")))
-    n_env = env.count()
-    if n_env > max_environment_rows:
-        raise StepError(f"{n_env} environment variables exceed the broadcast bound {max_environment_rows}")
     flow = (ok.where(F.col("scope") == "flow").groupBy("flow_name", "var_name").agg(latest)
             .select("flow_name", "var_name", F.col("_l.var_value").alias("flow_value")))
     flows = (variables.where(F.col("scope") == "flow").select("flow_name").distinct()
              .withColumn("_env", F.lit("environment")))
-    inherited = flows.join(F.broadcast(env), "_env").select("flow_name", "var_name", "env_value")
+    inherited = flows.join(env, "_env").select("flow_name", "var_name", "env_value")
     both = inherited.join(flow, ["flow_name", "var_name"], "full_outer")
     resolved = both.select("flow_name", "var_name",
                            F.coalesce("flow_value", "env_value").alias("var_value"),

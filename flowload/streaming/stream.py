@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landed files.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it left
-off and a file is read once. Writes go through ``foreachBatch`` into versioned targets whose
-version number is derived from the micro-batch id: a batch that is delivered again after a
-restart rewrites (or skips) the same version instead of adding its rows twice.
+off and a file is read once. Writes go through ``foreachBatch`` into versioned targets. Each commit
+records the stream and the micro-batch it came from, so a batch that is delivered again after a
+restart is skipped, while versions from other loads or earlier streams never stand in its way.
 """
 
 from __future__ import annotations
@@ -53,11 +53,24 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def append_batches(target: Target) -> Callable[[DataFrame, int], None]:
-    """Handler appending each micro-batch once: batch ``n`` is version ``n + 1``."""
+def _origin(batch: DataFrame, batch_id: int, stream: Optional[str]) -> dict:
+    """What a commit records of its micro-batch. Without a name the stream is known by the query
+    id, which Spark keeps in the checkpoint: it survives restarts and is new with a new checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return {"stream": stream or query_id or "unnamed", "batch": batch_id}
+
+
+def _is_applied(target: Target, origin: dict) -> bool:
+    return any(v.details.get("origin") == origin for v in target.versions())
+
+
+def append_batches(target: Target, stream: Optional[str] = None) -> Callable[[DataFrame, int], None]:
+    """Handler appending each micro-batch of a stream once, as the next version of ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.write(batch, "append", version=batch_id + 1)
+        origin = _origin(batch, batch_id, stream)
+        if not _is_applied(target, origin):
+            target.write(batch, "append", info={"origin": origin})
 
     return handle
 
@@ -66,53 +79,53 @@ def append_batches(target: Target) -> Callable[[DataFrame, int], None]:
 COMPACT_EVERY = 16
 
 
-def _append_or_compact(target: Target, rows: DataFrame, version: int, keys: Sequence[str],
+def _append_or_compact(target: Target, rows: DataFrame, origin: dict, keys: Sequence[str],
                        payload: Sequence[str], op: str, compact_every: int) -> None:
-    """Append per-key state rows as ``version``, or, after ``compact_every`` appends since the
+    """Append per-key state rows as a new version, or, after ``compact_every`` appends since the
     last full version, write the folded state as a full version instead."""
     versions = target.versions()
     last_full = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
     appended = len(versions) - last_full - 1
     if versions and appended + 1 >= compact_every:
         folded = cdc.fold_state(target.read().unionByName(rows), keys, payload, op)
-        target.write(folded, "full", version=version)
+        target.write(folded, "full", info={"origin": origin})
     else:
-        target.write(rows, "append", version=version)
+        target.write(rows, "append", info={"origin": origin})
 
 
 def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[], Column],
                          payload: Sequence[str], op: str = "op",
-                         compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+                         compact_every: int = COMPACT_EVERY, stream: Optional[str] = None) -> Callable[[DataFrame, int], None]:
     """Handler folding each micro-batch of change events into the stored state of ``target``.
 
     A micro-batch writes only its own per-key winners (with offsets, deletes as tombstones) as an
     appended version, so its cost follows the batch, not the table; every ``compact_every``
     appends the next micro-batch writes the folded state as a new full version instead. Readers
     fold with ``change_state``: the greatest offset per key wins, so late, replayed and repeated
-    events change nothing they should not. Batch ``n`` commits version ``n + 1``.
+    events change nothing they should not.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if target.is_committed(version):
+        origin = _origin(batch, batch_id, stream)
+        if _is_applied(target, origin):
             return
         latest = cdc.latest_per_key(batch, keys, seq(), payload, op)
-        _append_or_compact(target, latest, version, keys, payload, op, compact_every)
+        _append_or_compact(target, latest, origin, keys, payload, op, compact_every)
 
     return handle
 
 
 def fold_state_batches(target: Target, keys: Sequence[str], payload: Sequence[str], op: str = "op",
-                       compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+                       compact_every: int = COMPACT_EVERY, stream: Optional[str] = None) -> Callable[[DataFrame, int], None]:
     """Handler storing the per-key updates a stateful stream emits (keys, ``op``, payload,
     ``_seq``), compacted like ``apply_change_batches``; read them back with ``change_state``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if target.is_committed(version):
+        origin = _origin(batch, batch_id, stream)
+        if _is_applied(target, origin):
             return
         rows = batch.select(*keys, op, *payload, cdc.SEQ)
-        _append_or_compact(target, rows, version, keys, payload, op, compact_every)
+        _append_or_compact(target, rows, origin, keys, payload, op, compact_every)
 
     return handle
 

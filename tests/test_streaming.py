@@ -124,3 +124,14 @@ def test_continuous_apply_after_a_seeded_offset(spark, folders):
     live = {r.id: r.v for r in cdc.live_rows(sm.change_state(Target(spark, root), ["id"], ["v"])).collect()}
     after = [e for e in EVENTS if (int(e[0].rsplit(".", 1)[1]), e[1]) > (2, 10)]
     assert live == {k: e[4] for k, e in brute_latest(after).items() if e[2] != "d"}
+
+
+def test_stream_into_a_loaded_target_keeps_every_batch(spark, tmp_path):
+    target = Target(spark, str(tmp_path / "target"))
+    rows = spark.range(8)
+    target.write(rows.where("id < 3"), "full")
+    first, second = sm.append_batches(target, "one"), sm.append_batches(target, "two")
+    for _ in range(2):  # the second time is a replay
+        first(rows.where("id >= 3 AND id < 6"), 0)
+    second(rows.where("id >= 6"), 0)  # another checkpoint counts from 0 again
+    assert sorted(r.id for r in target.read().collect()) == list(range(8))
