@@ -10,6 +10,7 @@ suffix is made, and the others are sorted one at a time.
 
 from __future__ import annotations
 
+from itertools import islice
 from typing import Iterator
 
 import numpy as np
@@ -145,15 +146,15 @@ def _cut_slices(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(id, row, body, spots) to one slice of the text for every shared anchor."""
         for batch in batches:
-            for id_, row, body, spots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                             batch.column(2), batch.column(3)):
-                spots = spots.values
-                spot = spots.field("spot").to_numpy()
-                data = memoryview(body.as_buffer())
-                pieces = [data[s >> 16:(s >> 16) + (s & 255) + length - 1] for s in spot.tolist()]
-                yield pa.record_batch([spots.field("anchor"), pa.array([id_] * len(spot), pa.int64()),
-                                       pa.array([row] * len(spot), pa.int64()), spot, pa.array(pieces, pa.binary())],
-                                      names=["anchor", "id", "row", "spot", "slice"])
+            anchor, spot = batch.column(3).flatten().flatten()
+            counts = batch.column(3).value_lengths().to_numpy()
+            owner = pa.array(np.repeat(np.arange(len(counts)), counts))
+            places, pieces = iter(spot.to_pylist()), []
+            for body, count in zip(batch.column(2), counts.tolist()):
+                data = body.as_py()
+                pieces += [data[s >> 16:(s >> 16) + (s & 255) + length - 1] for s in islice(places, count)]
+            yield pa.record_batch([anchor, batch.column(0).take(owner), batch.column(1).take(owner), spot,
+                                   pa.array(pieces, pa.binary())], names=["anchor", "id", "row", "spot", "slice"])
     return cut
 
 
