@@ -23,8 +23,10 @@ FEATURES = ("bias", "symbols", "exclaimed", "capitals", "sentence end", "short",
 CONTENT, BOILERPLATE = 0, 1
 # Labelled documents that the model is fitted on, at most; chosen by a hash of the identifier.
 MAX_LABELLED = 6000
-# Longer documents are cut into sequences of so many lines for fitting.
+# For fitting, texts are cut into sequences of so many lines, of which at most MAX_SEQUENCES are
+# used; chosen by a hash of identifier and place, so every part of a long text can be among them.
 FITTED_LINES = 64
+MAX_SEQUENCES = 8000
 FIT_STEPS = 150
 STEP_SIZE = 0.3
 SHRINKAGE = 1e-3
@@ -134,21 +136,26 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     Only documents have labels, so the lines get theirs in two steps: a model without label
     changes, fitted as if all lines of a bad document were boilerplate, says which of them look
     like those of good documents; then the whole chain is fitted. At most ``MAX_LABELLED``
-    documents are used. Without documents of both kinds every line counts as content.
+    documents and ``MAX_SEQUENCES`` of their sequences of ``FITTED_LINES`` lines are used. Without
+    documents of both kinds every line counts as content.
     """
     prepare_workers(docs.sparkSession)
 
-    @F.arrow_udf("array<array<double>>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(split_lines(t or "")).tolist() for part in text_slices(texts) for t in part],
-                        pa.list_(pa.list_(pa.float64())))
+    @F.arrow_udf("array<array<array<double>>>")
+    def sequences(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in text_slices(texts):
+            for text in part:
+                rows = line_features(split_lines(text or "")).tolist()
+                found.append([rows[i:i + FITTED_LINES] for i in range(0, len(rows), FITTED_LINES)])
+        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.float64()))))
 
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(quality_col).alias("good")).where("id IS NOT NULL")
               .where(F.col("good").isin(0, 1)).orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).join(F.broadcast(chosen), "id")
-            .select("id", "good", features("body").alias("lines")).orderBy("id").collect())
-    parts = [(np.array(r.lines[i:i + FITTED_LINES]), 1 - r.good)
-             for r in rows for i in range(0, min(len(r.lines), 4 * FITTED_LINES), FITTED_LINES)]
+            .select("id", "good", F.posexplode(sequences("body")).alias("place", "lines"))
+            .orderBy(F.xxhash64("id", "place"), "id", "place").limit(MAX_SEQUENCES).collect())
+    parts = [(np.array(r.lines), 1 - r.good) for r in rows]
     if len({bad for _, bad in parts}) < 2:
         return LineModel(np.r_[-1.0, np.zeros(len(FEATURES) - 1)], np.zeros((2, 2)))
     table = np.zeros((len(parts), max(len(x) for x, _ in parts), len(FEATURES)))
