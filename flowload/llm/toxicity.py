@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 from typing import Iterator, Optional
 
 import numpy as np
@@ -19,23 +20,50 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS, MIN_RATIO = 4096, 15.0
 # Besides whole words, the first letters of longer words are terms, which finds inflected forms.
 PREFIXES = (4, 5)
+# A task forgets the terms of the words it met when they are more than this.
+REMEMBERED_WORDS = 200_000
 BLOCK = 64
+# Blocks that are opened before the others are compared with what they gave.
+FIRST_BLOCKS = 8
 NEIGHBOURS = 15
+# Bounds and cosines are sums in different orders; differences up to this are rounding.
+ROUNDING = 1e-9
 # Similarity of one more voter, which has the share of toxic texts among examples without terms.
 PRIOR_VOTE = 0.1
 
 _WORDS = re.compile(r"\w+").findall
 
 
-def terms(text: Optional[str]) -> Counter:
-    """Counts of the lower-cased words and word beginnings (``idio*``) of a text."""
-    found = Counter(_WORDS((text or "").lower()))
-    starts: Counter = Counter()
-    for word, count in found.items():
-        for n in PREFIXES:
-            if len(word) > n:
-                starts[word[:n] + "*"] += count
-    return found + starts
+class TermsOfWords(dict):
+    """Terms of every word met so far: the word itself and its beginnings (``idio*``), or, with a
+    vocabulary, the numbers of those that it holds."""
+
+    def __init__(self, vocabulary: Optional[dict[str, int]] = None):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> tuple:
+        found = (word, *[word[:n] + "*" for n in PREFIXES if len(word) > n])
+        if self.vocabulary is not None:
+            found = tuple(self.vocabulary[t] for t in found if t in self.vocabulary)
+        self[word] = found
+        return found
+
+    def count(self, text: Optional[str]) -> Counter:
+        """How often each term occurs in the lower-cased text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        found: Counter = Counter()
+        for word, count in Counter(_WORDS((text or "").lower())).items():
+            for term in self[word]:
+                found[term] += count
+        return found
+
+    def distinct(self, text: Optional[str]) -> set:
+        """The terms of the lower-cased text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return set(chain.from_iterable(map(self.__getitem__, set(_WORDS((text or "").lower())))))
 
 
 def marking_terms(examples: DataFrame) -> list[str]:
@@ -43,12 +71,13 @@ def marking_terms(examples: DataFrame) -> list[str]:
     ``toxic``), by the log-likelihood ratio over all examples; strongest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = TermsOfWords()
         for batch in batches:
             both = (Counter(), Counter())
             labels = iter(batch.column(1).to_pylist())
             for part in text_slices(batch.column(0)):
                 for text, toxic in zip(part, labels):
-                    both[toxic].update(terms(text).keys())
+                    both[toxic].update(terms.distinct(text))
             names = list(both[0].keys() | both[1].keys())
             yield pa.record_batch([pa.array(names, pa.string()), pa.array([both[1][t] for t in names], pa.int64()),
                                    pa.array([both[0][t] for t in names], pa.int64())], names=["term", "bad", "good"])
@@ -69,12 +98,11 @@ def marking_terms(examples: DataFrame) -> list[str]:
 def term_vectors(docs: DataFrame, vocabulary: list[str], text_col: str, name: str) -> DataFrame:
     """``docs`` with the terms of the vocabulary (numbers, ascending) in each whole text and their counts."""
     prepare_workers(docs.sparkSession)
-    numbers = {term: i for i, term in enumerate(vocabulary)}
+    known = TermsOfWords({term: i for i, term in enumerate(vocabulary)})
 
     @F.arrow_udf("struct<terms:array<int>,counts:array<int>>")
     def vectors(texts: pa.Array) -> pa.Array:
-        rows = [sorted((numbers[t], n) for t, n in terms(text).items() if t in numbers)
-                for part in text_slices(texts) for text in part]
+        rows = [sorted(known.count(text).items()) for part in text_slices(texts) for text in part]
         lists = pa.list_(pa.int32())
         return pa.StructArray.from_arrays([pa.array([[t for t, _ in r] for r in rows], lists),
                                            pa.array([[n for _, n in r] for r in rows], lists)], ["terms", "counts"])
@@ -87,7 +115,8 @@ class ExampleIndex:
     """Block-max inverted index of the examples' TF-IDF vectors, each of length 1.
 
     Postings are sorted by term and example; examples that share their heaviest term stand in the
-    same blocks. ``tops`` holds the largest weight of every term in every block.
+    same blocks. ``tops`` holds the largest weight of every term in every block, ``first`` the place
+    of the first posting of that term and block.
     """
 
     idf: np.ndarray
@@ -110,30 +139,37 @@ class ExampleIndex:
         order = np.lexsort([example, term])
         tops = np.zeros((len(idf), -(-len(vectors) // BLOCK)))
         np.maximum.at(tops, (term, example // BLOCK), weight)
+        blocks = tops.shape[1]
+        cells = np.arange(len(idf))[:, None] * (blocks + 1) + np.arange(blocks + 1)
+        first = np.searchsorted((term * (blocks + 1) + example // BLOCK)[order], cells).astype(np.int32)
         return cls(idf, np.array([v[0] for v in vectors], np.int64), np.array([v[1] for v in vectors], np.int64),
-                   np.searchsorted(term[order], np.arange(len(idf) + 1)), example[order], weight[order], tops, base)
+                   first, example[order], weight[order], tops, base)
+
+    def cosines(self, found: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosines of all examples; those outside ``blocks`` get 0."""
+        starts = self.first[found[:, None], blocks]
+        sizes = self.first[found[:, None], blocks + 1] - starts
+        flat = sizes.ravel()
+        postings = np.repeat(starts.ravel() - np.cumsum(flat) + flat, flat) + np.arange(flat.sum())
+        return np.bincount(self.examples[postings], self.weights[postings] * np.repeat(weights, sizes.sum(axis=1)),
+                           minlength=len(self.ids))
 
     def nearest(self, found: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``NEIGHBOURS`` most similar examples and their exact cosines, most similar first.
 
-        Blocks are opened in the order of the most similarity they could hold, until that is less
-        than the last neighbour has.
+        The blocks that could hold the most similarity are opened first; then all others that could
+        hold more than the last neighbour found there.
         """
         bounds = weights @ self.tops[found]
-        postings = [(self.examples[a:b], self.weights[a:b]) for a, b in zip(self.first[found], self.first[found + 1])]
-        best, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for weight, (examples, own) in zip(weights, postings):
-                a, b = np.searchsorted(examples, (block * BLOCK, block * BLOCK + BLOCK))
-                scores[examples[a:b] - block * BLOCK] += weight * own[a:b]
-            hits = np.flatnonzero(scores)
-            best, cosines = np.r_[best, hits + block * BLOCK], np.r_[cosines, scores[hits]]
-            order = np.lexsort([best, -cosines])[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        leading = np.zeros(len(bounds), bool)
+        leading[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        cosines = self.cosines(found, weights, np.flatnonzero(leading))
+        others = np.flatnonzero(~leading & (bounds > 0) & (bounds >= last_neighbour(cosines) - ROUNDING))
+        if len(others):
+            cosines += self.cosines(found, weights, others)
+        hits = np.flatnonzero((cosines > 0) & (cosines >= last_neighbour(cosines)))
+        best = hits[np.lexsort([hits, -cosines[hits]])[:NEIGHBOURS]]
+        return best, cosines[best]
 
     def score(self, found: list[int], counts: list[int]) -> tuple[float, list[tuple[int, float]]]:
         """Share of toxic votes, each weighing its similarity, and the voters."""
@@ -144,6 +180,12 @@ class ExampleIndex:
         return votes / (float(cosines.sum()) + PRIOR_VOTE), list(zip(self.ids[best].tolist(), cosines.tolist()))
 
 
+def last_neighbour(cosines: np.ndarray) -> float:
+    """The similarity that the last of the ``NEIGHBOURS`` most similar examples has, or 0."""
+    similar = cosines[cosines > 0]
+    return float(np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS]) if len(similar) >= NEIGHBOURS else 0.0
+
+
 def weigh(found: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF weights, scaled to length 1."""
     weights = (1 + np.log(counts)) * idf[found]
