@@ -87,23 +87,47 @@ class Target:
     def is_committed(self, version: int) -> bool:
         return any(v.version == version for v in self.versions())
 
-    def live_paths(self) -> list[str]:
+    def live_versions(self) -> list[Version]:
+        """The newest full version and the appends after it."""
         versions = self.versions()
-        base = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
-        start = max(base, 0)
-        return [v.path for v in versions[start:]]
+        base = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=0)
+        return versions[base:]
+
+    def live_paths(self) -> list[str]:
+        return [v.path for v in self.live_versions()]
+
+    def partition_columns(self) -> list[str]:
+        """Columns that the newest full version is partitioned by."""
+        live = self.live_versions()
+        return live[0].details.get("partition_by", []) if live else []
 
     def exists(self) -> bool:
         return bool(self.versions())
 
     def read(self, schema: Optional[T.StructType] = None) -> Optional[DataFrame]:
-        """Current contents; ``None`` for a target never loaded unless ``schema`` is given."""
-        paths = self.live_paths()
-        if not paths:
+        """Current contents; ``None`` for a target never loaded unless ``schema`` is given.
+
+        Versions that differ in columns, types or partitioning are read one by one; columns that a
+        version lacks are null there, and types are the widest of all.
+        """
+        live = self.live_versions()
+        if not live:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        if not any("schema" in v.details for v in live):
+            return self.spark.read.parquet(*[v.path for v in live])
+        frames = [self._read_version(v) for v in live]
+        table = frames[0].schema
+        for frame in frames[1:]:
+            table = widened_schema(table, frame.schema)
+        return union_all([fit_schema(frame, table) for frame in frames])
+
+    def _read_version(self, version: Version) -> DataFrame:
+        if "schema" not in version.details:
+            return self.spark.read.parquet(version.path)
+        own = T.StructType.fromJson(version.details["schema"])
+        return self.spark.read.schema(own).parquet(version.path).select(*own.fieldNames())
 
     def _commit(self, version: int, kind: str, path: str, info: Optional[dict] = None) -> int:
         text = json.dumps(info, default=str, sort_keys=True) if info else None
@@ -137,19 +161,27 @@ class Target:
 
     def write(self, df: DataFrame, kind: str = "full", version: Optional[int] = None,
               partition_by: Sequence[str] = (), rows_per_file: Optional[int] = None,
-              sort_within: Sequence[str] = (), info: Optional[dict] = None) -> int:
-        """Write ``df`` as a new version and commit it; a committed ``version`` is not rewritten."""
+              sort_within: Sequence[str] = (), info: Optional[dict] = None, keep_schema: bool = False) -> int:
+        """Write ``df`` as a new version and commit it; a committed ``version`` is not rewritten.
+
+        ``keep_schema`` records the schema with the commit, for a version unlike those before it.
+        """
         if version is None:
             version = self.current_version() + 1
         elif self.is_committed(version):
             return version
         path = self.write_data(df, kind, version, partition_by, rows_per_file, sort_within)
+        if partition_by or keep_schema:
+            info = dict(info or {}, **layout(df, partition_by))
         return self._commit(version, kind, path, info)
 
     def write_data(self, df: DataFrame, kind: str, version: int, partition_by: Sequence[str] = (),
                    rows_per_file: Optional[int] = None, sort_within: Sequence[str] = ()) -> str:
         """Write a version's files without committing them (readers do not see them yet)."""
-        path = self._data_path(version, kind)
+        return self.write_files(df, self._data_path(version, kind), partition_by, rows_per_file, sort_within)
+
+    def write_files(self, df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                    rows_per_file: Optional[int] = None, sort_within: Sequence[str] = ()) -> str:
         writer_df = spread_by_partition(df, partition_by) if partition_by else df
         writer_df = writer_df.sortWithinPartitions(*sort_within) if sort_within else writer_df
         writer = writer_df.write.mode("overwrite")
@@ -169,6 +201,34 @@ class Target:
         return join_path(self.root, "staging", uuid.uuid4().hex[:12])
 
 
+def layout(df: DataFrame, partition_by: Sequence[str]) -> dict:
+    """What a commit records of a version that cannot be read together with others."""
+    return {"schema": df.schema.jsonValue(), "partition_by": list(partition_by)}
+
+
+def widened_schema(table: T.StructType, batch: T.StructType) -> T.StructType:
+    """The table's columns, each with the wider of both types, then the batch's new columns.
+
+    Types that do not fit one another are refused, and so is a change to text.
+    """
+    found = {f.name: f.dataType for f in table.fields}
+    for f in batch.fields:
+        old = found.setdefault(f.name, f.dataType)
+        if is_widening(f.dataType, old):
+            continue
+        if isinstance(f.dataType, T.StringType) or not is_widening(old, f.dataType):
+            raise LoadError(f"column {f.name}: batch type {f.dataType.simpleString()} does not fit target type "
+                            f"{old.simpleString()}")
+        found[f.name] = f.dataType
+    return T.StructType([T.StructField(name, dtype) for name, dtype in found.items()])
+
+
+def fit_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with exactly the columns and types of ``schema``; missing columns are null."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting its lineage and fixing its rows."""
     df.write.mode("overwrite").parquet(path)
@@ -233,8 +293,20 @@ def load_overwrite(target: Target, df: DataFrame, info: Optional[dict] = None, *
 
 
 def load_append(target: Target, df: DataFrame, version: Optional[int] = None) -> int:
-    """Add ``df``'s rows without any duplicate check."""
-    return target.write(df, "append", version=version)
+    """Add ``df``'s rows without any duplicate check.
+
+    New columns are null on the older rows, and a wider type widens the column; a type that does
+    not fit is refused before anything is written. Only the new rows are written.
+    """
+    if version is not None and target.is_committed(version):
+        return version
+    current = target.read()
+    if current is None:
+        return target.write(df, "append", version=version)
+    widened_schema(current.schema, df.schema)
+    same = [(f.name, f.dataType) for f in current.schema.fields] == [(f.name, f.dataType) for f in df.schema.fields]
+    parts = [c for c in target.partition_columns() if c in df.columns]
+    return target.write(df, "append", version=version, partition_by=parts, keep_schema=not same)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -306,21 +378,13 @@ def align_schema(batch: DataFrame, target_schema: T.StructType, add_new_columns:
 def evolve_append(target: Target, batch: DataFrame, add_new_columns: bool = True) -> int:
     """Append a batch whose columns differ from the target's, evolving the target schema.
 
-    New batch columns are added (null on old rows), missing ones are null on the new rows;
-    a type change that would narrow a target column fails. When the schema changes, a new
-    full version with the union is written, otherwise the batch is appended.
+    New batch columns are added (null on old rows) or, without ``add_new_columns``, left out;
+    missing ones are null on the new rows, and a wider type widens the target's column.
     """
     current = target.read()
-    if current is None:
-        return load_append(target, batch)
-    aligned = align_schema(batch, current.schema, add_new_columns)
-    if set(aligned.columns) <= set(current.columns):
-        fitted = aligned.select(*[F.col(c) if c in aligned.columns else
-                                  F.lit(None).cast(current.schema[c].dataType).alias(c)
-                                  for c in current.columns])
-        return load_append(target, fitted)
-    merged = current.unionByName(aligned, allowMissingColumns=True)
-    return load_overwrite(target, merged)
+    if current is not None and not add_new_columns:
+        batch = batch.select(*[c for c in batch.columns if c in current.columns])
+    return load_append(target, batch)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -444,13 +508,12 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
     version = version or target.current_version() + 1
     if target.is_committed(version):
         return version
+    parts = target.partition_columns()
     if method == "switch_tables":
-        path = join_path(stage_path, "table")
-        merged.write.mode("overwrite").parquet(path)
-        kind = "link"
+        path, kind = target.write_files(merged, join_path(stage_path, "table"), parts), "link"
     else:
-        path, kind = target.write_data(merged, "full", version), "full"
-    details = dict(info or {})
+        path, kind = target.write_data(merged, "full", version, parts), "full"
+    details = dict(info or {}, **(layout(merged, parts) if parts else {}))
     if audit:
         details["audit"] = merge_audit(target.name, current, staged, spark.read.parquet(path), keys,
                                        int(stats.n), broadcast=small)

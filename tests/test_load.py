@@ -155,6 +155,20 @@ def test_dedupe_latest_ties_and_unorderable_columns(spark):
     assert got == {1: "b", 2: "q"}
 
 
+def test_partitioned_target_takes_appends_and_a_merge(spark, tmp_path):
+    t = ld.Target(spark, str(tmp_path / "t"), "t")
+    ld.load_overwrite(t, spark.createDataFrame([("007", 1, 10), ("b", 2, 20)], "p string, id int, n int"),
+                      partition_by=["p"])
+    ld.load_append(t, spark.createDataFrame([("b", 3, 30, "new")], "p string, id int, n int, extra string"))
+    ld.load_append(t, spark.createDataFrame([(4, 2 ** 40)], "id int, n bigint"))
+    expected = {1: ("007", 10, None), 2: ("b", 20, None), 3: ("b", 30, "new"), 4: (None, 2 ** 40, None)}
+    assert {r.id: (r.p, r.n, r.extra) for r in t.read().collect()} == expected
+    ld.load_merge(t, spark.createDataFrame([("b", 2, 21), ("c", 5, 50)], "p string, id int, n int"), ["id"])
+    expected |= {2: ("b", 21, None), 5: ("c", 50, None)}
+    assert {r.id: (r.p, r.n, r.extra) for r in ld.Target(spark, t.root).read().collect()} == expected
+    assert any(d.startswith("p=") for d in os.listdir(t.live_paths()[0]))
+
+
 def test_evolve_append_widens_and_refuses_narrowing(spark, tmp_path):
     t = ld.Target(spark, str(tmp_path / "t"), "t")
     ld.load_overwrite(t, spark.createDataFrame([(1, 10, "x")], "id bigint, n int, s string"))
@@ -162,8 +176,11 @@ def test_evolve_append_widens_and_refuses_narrowing(spark, tmp_path):
     got = sorted(t.read().collect(), key=lambda r: r.id)
     assert t.read().columns == ["id", "n", "s", "extra"]
     assert (got[0].extra, got[1].s, got[1].extra) == (None, None, 7)
+    ld.evolve_append(t, spark.createDataFrame([(3, 2 ** 40)], "id bigint, n bigint"))
+    assert sorted(r.n for r in t.read().collect()) == [10, 20, 2 ** 40]
     with pytest.raises(ld.LoadError):
-        ld.evolve_append(t, spark.createDataFrame([(3, 2 ** 40)], "id bigint, n bigint"))
+        ld.evolve_append(t, spark.createDataFrame([(4, "many")], "id bigint, n string"))
+    assert t.read().count() == 3
 
 
 def test_bad_record_budget(spark):
