@@ -1,47 +1,137 @@
-"""Repeated passages removed by hashing lines and the sentences inside them."""
+"""Repeated passages removed by hashing lines, sentences and windows of words."""
 
 from __future__ import annotations
 
 import re
 from typing import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
+from flowload.llm.substrings import sliding_least
 from flowload.llm.tables import prepare_workers, stored, text_slices
 
-# A unit is a line, cut after sentence ends so that a passage pasted into a line is found.
-_UNITS = re.compile(r"(?:[^\n.!?]|[.!?](?!\s))*(?:[.!?]\s?|\n|$)").finditer
-# Repeated units are removed only where neighbours together have this many words.
+# Repeated stretches are removed only where neighbours together have this many words.
 MIN_WORDS = 20
+# A window's key is the smallest hash of so many neighbouring words in it.
+KEY_WORDS = 6
+# Bits of each table of keys: 16 MiB for any number of texts. A full table costs time, not results.
+KEY_BITS = 27
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+_WORDS = re.compile(r"[^ \t\n\r\v\f]+").finditer
+_SENTENCES = re.compile(rb"(?<=[.!?]) ").split
+_MARKED = re.compile(b"x+").finditer
+
+
+def sentences(text: str) -> Iterator[bytes]:
+    """The sentences of every line, in ASCII lower case with single spaces; their words, one after
+    the other, are all words of the text."""
+    for line in text.encode().lower().split(b"\n"):
+        words = line.split()
+        if words:
+            yield from _SENTENCES(b" ".join(words))
 
 
-def units(text: str) -> Iterator[tuple[int, int, bytes, int]]:
-    """Start, end, normalised bytes (ASCII lower case, single spaces) and words of every unit that
-    has a word; offsets are characters of the original text."""
-    for found in _UNITS(text):
-        words = found.group().encode().lower().split()
-        if words:
-            yield found.start(), found.end(), b" ".join(words), len(words)
+def joined_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every ``length`` neighbouring hashes."""
+    size = max(0, len(hashes) - length + 1)
+    total = np.zeros(size, np.uint64)
+    for i in range(length):
+        total = total * _BASE + hashes[i:i + size]
+    return (total ^ (total >> np.uint64(31))) * _BASE
+
+
+def word_hashes(bodies: list[bytes]) -> np.ndarray:
+    words = b" ".join(bodies).split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
 
+def window_runs(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window of ``length`` words; key, digest, first window and number of windows of
+    every run of neighbouring windows with one key. Equal windows have equal keys."""
+    if len(hashes) < length:
+        return (np.empty(0, np.uint64),) * 3 + (np.empty(0, np.int64),) * 2
+    own = min(KEY_WORDS, length)
+    keys, windows = sliding_least(joined_hashes(hashes, own), length - own + 1), joined_hashes(hashes, length)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return windows, keys[first], np.add.reduceat(windows, first), first, np.diff(np.r_[first, len(keys)])
 
-def cut_repeats(text: str, repeated: set[int], min_words: int) -> tuple[str, list[dict]]:
-    """The text without runs of repeated units (given by number) of at least ``min_words`` words,
-    and the removed spans."""
-    spans: list[dict] = []
-    run: list[tuple[int, int, int]] = []
-    for number, (start, end, _, words) in enumerate([*units(text), (len(text), len(text), b"", 0)]):
-        if number in repeated:
-            run.append((start, end, words))
+
+def key_tables(docs: DataFrame, text_col: str, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the keys that more than one run has, and of those whose runs differ."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                keys, digests = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+                for text in part:
+                    _, key, digest, _, count = window_runs(word_hashes(list(sentences(text))), length)
+                    # A run this long can repeat itself, so its windows are compared one by one.
+                    long = count > length
+                    keys += [key, key[long]]
+                    digests += [digest, ~digest[long]]
+                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(digests).view(np.int64)],
+                                      names=["key", "run"])
+
+    found = (docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(runs, "key long, run long")
+             .groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1"))
+    bit = "shiftleft(1L, cast(key & 63 AS int))"
+    cells = (found.groupBy(F.expr(f"shiftright(key & {(1 << KEY_BITS) - 1}, 6)").alias("cell"))
+             .agg(F.expr(f"bit_or({bit})").alias("shared"), F.expr(f"bit_or(if(low = high, 0L, {bit}))").alias("mixed")).toArrow())
+    tables = np.zeros((2, 1 << (KEY_BITS - 6)), np.uint64)
+    for table, name in zip(tables, ("shared", "mixed")):
+        table[cells["cell"].to_numpy()] = cells[name].to_numpy().view(np.uint64)
+    return tables[0], tables[1]
+
+
+def in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    cells = (keys & np.uint64((1 << KEY_BITS) - 1)) >> np.uint64(6)
+    return (table[cells.astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first word and number of words of every sentence and of what may be repeated besides:
+    whole runs of windows where all runs with their key are equal, otherwise single windows."""
+    bodies = list(sentences(text))
+    sizes = np.array([body.count(b" ") + 1 for body in bodies], np.int64)
+    own = np.fromiter(map(xxh3_64_intdigest, bodies), np.uint64, len(bodies))
+    windows, keys, runs, first, count = window_runs(word_hashes(bodies), length)
+    mixed = in_table(keys, tables[1])
+    whole = in_table(keys, tables[0]) & ~mixed
+    single = np.flatnonzero(np.repeat(mixed, count))
+    return (np.concatenate([own, runs[whole], windows[single]]).view(np.int64),
+            np.concatenate([np.cumsum(sizes) - sizes, first[whole], single]),
+            np.concatenate([sizes, count[whole] + length - 1, np.full(len(single), length)]))
+
+
+def cut_repeats(text: str, repeated: list[dict], min_words: int) -> tuple[str, list[dict]]:
+    """The text without runs of at least ``min_words`` repeated words, and the removed spans.
+
+    ``repeated`` has the first word (``place``) and the number of words (``size``) of stretches.
+    Of the white space on both sides of a run, that with more line ends stays.
+    """
+    words = [found.span() for found in _WORDS(text)]
+    marks = bytearray(len(words))
+    for r in repeated:
+        marks[r["place"]:r["place"] + r["size"]] = b"x" * r["size"]
+    spans, kept, at = [], [], 0
+    for run in _MARKED(marks):
+        first, after = run.span()
+        if after - first < min_words:
             continue
-        if sum(w for *_, w in run) >= min_words:
-            spans.append({"start": run[0][0], "end": run[-1][1]})
-        run = []
-    kept, at = [], 0
-    for span in spans:
-        kept.append(text[at:span["start"]])
-        at = span["end"]
+        start, end = words[first][0], words[after - 1][1]
+        before = words[first - 1][1] if first else 0
+        behind = words[after][0] if after < len(words) else len(text)
+        if first and text.count("\n", end, behind) >= text.count("\n", before, start):
+            start = before
+        else:
+            start, end = start if first else 0, behind
+        spans.append({"start": start, "end": end})
+        kept.append(text[at:start])
+        at = end
     return "".join([*kept, text[at:]]), spans
 
 
@@ -49,34 +139,33 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            min_words: int = MIN_WORDS, spans: str = "removed_spans") -> DataFrame:
     """``docs`` with repeated passages cut from the text and listed in the column ``spans``.
 
-    Every whole text is cut into units; equal units are grouped by digest over all documents, and
-    the earliest, by identifier and place, stays. The others go where neighbouring repeats have at
-    least ``min_words`` words together, so short common sentences stay. Spans are character offsets
-    in the original text. A null text stays null; all rows stay, also those left empty. Rows that
-    repeat an identifier and its text count as one document: both keep what is first in either. Rows
-    without identifier come first. A column of ``docs`` named like ``spans`` is replaced.
-
-    Counts per digest are combined before the shuffle, and the join back to the units splits
-    digests that very many documents share. Two different units share a 64-bit digest by chance
-    about once in 10^19 pairs, and a lone short one is not removed.
+    A word is repeated if it lies in a window of ``min_words`` words, or in a sentence, that also
+    stands earlier, by identifier and place, without overlap. So a passage is found wherever it
+    begins and ends, with or without sentence ends. Repeated words go where at least ``min_words``
+    of them are neighbours, so short common sentences stay. Words are separated by ASCII white
+    space and compared in ASCII lower case. Spans are character offsets in the original text. A
+    null text stays null; all rows stay, also those left empty. Rows that repeat an identifier and
+    its text count as one document: both keep what is first in either. Rows without identifier come
+    first. A column of ``docs`` named like ``spans`` is replaced.
+
+    Windows are compared only where their key, a hash of a few of their words, occurs again. Counts per digest are combined
+    before the shuffle, and the join back splits digests that very many documents share. Two
+    different stretches share a 64-bit digest by chance about once in 10^19 pairs.
     """
     prepare_workers(docs.sparkSession)
+    tables = key_tables(docs, text_col, min_words)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for part in text_slices(batch.column(2)):
-                rows, hashes, places = [], [], []
-                for i, text in enumerate(part, start):
-                    own = [xxh3_64_intdigest(body) - (1 << 63) for _, _, body, _ in units(text)]
-                    rows += [i] * len(own)
-                    hashes += own
-                    places += range(len(own))
+                found = [stretches(text, tables, min_words) for text in part]
+                take = pa.array(np.repeat(np.arange(start, start + len(part)), [len(f[0]) for f in found]))
                 start += len(part)
-                take = pa.array(rows, pa.int64())
-                yield pa.record_batch([batch.column(0).take(take), batch.column(1).take(take),
-                                       pa.array(hashes, pa.int64()), pa.array(places, pa.int32())],
-                                      names=["id", "row", "digest", "place"])
+                hashes, places, sizes = (np.concatenate(x) for x in zip(*found))
+                yield pa.record_batch([batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes),
+                                       pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32))],
+                                      names=["id", "row", "digest", "place", "size"])
 
     @F.arrow_udf("struct<text:string,spans:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -84,19 +173,19 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for part in text_slices(texts):
             marks = repeated.slice(start, len(part)).to_pylist()
             start += len(part)
-            rows += [cut_repeats(t, set(m), min_words) if t and m else (t, []) for t, m in zip(part, marks)]
+            rows += [cut_repeats(t, m, min_words) if t and m else (t, []) for t, m in zip(part, marks)]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()),
                                            pa.array([s for _, s in rows], kind)], ["text", "spans"])
 
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     found = (docs.select(F.col(id_col).cast("long").alias("id"), key.alias("row"), F.col(text_col).alias("body"))
-             .where("body IS NOT NULL").mapInArrow(digests, "id long, row long, digest long, place int"))
-    found = stored(found, "units")
+             .where("body IS NOT NULL").mapInArrow(digests, "id long, row long, digest long, place int, size int"))
+    found = stored(found, "stretches")
     first = (found.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    repeats = (found.join(first, "digest").where(~F.struct("id", "row", "place").eqNullSafe(F.col("first")))
-               .groupBy("row").agg(F.collect_set("place").alias("places")))
+             .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
+    repeats = (found.join(first, "digest").where(f"row != first_row OR place >= first_place + least(size, {int(min_words)})")
+               .groupBy("row").agg(F.collect_set(F.struct("place", "size")).alias("places")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),
                         F.col(text_col).alias("body"), key.alias("row"))

@@ -190,6 +190,25 @@ def test_repeated_passages_go_and_offsets_stay(docs, rows, nothing):
     assert passages.drop_repeated_passages(nothing).count() == 0
 
 
+def test_passages_are_found_without_sentence_ends_and_words_match_brute_force(spark):
+    draw = random.Random(5)
+    words = lambda n: [draw.choice(WORDS) + str(draw.randrange(900)) for _ in range(n)]
+    passage, other = words(50), words(70)
+    texts = [words(40) + passage + words(9), words(30) + passage + words(30), other + words(5), words(3) + other[8:28],
+             other[9:28] + words(8), words(25) * 3, ["again"] * 90, passage[:30] + other[:30], words(60)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text.split() for r in passages.drop_repeated_passages(table).collect()}
+    first = {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - 19):
+            doc, place = first.setdefault(tuple(text[k:k + 20]), (i, k))
+            if doc != i or k >= place + 20:
+                gone |= set(range(k, k + 20))
+        assert got[i] == [w for k, w in enumerate(text) if k not in gone]
+    assert len(got[1]) == 60 and len(got[3]) == 3 and len(got[4]) == 27 and len(got[5]) == 25 and got[7] == []
+
+
 def test_byte_pairs_equal_the_published_tokeniser(docs, nothing):
     table = bytepairs.vocabulary(None)
     other = tiktoken.Encoding("own", pat_str=bytepairs.SPLIT_PATTERN, mergeable_ranks=table.ranks, special_tokens={})
