@@ -15,6 +15,8 @@ from flowload.llm.tables import prepare_workers, stored, text_slices
 
 # Repeated stretches are removed only where neighbours together have this many words.
 MIN_WORDS = 20
+# Whole repeated lines are removed from this many words on; shorter ones are equal by chance.
+MIN_LINE_WORDS = 3
 # A window's key is the smallest hash of so many neighbouring words in it.
 KEY_WORDS = 6
 # Bits of each table of keys: 16 MiB for any number of texts. A full table costs time, not results.
@@ -23,16 +25,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _WORDS = re.compile(r"[^ \t\n\r\v\f]+").finditer
 _SENTENCES = re.compile(rb"(?<=[.!?]) ").split
-_MARKED = re.compile(b"x+").finditer
+# Marks of words: x is repeated, l is repeated with its whole line.
+_MARKED, _LINES = re.compile(b"[xl]+").finditer, re.compile(b"l+").finditer
 
 
-def sentences(text: str) -> Iterator[bytes]:
-    """The sentences of every line, in ASCII lower case with single spaces; their words, one after
-    the other, are all words of the text."""
-    for line in text.encode().lower().split(b"\n"):
-        words = line.split()
-        if words:
-            yield from _SENTENCES(b" ".join(words))
+def lines(text: str) -> list[bytes]:
+    """The lines that have words, in ASCII lower case with single spaces."""
+    return [b" ".join(words) for line in text.encode().lower().split(b"\n") if (words := line.split())]
+
+
+def counted(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of texts that follow each other."""
+    sizes = np.array([body.count(b" ") + 1 for body in bodies], np.int64)
+    return np.cumsum(sizes) - sizes, sizes
 
 
 def joined_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -68,7 +73,7 @@ def key_tables(docs: DataFrame, text_col: str, length: int) -> tuple[np.ndarray,
             for part in text_slices(batch.column(0)):
                 keys, digests = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
                 for text in part:
-                    _, key, digest, _, count = window_runs(word_hashes(list(sentences(text))), length)
+                    _, key, digest, _, count = window_runs(word_hashes(lines(text)), length)
                     # A run this long can repeat itself, so its windows are compared one by one.
                     long = count > length
                     keys += [key, key[long]]
@@ -92,43 +97,56 @@ def in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[cells.astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first word and number of words of every sentence and of what may be repeated besides:
-    whole runs of windows where all runs with their key are equal, otherwise single windows."""
-    bodies = list(sentences(text))
-    sizes = np.array([body.count(b" ") + 1 for body in bodies], np.int64)
-    own = np.fromiter(map(xxh3_64_intdigest, bodies), np.uint64, len(bodies))
-    windows, keys, runs, first, count = window_runs(word_hashes(bodies), length)
+def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
+              min_line_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first word, number of words and whether it is a whole line, of every line and sentence
+    and of what may be repeated besides: whole runs of windows where all runs with their key are
+    equal, otherwise single windows."""
+    whole_lines = lines(text)
+    line_first, line_sizes = counted(whole_lines)
+    # Seeded, so that a line is only equal to a line.
+    line_digests = np.fromiter((xxh3_64_intdigest(line, 1) for line in whole_lines), np.uint64, len(whole_lines))
+    enough = line_sizes >= min_line_words
+    sentences = [part for line in whole_lines for part in _SENTENCES(line)]
+    own_first, own_sizes = counted(sentences)
+    own = np.fromiter(map(xxh3_64_intdigest, sentences), np.uint64, len(sentences))
+    windows, keys, runs, first, count = window_runs(word_hashes(whole_lines), length)
     mixed = in_table(keys, tables[1])
     whole = in_table(keys, tables[0]) & ~mixed
     single = np.flatnonzero(np.repeat(mixed, count))
-    return (np.concatenate([own, runs[whole], windows[single]]).view(np.int64),
-            np.concatenate([np.cumsum(sizes) - sizes, first[whole], single]),
-            np.concatenate([sizes, count[whole] + length - 1, np.full(len(single), length)]))
+    digests = np.concatenate([line_digests[enough], own, runs[whole], windows[single]]).view(np.int64)
+    return (digests, np.concatenate([line_first[enough], own_first, first[whole], single]),
+            np.concatenate([line_sizes[enough], own_sizes, count[whole] + length - 1, np.full(len(single), length)]),
+            np.arange(len(digests)) < enough.sum())
 
 
 def cut_repeats(text: str, repeated: list[dict], min_words: int) -> tuple[str, list[dict]]:
-    """The text without runs of at least ``min_words`` repeated words, and the removed spans.
+    """The text without repeated lines and runs of at least ``min_words`` repeated words, and the
+    removed spans.
 
-    ``repeated`` has the first word (``place``) and the number of words (``size``) of stretches.
-    Of the white space on both sides of a run, that with more line ends stays.
+    ``repeated`` has the first word (``place``) and the number of words (``size``) of stretches, and
+    whether each is a whole ``line``.
+    Whole lines go with their line end; inside a line the white space on one side of a run goes too.
     """
     words = [found.span() for found in _WORDS(text)]
     marks = bytearray(len(words))
-    for r in repeated:
-        marks[r["place"]:r["place"] + r["size"]] = b"x" * r["size"]
+    for r in sorted(repeated, key=lambda r: r["line"]):
+        marks[r["place"]:r["place"] + r["size"]] = (b"l" if r["line"] else b"x") * r["size"]
     spans, kept, at = [], [], 0
-    for run in _MARKED(marks):
-        first, after = run.span()
-        if after - first < min_words:
-            continue
+    runs = [found.span() for found in _MARKED(marks)]
+    removed = [part for a, b in runs
+               for part in ([(a, b)] if b - a >= min_words else [found.span() for found in _LINES(marks, a, b)])]
+    for first, after in removed:
         start, end = words[first][0], words[after - 1][1]
         before = words[first - 1][1] if first else 0
         behind = words[after][0] if after < len(words) else len(text)
-        if first and text.count("\n", end, behind) >= text.count("\n", before, start):
+        opening, closing = text.rfind("\n", before, start) + 1, text.find("\n", end, behind) + 1
+        if first and not opening:
             start = before
+        elif closing or after == len(words):
+            start, end = opening, closing or len(text)
         else:
-            start, end = start if first else 0, behind
+            end = behind
         spans.append({"start": start, "end": end})
         kept.append(text[at:start])
         at = end
@@ -136,13 +154,15 @@ def cut_repeats(text: str, repeated: list[dict], min_words: int) -> tuple[str, l
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           min_words: int = MIN_WORDS, spans: str = "removed_spans") -> DataFrame:
+                           min_words: int = MIN_WORDS, spans: str = "removed_spans",
+                           min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from the text and listed in the column ``spans``.
 
     A word is repeated if it lies in a window of ``min_words`` words, or in a sentence, that also
     stands earlier, by identifier and place, without overlap. So a passage is found wherever it
     begins and ends, with or without sentence ends. Repeated words go where at least ``min_words``
-    of them are neighbours, so short common sentences stay. Words are separated by ASCII white
+    of them are neighbours, so short common sentences stay. A whole line that stands earlier as a
+    line goes from ``min_line_words`` words on. Words are separated by ASCII white
     space and compared in ASCII lower case. Spans are character offsets in the original text. A
     null text stays null; all rows stay, also those left empty. Rows that repeat an identifier and
     its text count as one document: both keep what is first in either. Rows without identifier come
@@ -159,13 +179,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in batches:
             start = 0
             for part in text_slices(batch.column(2)):
-                found = [stretches(text, tables, min_words) for text in part]
+                found = [stretches(text, tables, min_words, min_line_words) for text in part]
                 take = pa.array(np.repeat(np.arange(start, start + len(part)), [len(f[0]) for f in found]))
                 start += len(part)
-                hashes, places, sizes = (np.concatenate(x) for x in zip(*found))
+                hashes, places, sizes, whole = (np.concatenate(x) for x in zip(*found))
                 yield pa.record_batch([batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes),
-                                       pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32))],
-                                      names=["id", "row", "digest", "place", "size"])
+                                       pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                                       pa.array(whole)], names=["id", "row", "digest", "place", "size", "line"])
 
     @F.arrow_udf("struct<text:string,spans:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -180,12 +200,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     found = (docs.select(F.col(id_col).cast("long").alias("id"), key.alias("row"), F.col(text_col).alias("body"))
-             .where("body IS NOT NULL").mapInArrow(digests, "id long, row long, digest long, place int, size int"))
+             .where("body IS NOT NULL")
+             .mapInArrow(digests, "id long, row long, digest long, place int, size int, line boolean"))
     found = stored(found, "stretches")
     first = (found.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
     repeats = (found.join(first, "digest").where(f"row != first_row OR place >= first_place + least(size, {int(min_words)})")
-               .groupBy("row").agg(F.collect_set(F.struct("place", "size")).alias("places")))
+               .groupBy("row").agg(F.collect_set(F.struct("place", "size", "line")).alias("places")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),
                         F.col(text_col).alias("body"), key.alias("row"))

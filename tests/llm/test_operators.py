@@ -209,6 +209,14 @@ def test_passages_are_found_without_sentence_ends_and_words_match_brute_force(sp
     assert len(got[1]) == 60 and len(got[3]) == 3 and len(got[4]) == 27 and len(got[5]) == 25 and got[7] == []
 
 
+def test_later_copies_of_whole_lines_go(spark):
+    texts = ["first words here.\nOne short notice.\nand more", "other start\n\none  short notice.\n  last line of it",
+             "inside: One short notice. It stays", "yes\nand more\nend"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.drop_repeated_passages(table).collect()}
+    assert got == {0: texts[0], 1: "other start\n\n  last line of it", 2: texts[2], 3: texts[3]}
+
+
 def test_byte_pairs_equal_the_published_tokeniser(docs, nothing):
     table = bytepairs.vocabulary(None)
     other = tiktoken.Encoding("own", pat_str=bytepairs.SPLIT_PATTERN, mergeable_ranks=table.ranks, special_tokens={})
