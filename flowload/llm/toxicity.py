@@ -11,6 +11,7 @@ from typing import Iterator, Optional
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from xxhash import xxh3_64_intdigest
 
 from flowload.llm.tables import prepare_workers, stored, text_slices
 
@@ -30,6 +31,11 @@ NEIGHBOURS = 15
 ROUNDING = 1e-9
 # Similarity of one more voter, which has the share of toxic texts among examples without terms.
 PRIOR_VOTE = 0.1
+# Words in more than this share of the examples are compared by a matrix product, the others by postings.
+FREQUENT = 0.05
+TEXTS_AT_ONCE = 64
+# Added to the distance of neighbours by all words, so that equal texts have a finite vote.
+LEAST_DISTANCE = 0.01
 
 _WORDS = re.compile(r"\w+").findall
 
@@ -95,17 +101,125 @@ def marking_terms(examples: DataFrame) -> list[str]:
     return [r.term for r in rows]
 
 
-def term_vectors(docs: DataFrame, vocabulary: list[str], text_col: str, name: str) -> DataFrame:
-    """``docs`` with the terms of the vocabulary (numbers, ascending) in each whole text and their counts."""
-    prepare_workers(docs.sparkSession)
+def word_counts(text: Optional[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of the lower-cased text, and how often each occurs."""
+    found = Counter(_WORDS((text or "").lower()))
+    return (np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64),
+            np.fromiter(found.values(), np.int64, len(found)))
+
+
+class WordIndex:
+    """TF-IDF vectors of the examples over all their words, for texts without a marking term.
+
+    ``words`` are hashes, ascending; the postings of each, an example and how often it has the word,
+    begin at ``first``. Only these travel to the workers, which compute the weights again. Frequent
+    words have a row in ``matrix`` too (its number is in ``rows``, -1 for others).
+    """
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, first: np.ndarray,
+                 examples: np.ndarray, counts: np.ndarray):
+        self.ids, self.toxic, self.words, self.first, self.examples, self.counts = ids, toxic, words, first, examples, counts
+        frequency = np.diff(first)
+        self.idf = np.log((len(ids) + 1) / (frequency + 1)) + 1
+        weights = (1 + np.log(counts.astype(np.float64))) * np.repeat(self.idf, frequency)
+        self.weights = weights / np.sqrt(np.bincount(examples, weights * weights, minlength=len(ids)))[examples]
+        frequent = frequency > FREQUENT * len(ids)
+        self.rows = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.matrix, dense = np.zeros((int(frequent.sum()), len(ids))), np.repeat(frequent, frequency)
+        self.matrix[np.repeat(self.rows, frequency)[dense], examples[dense]] = self.weights[dense]
+
+    def __reduce__(self) -> tuple:
+        return WordIndex, (self.ids, self.toxic, self.words, self.first, self.examples, self.counts)
+
+    @classmethod
+    def build(cls, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, hashes: np.ndarray,
+              counts: np.ndarray) -> "WordIndex":
+        """``sizes``: distinct words of every example; ``hashes`` and ``counts`` follow each other."""
+        order = np.argsort(hashes, kind="stable")
+        words, first = np.unique(hashes[order], return_index=True)
+        examples, counts = np.repeat(np.arange(len(ids)), sizes)[order], counts[order]
+        return cls(ids, toxic, words, np.append(first, len(hashes)).astype(np.int32),
+                   examples.astype(np.min_scalar_type(len(ids))), counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
+    def cosines(self, texts: list[str]) -> np.ndarray:
+        """Cosine of every text with every example; words that no example has are left out."""
+        frequent, rest = np.zeros((len(texts), len(self.matrix))), np.zeros((len(texts), len(self.ids)))
+        for i, text in enumerate(texts):
+            hashes, counts = word_counts(text)
+            found = np.searchsorted(self.words, hashes)
+            known = np.flatnonzero(self.words[np.minimum(found, len(self.words) - 1)] == hashes) if len(self.words) else []
+            if not len(known):
+                continue
+            found = found[known]
+            weights, row = weigh(found, counts[known], self.idf), self.rows[found]
+            frequent[i, row[row >= 0]] = weights[row >= 0]
+            found, weights = found[row < 0], weights[row < 0]
+            sizes = self.first[found + 1] - self.first[found]
+            postings = np.repeat(self.first[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rest[i] = np.bincount(self.examples[postings], self.weights[postings] * np.repeat(weights, sizes),
+                                  minlength=len(self.ids))
+        return rest + frequent @ self.matrix
+
+    def scores(self, texts: list[str], base: float) -> Iterator[tuple[float, list[tuple[int, float]]]]:
+        """Share of toxic votes, and the voters. All texts share common words, so a vote weighs the
+        inverse square of its distance: an equal text outweighs many that are merely alike."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            for cosines in self.cosines(texts[start:start + TEXTS_AT_ONCE]):
+                hits = np.flatnonzero((cosines > 0) & (cosines >= last_neighbour(cosines)))
+                best = hits[np.lexsort([hits, -cosines[hits]])[:NEIGHBOURS]]
+                votes = cosines[best] / (np.maximum(1 - cosines[best], 0) + LEAST_DISTANCE) ** 2
+                yield (float((votes @ self.toxic[best] + PRIOR_VOTE * base) / (votes.sum() + PRIOR_VOTE)),
+                       list(zip(self.ids[best].tolist(), cosines[best].tolist())))
+
+
+def index_words(examples: DataFrame, vocabulary: list[str]) -> tuple[WordIndex, float]:
+    """Index of all examples (columns ``id``, ``body``, ``toxic``) by all their words, and the share
+    of toxic ones among those without a term of the vocabulary."""
+    known = TermsOfWords({term: i for i, term in enumerate(vocabulary)})
+
+    @F.arrow_udf("struct<plain:boolean,words:array<long>,counts:array<long>>")
+    def count(texts: pa.Array) -> pa.Array:
+        rows = [(not known.distinct(text), *word_counts(text)) for part in text_slices(texts) for text in part]
+        lists = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array([p for p, *_ in rows], pa.bool_()), pa.array([w for _, w, _ in rows], lists),
+                                           pa.array([n for *_, n in rows], lists)], ["plain", "words", "counts"])
+
+    found = examples.select("id", "toxic", count("body").alias("own")).select("id", "toxic", "own.*").orderBy("id").toArrow()
+    ids, toxic, plain = (found[c].to_numpy() for c in ("id", "toxic", "plain"))
+    lists = found["words"].combine_chunks(), found["counts"].combine_chunks()
+    index = WordIndex.build(ids, toxic, lists[0].value_lengths().to_numpy(), *(x.flatten().to_numpy() for x in lists))
+    plain = plain.astype(bool)
+    return index, float(toxic[plain].mean()) if plain.any() else 0.0
+
+
+VOTE = "score:double,evidence:array<struct<id:long,similarity:double>>"
+
+
+def vote_columns(scored: list[tuple[float, list[tuple[int, float]]]]) -> list[pa.Array]:
+    """Scores and voters as the columns of ``VOTE``."""
+    voters = pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64())]))
+    return [pa.array([s for s, _ in scored], pa.float64()),
+            pa.array([[{"id": i, "similarity": c} for i, c in v] for _, v in scored], voters)]
+
+
+def term_vectors(docs: DataFrame, vocabulary: list[str], text_col: str, name: str, words: WordIndex,
+                 base: float) -> DataFrame:
+    """``docs`` with the terms of the vocabulary (numbers, ascending) in each whole text and their
+    counts; texts without any have the vote of their neighbours by all words."""
     known = TermsOfWords({term: i for i, term in enumerate(vocabulary)})
 
-    @F.arrow_udf("struct<terms:array<int>,counts:array<int>>")
+    @F.arrow_udf(f"struct<terms:array<int>,counts:array<int>,{VOTE}>")
     def vectors(texts: pa.Array) -> pa.Array:
-        rows = [sorted(known.count(text).items()) for part in text_slices(texts) for text in part]
+        rows, scored = [], []
+        for part in text_slices(texts):
+            own = [sorted(known.count(text).items()) for text in part]
+            votes = words.scores([text for text, terms in zip(part, own) if not terms], base)
+            scored += [(None, []) if terms else next(votes) for terms in own]
+            rows += own
         lists = pa.list_(pa.int32())
         return pa.StructArray.from_arrays([pa.array([[t for t, _ in r] for r in rows], lists),
-                                           pa.array([[n for _, n in r] for r in rows], lists)], ["terms", "counts"])
+                                           pa.array([[n for _, n in r] for r in rows], lists), *vote_columns(scored)],
+                                          ["terms", "counts", "score", "evidence"])
 
     return docs.withColumn(name, vectors(F.col(text_col)))
 
@@ -196,39 +310,42 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
              label_col: str = "toxic") -> DataFrame:
     """Score every row by its nearest labelled examples.
 
-    ``labels`` has the identifiers to learn from and their label, 0 or 1; other labels and labels
+    The neighbours are searched over the terms that mark toxic examples, or over all words for a
+    text without such a term. ``labels`` has the identifiers to learn from and their label, 0 or 1; other labels and labels
     without a document are left out. Returns identifier, ``score`` (0 to 1), ``predicted`` (1 from
     0.5) and ``evidence`` (the voting examples with their similarity). Only the text decides: a null
-    or empty text, like any other without a marking term, gets the share of toxic texts among such
-    examples; without examples of both kinds that is the share among all, or 0.
+    or empty text, like any other that shares no word with an example, gets the share of toxic texts
+    among examples without a marking term, or 0.
 
-    At most ``MAX_EXAMPLES`` labelled rows are used; document frequencies come from all rows.
+    At most ``MAX_EXAMPLES`` labelled rows are used; document frequencies of marking
+    terms come from all rows, those of all words from the examples.
     """
+    prepare_workers(docs.sparkSession)
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .where("id IS NOT NULL AND toxic IN (0, 1)").dropDuplicates(["id"])
               .orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     chosen = stored(chosen, "examples")
-    vocabulary = marking_terms(rows.join(F.broadcast(chosen), "id").select("body", "toxic"))
-    found = stored(term_vectors(rows, vocabulary, "body", "found").select("id", "found.*"), "term-vectors")
+    texts = rows.join(F.broadcast(chosen), "id")
+    vocabulary = marking_terms(texts.select("body", "toxic"))
+    words, plain = index_words(texts, vocabulary)
+    found = stored(term_vectors(rows, vocabulary, "body", "found", words, plain).select("id", "found.*"), "term-vectors")
 
     frequency = np.zeros(len(vocabulary))
     for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         frequency[r.term] = r["count"]
     idf = np.log((found.count() + 1) / (frequency + 1)) + 1
     examples = found.join(F.broadcast(chosen), "id")
-    plain = examples.where(F.size("terms") == 0).agg(F.avg("toxic").alias("share")).first().share or 0.0
     index = ExampleIndex.build([tuple(r) for r in examples.where(F.size("terms") > 0)
-                               .select("id", "toxic", "terms", "counts").collect()], idf, float(plain))
+                               .select("id", "toxic", "terms", "counts").collect()], idf, plain)
 
-    @F.arrow_udf("struct<score:double,evidence:array<struct<id:long,similarity:double>>>")
+    @F.arrow_udf(f"struct<{VOTE}>")
     def vote(own_terms: pa.Array, counts: pa.Array) -> pa.Array:
         scored = [index.score(t, n) for t, n in zip(own_terms.to_pylist(), counts.to_pylist())]
-        voters = pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64())]))
-        return pa.StructArray.from_arrays(
-            [pa.array([s for s, _ in scored], pa.float64()),
-             pa.array([[{"id": i, "similarity": c} for i, c in v] for _, v in scored], voters)], ["score", "evidence"])
+        return pa.StructArray.from_arrays(vote_columns(scored), ["score", "evidence"])
 
-    scored = found.withColumn("vote", vote("terms", "counts"))
+    own = F.struct("score", "evidence")
+    scored = (found.withColumn("by_terms", vote("terms", "counts"))
+              .withColumn("vote", F.when(F.size("terms") == 0, own).otherwise(F.col("by_terms"))))
     return scored.select(F.col("id").alias(id_col), "vote.score", (F.col("vote.score") >= 0.5).cast("int").alias("predicted"),
                          "vote.evidence")

@@ -247,6 +247,15 @@ def test_toxic_examples_vote_and_search_is_exact(spark, nothing):
     assert np.allclose(cosines, np.sort(dense[:, [1, 5, 9]] @ [0.6, 0.64, 0.48])[::-1][:toxicity.NEIGHBOURS])
 
 
+def test_copy_of_a_toxic_example_without_marking_terms_is_toxic(spark):
+    # The labels are made up for the test; one toxic text has only common words.
+    texts = [(i, prose(i, 40), int(i == 7)) for i in range(60)] + [(100, prose(7, 40), None), (101, prose(8, 40), None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity(table, table.where("doc_id < 60")).collect()}
+    assert got[100].predicted == 1 and got[100].evidence[0].id == 7 and got[101].predicted == 0
+    assert abs(got[100].evidence[0].similarity - 1) < 1e-9
+
+
 def test_pipeline_stages_return_the_columns_of_documents(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(os.path.join(source, "documents.parquet"))
