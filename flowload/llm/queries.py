@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowload.llm import (bytepairs, exact, languages, packing, passages, quality, sharding, simhash, substrings,
-                          toxicity)
-from flowload.llm.tables import id_remainder
+from flowload.llm import (bytepairs, exact, languages, packing, passages, phrases, quality, sharding, simhash,
+                          substrings, toxicity, urls)
+from flowload.llm.tables import id_remainder, stored
 from flowload.session import read_table
 
 SHARDS = 24
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,3 +82,16 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "labels").where(id_remainder("doc_id", 5) != 0)
     scored = toxicity.toxicity(docs, labels)
     return scored.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "evidence")
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's address allowed or blocked, by rules or by the words in it."""
+    pages = read_table(spark, source_dir, "pages")
+    words = stored(urls.word_counts(pages, "html"), "page-words")
+    done = urls.judge_urls(pages.select("page_id", "url"), words, ALLOWED_URLS, BLOCKED_URLS)
+    return done.select("page_id", "judged.*")
+
+
+def common_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, source_dir, "documents").select("text", "lang"))
