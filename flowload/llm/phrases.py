@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 from typing import Iterator
 
 import numpy as np
@@ -18,16 +19,16 @@ from flowload.session import new_run_dir
 
 # Parts of the texts that are counted one after the other, over and over.
 SHARDS = 3
-# Bytes of text that a task counts at a time; equal phrases in them become one row.
+# Bytes of text that a task counts at a time.
 SLICE_BYTES = 12_000_000
-# The table of frequent phrases of each length has 2 to the power of these places, a byte each. A full one costs time, not results.
+# The table of each length has 2 to the power of these places, a byte each. A full one costs time, not results.
 MIN_PLACE_BITS, MAX_PLACE_BITS = 16, 26
-# Bytes of text for one place; about one distinct phrase of two words comes with so many.
+# Bytes of text for one place; a distinct phrase of two words comes with about half as many.
 BYTES_A_PLACE = 60
+BLOCK_PLACES = 1 << 16
 NEVER = 255
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, size int, phrase string, place int, n long"
+_BLOCKS = "size int, block int, totals binary"
 
 
 def run_lengths(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,136 +60,152 @@ def places(hashes: list[np.ndarray], bits: int) -> np.ndarray:
     for part in hashes:
         total = (total + part) * _BASE
         total ^= total >> np.uint64(29)
-    return (total * _BASE >> np.uint64(64 - bits)).astype(np.int64)
+    return (total * _BASE >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def count_texts(texts: pa.Array, lang: str, step: int, starts: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases that are to be counted in this step.
+def clean_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in ASCII lower case where every run of marks that end a piece is a single full stop."""
+    for batch in batches:
+        text = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(batch.column(1), "")), r"[.,;:!?\n-\r]+", " . ")
+        yield pa.record_batch([pc.fill_null(batch.column(0), "und"), text, batch.column(2)], names=["lang", "text", "shard"])
 
-    ``starts`` has, for phrases of each length, the step from which longer ones may be counted that
-    contain them. A phrase is counted from the latest such step of its two parts (without its last
-    and without its first word) for one cycle.
-    """
+
+def word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, distinct words, number of each word and number of its piece, ``SLICE_BYTES`` at a time."""
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+            if size < SLICE_BYTES:
+                continue
+        if held:
+            table = pa.Table.from_batches(held)
+            for lang in table["lang"].unique().to_pylist():
+                own = table.filter(pc.equal(table["lang"], lang))["text"]
+                yield lang, *_words(pa.concat_arrays(own.chunks))
+        held, size = [], 0
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts)
-    coded = lists.flatten().dictionary_encode()
-    names, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    empty, stop = (names.index(mark).as_py() for mark in ("", "."))
-    codes, text = codes[codes != empty], text[codes != empty]
-    ends = codes == stop
-    piece = np.cumsum(ends | np.r_[True, text[1:] != text[:-1]][:len(codes)])[~ends]
-    codes = codes[~ends]
-    if not len(codes):
-        return
-    seed, bits = xxh3_64_intdigest(lang), int(starts[0].size).bit_length() - 1
+    # Both marks are there to be found in any texts.
+    coded = pa.concat_arrays([pa.array([".", ""], texts.type), lists.flatten()]).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    text = np.repeat(np.arange(-1, len(lists), dtype=np.int32), np.r_[2, pc.list_value_length(lists).to_numpy()])
+    codes, text = codes[codes != 1], text[codes != 1]
+    ends = codes == 0
+    piece = np.cumsum(ends | np.r_[True, text[1:] != text[:-1]], dtype=np.int32)
+    return coded.dictionary, codes[~ends].astype(np.int64), piece[~ends]
+
+
+def countable_phrases(lang: str, names: pa.Array, codes: np.ndarray, piece: np.ndarray,
+                      starts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: first words of the phrases to count, from which step on, and their places.
+
+    ``starts`` has, for phrases of each length, the step from which longer ones around them may be
+    counted. A phrase waits for both of its parts, the one without its last and the one without its
+    first word.
+    """
+    seed, bits = xxh3_64_intdigest(lang), len(starts[0]).bit_length() - 1
     hashes = np.fromiter((xxh3_64_intdigest(w, seed) for w in names.to_pylist()), np.uint64, len(names))
-    begin = np.zeros(len(codes), np.int16)
-    for size in range(1, len(starts) + 2):
-        chosen = np.flatnonzero((begin <= step) & (step < begin + shards))
-        if len(chosen):
-            words, counts = distinct_phrases([codes[chosen + i] for i in range(size)], len(names))
-            text = pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in words], " ")
-            place = places([hashes[w] for w in words], bits) if size <= len(starts) else np.zeros(len(counts))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "size": pa.repeat(pa.scalar(size, pa.int32()), len(counts)),
-                                   "phrase": text.cast(pa.string()), "place": place.astype(np.int32), "n": counts})
-        if size > len(starts):
-            break
-        # From when on each phrase of this length lets longer ones be counted; the next ones have two such parts.
-        allowed = np.full(len(codes), NEVER, np.int16)
+    begin = np.zeros(len(codes), np.uint8)
+    for size, start in enumerate(starts, 1):
         live = np.flatnonzero(begin < NEVER)
         at = places([hashes[codes[live + i]] for i in range(size)], bits)
-        allowed[live] = np.maximum(starts[size - 1][at], begin[live])
-        begin = np.full(len(codes), NEVER, np.int16)
+        yield live, begin[live], at
+        allowed = np.full(len(codes), NEVER, np.uint8)
+        allowed[live] = np.maximum(start[at], begin[live])
+        begin = np.full(len(codes), NEVER, np.uint8)
         inside = np.flatnonzero(piece[:-size] == piece[size:])
         begin[inside] = np.maximum(allowed[inside], allowed[inside + 1])
 
 
-def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int,
-                     shards: int) -> tuple[DataFrame, DataFrame]:
-    """``(lang, size, phrase, n)`` of the phrases with ``min_count`` occurrences, and ``(lang, n)`` of all words.
+def count_places(batches: Iterator[pa.RecordBatch], step: int, tables: Broadcast, shards: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    """How many phrases to count in this step each place got, up to ``min_count``, in blocks of places."""
+    starts = tables.value
+    totals = [np.zeros(len(start), np.uint8) for start in starts]
+    for part in word_slices(batches):
+        for total, (_, begin, at) in zip(totals, countable_phrases(*part, starts)):
+            found, counts = run_lengths(at[(begin <= step) & (step - begin.astype(np.int16) < shards)])
+            total[found] = np.minimum(total[found] + counts, min_count)
+    for size, total in enumerate(totals):
+        blocks = total.reshape(-1, min(BLOCK_PLACES, len(total)))
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"size": np.full(len(used), size, np.int32), "block": used.astype(np.int32),
+                               "totals": pa.array([blocks[i].tobytes() for i in used], pa.binary())})
+
+
+def add_blocks(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """One block for each length and block number, with the sums up to ``min_count``."""
+    sums = {}
+    for batch in batches:
+        for size, block, totals in zip(*(column.to_pylist() for column in batch.columns)):
+            more = np.frombuffer(totals, np.uint8).astype(np.uint16)
+            sums[size, block] = np.minimum(sums.get((size, block), 0) + more, min_count).astype(np.uint8)
+    if sums:
+        yield pa.record_batch({"size": pa.array([k[0] for k in sums], pa.int32()), "block": pa.array([k[1] for k in sums], pa.int32()),
+                               "totals": pa.array([v.tobytes() for v in sums.values()], pa.binary())})
+
+
+def count_phrases(batches: Iterator[pa.RecordBatch], tables: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases whose place got enough, and as size 0 of all words."""
+    starts = tables.value
+    for lang, names, codes, piece in word_slices(batches):
+        found = [(0, pa.array([""]), np.array([len(codes)]))]
+        for size, (first, _, at) in enumerate(countable_phrases(lang, names, codes, piece, starts), 1):
+            first = first[starts[size - 1][at] < NEVER]
+            if len(first):
+                words, counts = distinct_phrases([codes[first + i] for i in range(size)], len(names))
+                found.append((size, pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in words], " "), counts))
+        for size, phrases, counts in found:
+            yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "size": pa.repeat(pa.scalar(size, pa.int32()), len(counts)),
+                                   "phrase": phrases, "n": counts})
+
+
+def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int, shards: int) -> DataFrame:
+    """``(lang, size, phrase, n)`` of the phrases with ``min_count`` occurrences; size 0 counts all words of a language.
 
     The texts are counted shard by shard in a cycle. Words are counted from the start. As soon as
     both parts of a longer phrase have ``min_count`` occurrences, it is counted too, from the next
     shard on until the cycle is back there. So phrases of all lengths are counted in the same scans.
+
+    These counts are kept in a table for each length, where phrases can share a place, so a place
+    has at least the count of each. A last scan counts exactly what may be frequent by them.
     """
-    if not 1 < min_count < 1 << 15:
-        raise ValueError(f"min_count is {min_count}, not between 2 and {(1 << 15) - 1}")
+    if not 1 < min_count < 256 or longest * shards >= NEVER:
+        raise ValueError(f"min_count {min_count} is not between 2 and 255, or {longest} words in {shards} shards are too many steps")
     spark = docs.sparkSession
     prepare_workers(spark)
-    text = F.translate(F.coalesce(text_col, F.lit("")), UPPER, LOWER)
     path = new_run_dir(spark, "phrase-texts")
-    (docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"),
-                 F.regexp_replace(text, r"[.,;:!?\n-\r]+", " . ").alias("text"),
-                 (F.monotonically_increasing_id() % shards).alias("shard"))
-     .write.partitionBy("shard").parquet(path))
+    (docs.select(lang_col, text_col, (F.monotonically_increasing_id() % shards).alias("shard"))
+     .mapInArrow(clean_texts, "lang string, text string, shard long").write.partitionBy("shard").parquet(path))
     texts = spark.read.schema("lang string, text string, shard long").parquet(path)
     letters = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_PLACE_BITS, max(MIN_PLACE_BITS, math.ceil(math.log2(letters / BYTES_A_PLACE + 1))))
-    starts = [np.full(1 << bits, NEVER, np.uint8) for _ in range(longest - 1)]
-    seen = [np.zeros(1 << bits, np.uint16) for _ in starts]
-    steps, step, latest = [], 0, 0
+    starts = [np.full(1 << bits, NEVER, np.uint8) for _ in range(longest)]
+    seen = [np.zeros(1 << bits, np.uint8) for _ in starts]
+    step, latest = 0, 0
     while step < latest + shards:
         tables = spark.sparkContext.broadcast(starts)
-        counted = partial(count_shard, step=step, tables=tables, shards=shards)
-        steps.append(stored(texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(counted, _COUNTS),
-                            "phrase-counts"))
+        shard = texts.where(F.col("shard") == step % shards).select("lang", "text")
+        blocks = (shard.mapInArrow(partial(count_places, step=step, tables=tables, shards=shards, min_count=min_count), _BLOCKS)
+                  .repartition("size", "block").mapInArrow(partial(add_blocks, min_count=min_count), _BLOCKS).toArrow())
         tables.destroy()
-        for start, total, new in zip(starts, seen, place_totals(steps[-1], bits, longest, min_count)):
-            np.minimum(total + new, min_count, out=total)
-            reached = (total == min_count) & (start == NEVER)
+        for size, block, totals in zip(*(column.to_pylist() for column in blocks.columns)):
+            more = np.frombuffer(totals, np.uint8).astype(np.uint16)
+            own = slice(block * len(more), (block + 1) * len(more))
+            seen[size][own] = np.minimum(seen[size][own] + more, min_count)
+            reached = (seen[size][own] == min_count) & (starts[size][own] == NEVER)
             if reached.any():
-                start[reached] = latest = step + 1
+                starts[size][own][reached] = step + 1
+                # Nothing longer waits for the longest phrases.
+                latest = step + 1 if size + 1 < longest else latest
         step += 1
-
-    every = reduce(DataFrame.unionByName, steps)
-    words = every.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    tables = spark.sparkContext.broadcast([start != NEVER for start in starts])
-    found = (every.mapInArrow(partial(possibly_frequent, tables=tables), _COUNTS)
-             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    return stored(found, "frequent-phrases"), words
-
-
-def place_totals(counts: DataFrame, bits: int, longest: int, min_count: int) -> list[np.ndarray]:
-    """For each length but the last, how many occurrences each place of its table got, up to ``min_count``."""
-    parts = [F.sum(F.when(F.col("place") % 4 == i, F.col("n")).otherwise(0)) for i in range(4)]
-    packed = reduce(Column.bitwiseOR, [F.shiftleft(F.least(n, F.lit(min_count)), 16 * i) for i, n in enumerate(parts)])
-    cells = (counts.where(F.col("size") < longest).groupBy("size", F.expr("cast(place div 4 AS int)").alias("cell"))
-             .agg(packed.alias("totals")).toArrow())
-    sizes, cell, totals = (cells[name].to_numpy() for name in ("size", "cell", "totals"))
-    result = np.zeros((longest - 1, 1 << bits >> 2), np.int64)
-    result[sizes - 1, cell] = totals
-    return list(result.view(np.uint16))
-
-
-def count_shard(batches: Iterator[pa.RecordBatch], step: int, tables: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    """``count_texts`` for the texts of one task, ``SLICE_BYTES`` and a language at a time."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size > SLICE_BYTES:
-            yield from _count_languages(held, step, tables.value, shards)
-            held, size = [], 0
-    if held:
-        yield from _count_languages(held, step, tables.value, shards)
-
-
-def _count_languages(held: list[pa.RecordBatch], step: int, starts: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(held)
-    for lang in table["lang"].unique().to_pylist():
-        texts = table.filter(pc.equal(table["lang"], lang))["text"]
-        # Both marks are there to be found in any texts.
-        yield from count_texts(pa.concat_arrays([pa.array([" . "], texts.type), *texts.chunks]), lang, step, starts, shards)
-
-
-def possibly_frequent(batches: Iterator[pa.RecordBatch], tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The counts without most phrases that are too rare, which saves shuffling them."""
-    for batch in batches:
-        size, place = batch.column("size").to_numpy(), batch.column("place").to_numpy()
-        keep = np.ones(len(batch), bool)
-        for i, table in enumerate(tables.value, 1):
-            keep[size == i] = table[place[size == i]]
-        yield batch.filter(pa.array(keep))
+    tables = spark.sparkContext.broadcast(starts)
+    found = (texts.select("lang", "text").mapInArrow(partial(count_phrases, tables=tables), "lang string, size int, phrase string, n long")
+             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(f"n >= {int(min_count)} OR size = 0"))
+    return stored(found, "frequent-phrases")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 4, min_count: int = 30,
@@ -205,7 +222,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     line end or one of ``. , ; : ! ?``. A null text has no words; a null language is ``und``. Every
     row counts, repeated ones too. Other columns are not read.
     """
-    found, words = frequent_phrases(docs, text_col, lang_col, longest, min_count, shards)
+    found = frequent_phrases(docs, text_col, lang_col, longest, min_count, shards)
+    words, found = found.where("size = 0").select("lang", "n"), found.where("size > 0")
     parts = F.split("phrase", " ")
     longer = found.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), parts.alias("words"))
 

@@ -53,7 +53,7 @@ def test_phrases_equal_those_of_plain_counting(spark, rows, min_count, top, shar
 
 
 def test_a_full_table_of_places_changes_no_count(spark, rows, monkeypatch):
-    monkeypatch.setattr(phrases, "MAX_PLACE_BITS", 4)
+    monkeypatch.setattr(phrases, "MAX_PLACE_BITS", 3)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert sorted(map(tuple, phrases.collocations(docs, min_count=3).collect())) == plain(rows, 3, 2000)
 
