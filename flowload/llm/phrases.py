@@ -21,6 +21,8 @@ from flowload.session import new_run_dir
 SHARDS = 3
 # Bytes of text that a task counts at a time.
 SLICE_BYTES = 12_000_000
+# Bytes of text for a task, where there are tasks enough: each sends a table and its own distinct phrases.
+TASK_BYTES = 256_000_000
 # The table of each length has 2 to the power of these places, a byte each. A full one costs time, not results.
 MIN_PLACE_BITS, MAX_PLACE_BITS = 16, 26
 # Bytes of text for one place; a distinct phrase of two words comes with about half as many.
@@ -185,10 +187,14 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     bits = min(MAX_PLACE_BITS, max(MIN_PLACE_BITS, math.ceil(math.log2(letters / BYTES_A_PLACE + 1))))
     starts = [np.full(1 << bits, NEVER, np.uint8) for _ in range(longest)]
     seen = [np.zeros(1 << bits, np.uint8) for _ in starts]
+
+    def tasks(parts: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, math.ceil(letters / parts / TASK_BYTES))
+
     step, latest = 0, 0
     while step < latest + shards:
         tables = spark.sparkContext.broadcast(starts)
-        shard = texts.where(F.col("shard") == step % shards).select("lang", "text")
+        shard = texts.where(F.col("shard") == step % shards).select("lang", "text").coalesce(tasks(shards))
         blocks = (shard.mapInArrow(partial(count_places, step=step, tables=tables, shards=shards, min_count=min_count), _BLOCKS)
                   .repartition("size", "block").mapInArrow(partial(add_blocks, min_count=min_count), _BLOCKS).toArrow())
         tables.destroy()
@@ -203,7 +209,7 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
                 latest = step + 1 if size + 1 < longest else latest
         step += 1
     tables = spark.sparkContext.broadcast(starts)
-    found = (texts.select("lang", "text").mapInArrow(partial(count_phrases, tables=tables), "lang string, size int, phrase string, n long")
+    found = (texts.select("lang", "text").coalesce(tasks(1)).mapInArrow(partial(count_phrases, tables=tables), "lang string, size int, phrase string, n long")
              .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(f"n >= {int(min_count)} OR size = 0"))
     return stored(found, "frequent-phrases")
 
