@@ -54,8 +54,9 @@ def is_widening(old: T.DataType, new: T.DataType) -> bool:
         return new.precision - new.scale >= digits
     if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
         return new.scale >= old.scale and new.precision - new.scale >= old.precision - old.scale
-    if isinstance(new, T.DoubleType) and isinstance(old, (T.FloatType, T.DecimalType, *[t for t in order])):
-        return True
+    if isinstance(new, T.DoubleType):
+        # A double holds 15 decimal digits; larger whole numbers and decimals would change.
+        return isinstance(old, (T.FloatType, *order[:3])) or isinstance(old, T.DecimalType) and old.precision <= 15
     if isinstance(old, T.DateType) and isinstance(new, (T.TimestampNTZType, T.TimestampType)):
         return True
     return False

@@ -135,12 +135,29 @@ def merge_state(state: Optional[DataFrame], batch: DataFrame, keys: Sequence[str
 
 def fold_state(state: DataFrame, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
     """Collapse state rows (full state plus appended per-key winners) to one row per key: the
-    greatest ``_seq`` wins, so folding in any order, or twice, gives the same state."""
+    greatest ``_seq`` wins, so folding in any order, or twice, gives the same state.
+
+    Other columns are those that only a snapshot has (see ``snapshot_state``): they stay as the
+    snapshot gave them, also through a delete and a later create, and are null for other keys.
+    """
     keys = list(keys)
     row = F.struct(F.col(SEQ).alias("s"), F.col(op).alias("op"), *[F.col(c) for c in payload])
-    best = state.groupBy(*keys).agg(F.max(row).alias("_w"))
+    kept = [c for c in state.columns if c not in (*keys, op, *payload, SEQ)]
+    found = [F.max(F.struct(*kept)).alias("_k")] if kept else []
+    best = state.groupBy(*keys).agg(F.max(row).alias("_w"), *found)
     return best.select(*keys, F.col("_w.op").alias(op), *[F.col(f"_w.{c}").alias(c) for c in payload],
-                       F.col("_w.s").alias(SEQ))
+                       *[F.col(f"_k.{c}").alias(c) for c in kept], F.col("_w.s").alias(SEQ))
+
+
+def snapshot_state(snapshot: DataFrame, events: DataFrame, keys: Sequence[str], seq: Column, payload: Sequence[str],
+                   op: str = "op") -> DataFrame:
+    """A snapshot as state rows that every change event supersedes: operation ``r`` without offset.
+
+    ``events`` only gives the types of the payload and the offset, it can be empty. Payload
+    columns that the snapshot lacks are null.
+    """
+    shape = latest_per_key(events.limit(0), keys, seq, payload, op)
+    return shape.unionByName(snapshot.withColumn(op, F.lit("r")), allowMissingColumns=True)
 
 
 def live_rows(state: DataFrame, op: str = "op") -> DataFrame:

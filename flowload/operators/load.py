@@ -292,21 +292,22 @@ def load_overwrite(target: Target, df: DataFrame, info: Optional[dict] = None, *
     return target.write(df, "full", info=info, **write_opts)
 
 
-def load_append(target: Target, df: DataFrame, version: Optional[int] = None) -> int:
+def load_append(target: Target, df: DataFrame, version: Optional[int] = None, info: Optional[dict] = None) -> int:
     """Add ``df``'s rows without any duplicate check.
 
     New columns are null on the older rows, and a wider type widens the column; a type that does
-    not fit is refused before anything is written. Only the new rows are written.
+    not fit is refused before anything is written. Only the new rows are written. ``info`` (a
+    marker, the micro-batch of a stream) is recorded with the same commit.
     """
     if version is not None and target.is_committed(version):
         return version
     current = target.read()
     if current is None:
-        return target.write(df, "append", version=version)
+        return target.write(df, "append", version=version, info=info)
     widened_schema(current.schema, df.schema)
     same = [(f.name, f.dataType) for f in current.schema.fields] == [(f.name, f.dataType) for f in df.schema.fields]
     parts = [c for c in target.partition_columns() if c in df.columns]
-    return target.write(df, "append", version=version, partition_by=parts, keep_schema=not same)
+    return target.write(df, "append", version=version, partition_by=parts, keep_schema=not same, info=info)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -344,6 +345,13 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def one_row_per_key(batch: DataFrame, keys: Sequence[str], order: Optional[Sequence[Column | str]] = None) -> DataFrame:
+    """The last row by ``order`` of each key; without an order the greatest by all other columns,
+    so the choice is fixed. Rows with a null key all stay."""
+    keyless = null_key_filter(keys)
+    return dedupe_latest(batch.where(~keyless), keys, order or []).unionByName(batch.where(keyless))
+
+
 def null_key_filter(keys: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in keys:
@@ -419,7 +427,8 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
     others; ``insert_ignore``: matched keys keep the target row; ``delete_insert`` /
     ``switch_tables``: matched target rows are replaced by whole batch rows. Unmatched batch
     rows are inserted with the target-only columns null. Keys in ``deletes`` are removed.
-    Null keys never match. Result columns: the target's, then new batch columns.
+    Null keys never match. Result columns: the target's, then new batch columns, each in the wider
+    type of both sides; types that no widening reconciles are refused.
     """
     keys = list(keys)
     t_cols = [c for c in current.columns]
@@ -427,8 +436,9 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
     for k in keys:
         if k not in t_cols or k not in b_cols:
             raise LoadError(f"merge key {k} missing in target or batch")
-    types = {f.name: f.dataType for f in current.schema.fields}
-    types.update({f.name: f.dataType for f in batch.schema.fields if f.name not in types})
+    types = {f.name: f.dataType for f in widened_schema(current.schema, batch.schema).fields}
+    current = current.select(*[F.col(c).cast(types[c]).alias(c) for c in t_cols])
+    batch = batch.select(*[F.col(c).cast(types[c]).alias(c) for c in b_cols])
     t = current.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in t_cols if c not in keys],
                        F.lit(True).alias("_t_present"))
     b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in b_cols if c not in keys],
@@ -439,7 +449,6 @@ def merge_frames(current: DataFrame, batch: DataFrame, keys: Sequence[str], meth
         # Whole rows are replaced, so a key that the target holds twice still gets its batch rows once.
         new_keys = batch.select(*keys)
         kept = current.join(F.broadcast(new_keys) if broadcast_batch else new_keys, keys, "left_anti")
-        batch = batch.select(*[F.col(c).cast(types[c]).alias(c) for c in b_cols])
         merged = kept.select(*t_cols).unionByName(batch, allowMissingColumns=True)
         return merged if deletes is None else merged.join(deletes.select(*keys), keys, "left_anti").select(*merged.columns)
     cols = _merged_columns(t_cols, b_cols, keys, method, t_present, b_present)
@@ -471,7 +480,7 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
                info: Optional[dict] = None, audit: bool = False) -> int:
     """Merge ``batch`` into ``target`` on ``keys`` with one of the merge methods.
 
-    The batch is de-duplicated per key first (the last row by ``order`` wins, any one without it), staged
+    The batch is de-duplicated per key first (see ``one_row_per_key``), staged
     once, checked for null keys (``null_keys="error"`` fails, ``"insert"`` never matches them)
     and measured: a batch up to ``broadcast_bytes`` on disk is broadcast, a larger one is
     hash-joined with the target. ``switch_tables`` builds the merged table aside and switches
@@ -485,12 +494,7 @@ def load_merge(target: Target, batch: DataFrame, keys: Sequence[str], method: st
         raise LoadError(f"on_conflict {on_conflict!r} must be update or nothing")
     spark = batch.sparkSession
     keys = list(keys)
-    if order is None:
-        # Without an order, which of several rows of a key stays is arbitrary but one does.
-        keyless = null_key_filter(keys)
-        batch = batch.where(~keyless).dropDuplicates(keys).unionByName(batch.where(keyless))
-    else:
-        batch = dedupe_latest(batch, keys, order)
+    batch = one_row_per_key(batch, keys, order)
     stage_path = target.staging_path()
     staged = stage(batch, join_path(stage_path, "batch"))
     stats = staged.agg(F.count(F.lit(1)).alias("n"), F.count_if(null_key_filter(keys)).alias("nulls")).collect()[0]
@@ -545,15 +549,13 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: Seq
 
     The partition columns must be determined by the key (an order's creation month, an event's
     day), so a key's current row can only be in the partition its batch row names. The batch is
-    de-duplicated (with ``order``) and staged below ``staging``; only the touched partitions of the
+    de-duplicated (see ``one_row_per_key``) and staged below ``staging``; only the touched partitions of the
     table are read (partition pruning), merged with the batch, staged again, and written back with
     dynamic partition overwrite. The cost follows the touched partitions, not the table. The write
     commits all partitions together when the job succeeds; a failed job changes nothing.
     """
     keys, parts = list(keys), list(partition_by)
-    if order is not None:
-        batch = dedupe_latest(batch, keys, order)
-    staged = stage(batch, join_path(staging, "batch"))
+    staged = stage(one_row_per_key(batch, keys, order), join_path(staging, "batch"))
     if staged.where(null_key_filter(keys)).limit(1).count():
         raise LoadError(f"batch rows have a null key in {keys}")
     # one row per touched partition: bounded by the table's partition count, not its rows

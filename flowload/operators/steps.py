@@ -2,15 +2,14 @@
 
 Variables are bound as SQL parameters (``:name``), never pasted into SQL text; a multi-value
 variable (a JSON array) becomes an array parameter or a one-column DataFrame of values.
-Steps see earlier step results by name. A chain composes lazily, so Catalyst optimises the
-whole chain; each step is run only to learn its row count for the step log.
+Flows that run several steps are in ``flows``.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from typing import Callable, Optional, Sequence, Union
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -72,10 +71,17 @@ def values_rows(variables: DataFrame, value_col: str = "var_value", keep: Sequen
     return good, bad
 
 
-def resolve_variables(variables: DataFrame):
+def environment_values(variables: DataFrame) -> DataFrame:
+    """``(var_name, env_value)``: the latest value of every environment variable, by its exact name."""
+    latest = F.max(F.struct("updated_at", "var_id", "var_value")).alias("_l")
+    return (variables.where(F.col("scope") == "environment").groupBy("var_name").agg(latest)
+            .select("var_name", F.col("_l.var_value").alias("env_value")))
+
+
+def resolve_variables(variables: DataFrame, flows: Sequence[str] = ()):
     """Effective variables per flow: ``(resolved, rejected)``.
 
-    Flows are those with flow-scope rows. Each flow sees every environment name and its own
+    Flows are those with flow-scope rows and those named in ``flows``. Each flow sees every environment name and its own
     names; its own value wins (``origin='flow'``), else the environment's. Within a scope a
     repeated name keeps the latest ``updated_at``. Names holding ``.`` or ``$`` are rejected.
     """
@@ -83,13 +89,13 @@ def resolve_variables(variables: DataFrame):
     rejected = variables.where(bad_name).select("var_id", "scope", "flow_name", "var_name")
     ok = variables.where(~bad_name)
     latest = F.max(F.struct("updated_at", "var_id", "var_value")).alias("_l")
-    env = (ok.where(F.col("scope") == "environment").groupBy("var_name").agg(latest)
-           .select(F.lit("environment").alias("_env"), "var_name", F.col("_l.var_value").alias("env_value")))
+    env = environment_values(ok).withColumn("_env", F.lit("environment"))
     flow = (ok.where(F.col("scope") == "flow").groupBy("flow_name", "var_name").agg(latest)
             .select("flow_name", "var_name", F.col("_l.var_value").alias("flow_value")))
-    flows = (variables.where(F.col("scope") == "flow").select("flow_name").distinct()
-             .withColumn("_env", F.lit("environment")))
-    inherited = flows.join(env, "_env").select("flow_name", "var_name", "env_value")
+    own = variables.where(F.col("scope") == "flow").select("flow_name")
+    named = own.sparkSession.createDataFrame([(name,) for name in flows], "flow_name string")
+    every = own.unionByName(named).distinct().withColumn("_env", F.lit("environment"))
+    inherited = every.join(env, "_env").select("flow_name", "var_name", "env_value")
     both = inherited.join(flow, ["flow_name", "var_name"], "full_outer")
     resolved = both.select("flow_name", "var_name",
                            F.coalesce("flow_value", "env_value").alias("var_value"),
@@ -196,52 +202,9 @@ def route(df: DataFrame, branches: Sequence[Branch], otherwise: str, name: str =
 
 
 # ---------------------------------------------------------------------------------------------
-# chains
+# scripts and transforms per value
 # ---------------------------------------------------------------------------------------------
 
-StepBody = Union[str, Callable[..., DataFrame]]
-
-
-@dataclass(frozen=True)
-class Step:
-    name: str
-    body: StepBody
-    is_enabled: bool = True
-    disable_errors: bool = False
-
-
-def run_chain(spark: SparkSession, steps: Sequence[Step], variables: Optional[dict] = None,
-              inputs: Optional[dict] = None, count_rows: bool = True):
-    """Run steps in order; each sees earlier outputs (and ``inputs``) as ``{name}``.
-
-    SQL bodies are run with bound variables; callables get ``(spark, outputs)``. A disabled step
-    is skipped; a failing step with ``disable_errors`` yields no output and is logged as failed,
-    otherwise the failure stops the chain. Returns ``(outputs, log)`` where ``log`` is a list of
-    ``(step, status, rows)``.
-    """
-    outputs: dict[str, DataFrame] = dict(inputs or {})
-    log = []
-    for step in steps:
-        if not step.is_enabled:
-            log.append((step.name, "skipped", None))
-            continue
-        try:
-            if isinstance(step.body, str):
-                visible = {k: v for k, v in outputs.items() if "{" + k + "}" in step.body}
-                df = bind(spark, step.body, variables, **visible)
-            else:
-                df = step.body(spark, dict(outputs))
-            rows = df.count() if count_rows else None
-        except Exception as exc:
-            if step.disable_errors:
-                log.append((step.name, "failed", None))
-                continue
-            raise StepError(f"step {step.name!r} failed: {exc}") from exc
-        outputs[step.name] = df
-        log.append((step.name, "succeeded", rows))
-    return outputs, log
-
-
 def sql_script(spark: SparkSession, text: str, variables: Optional[dict] = None) -> DataFrame:
     """Run a multi-statement SQL script (``BEGIN ... END``); the last statement's result is returned."""
     body = text.strip()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowload.operators import load as ld
 from flowload.operators.extract import extract_range, ts_lit
 from flowload.operators import steps as st
+from flowload.operators import flows as fl
 from flowload.operators import pystep
 from flowload.session import join_path, new_run_dir, read_table
 
@@ -21,7 +22,8 @@ def _variables(spark, source_dir):
 
 def flow_variable(spark: SparkSession, variables: DataFrame, flow: str, name: str) -> str:
     """Effective scalar value of one variable for one flow (flow value over environment value)."""
-    resolved, _ = st.resolve_variables(variables)
+    of_flow = variables.where((F.col("var_name") == name) & ((F.col("scope") == "environment") | (F.col("flow_name") == flow)))
+    resolved, _ = st.resolve_variables(of_flow, [flow])
     return st.sql_to_scalar(resolved.where((F.col("flow_name") == flow) & (F.col("var_name") == name))
                             .select("var_value"))
 
@@ -57,16 +59,10 @@ def daily_rollup_logic_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     variables = {"lookback_days": lookback, "as_of": AS_OF}
     orders = read_table(spark, source_dir, "shop_orders")
 
-    def guard_step(spark_, outputs):
-        operand = outputs["recent"].limit(1).count()
-        action = st.guard(operand, [st.Branch("less_than", 1, "fail")], "run")
-        if action == "fail":
-            raise st.FlowFailed("guard: step recent has no rows")
-        return outputs["recent"]
-
-    outputs, _ = st.run_chain(spark, [st.Step("recent", RECENT_ORDERS_STEP), st.Step("guard", guard_step),
-                                      st.Step("rollup", DAILY_ROLLUP_STEP)],
-                              variables, inputs={"orders": orders}, count_rows=False)
+    outputs, _ = fl.run_flow(spark, [fl.Step("recent", RECENT_ORDERS_STEP),
+                                     fl.Condition(fl.has_rows("recent"), [st.Branch("equals", 0, "fail")]),
+                                     fl.Step("rollup", DAILY_ROLLUP_STEP)],
+                             variables, inputs={"orders": orders})
     target = ld.Target(spark, join_path(new_run_dir(spark, "daily_rollup"), "rollup"), "daily_rollup")
     ld.load_overwrite(target, outputs["rollup"])
     return target.read()
@@ -262,12 +258,60 @@ union all select 's4', 'succeeded', 1
 
 def step_error_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     """A chain where a failing step with errors disabled and a disabled step are logged, not fatal."""
-    chain = [st.Step("s1", "select order_id, status from {orders}"),
-             st.Step("s2", "select no_such_column from {orders}", disable_errors=True),
-             st.Step("s3", "select * from {orders}", is_enabled=False),
-             st.Step("s4", "select count(*) as n from {s1}")]
-    _, log = st.run_chain(spark, chain, inputs={"orders": read_table(spark, source_dir, "shop_orders")})
-    return spark.createDataFrame(log, "step string, status string, rows bigint")
+    chain = [fl.Step("s1", "select order_id, status from {orders}"),
+             fl.Step("s2", "select no_such_column from {orders}", disable_errors=True),
+             fl.Step("s3", "select * from {orders}", is_enabled=False),
+             fl.Step("s4", "select count(*) as n from {s1}")]
+    _, log = fl.run_flow(spark, chain, inputs={"orders": read_table(spark, source_dir, "shop_orders")})
+    return spark.createDataFrame([(s.step, s.status, s.rows) for s in log], "step string, status string, rows bigint")
+
+
+COUNTRY_EXPORT_SQL = """
+with recent as (select * from shop_orders where modified_on >= timestamp '2025-06-01' and modified_on < timestamp '2025-07-01'),
+countries as (
+  select cast(pos as integer) as pass, list[pos] as value from (
+    select list, unnest(generate_series(1, len(list))) as pos from (
+      select cast(var_value as json)::varchar[] as list from flow_variables
+      where scope = 'environment' and var_name = 'country_list' order by updated_at desc, var_id desc limit 1))),
+passes as (select pass, value, count(a.account_id) as n, count(*) filter (a.is_deleted) as removed
+           from countries left join accounts a on a.country_code = value group by pass, value)
+select 'recent' as step, 0 as pass, null as value, 'succeeded' as status, (select count(*) from recent) as row_count
+union all select 'codes', 0, null, if((select bool_and(try_cast(status as integer) is not null) from recent), 'succeeded', 'failed'), null
+union all select 'rollup', 0, null, 'succeeded', (select count(distinct status) from recent)
+union all select 'select', pass, value, 'succeeded', n from passes
+union all select 'export', pass, value, if(n > 0, 'succeeded', 'skipped'), if(n > 0, n, null) from passes
+union all select 'removed', pass, value, if(n > 0, 'succeeded', 'skipped'), if(n > 0, removed, null) from passes
+"""
+
+
+def country_export_logic_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The step log of a flow that exports the accounts of each listed country as files of their own.
+
+    Before that it rolls up the orders of a month. One of its steps fails on real data, which is
+    logged and does not end the flow; a country without accounts is passed over.
+    """
+    countries = st.parse_multi_value("country_list", st.sql_to_scalar(
+        st.environment_values(_variables(spark, source_dir)).where("var_name = 'country_list'").select("env_value")))
+    exports = join_path(new_run_dir(spark, "country_export"), "files")
+
+    def export(session: SparkSession, known: dict) -> DataFrame:
+        path = join_path(exports, f"country={known['country']}")
+        ld.export_files(known["select"], path, "json", options={"ignoreNullFields": "false"})
+        return ld.read_exported(session, path, known["select"].schema, "json")
+
+    _, log = fl.run_flow(spark, [
+        fl.Step("recent", """select * from {orders} where modified_on >= timestamp_ntz '2025-06-01'
+                             and modified_on < timestamp_ntz '2025-07-01'"""),
+        fl.Step("codes", "select order_id, cast(status AS int) as code from {recent}", disable_errors=True),
+        fl.Condition(fl.has_rows("recent"), [st.Branch("equals", 0, "fail")]),
+        fl.Step("rollup", "select status, count(*) as orders from {recent} group by status"),
+        fl.ForEach("country", countries, [
+            fl.Step("select", "select * from {accounts} where country_code = :country"),
+            fl.Condition(fl.has_rows("select"), [st.Branch("equals", 0, "skip")]),
+            fl.Step("export", export, is_written=True),
+            fl.Step("removed", "select * from {select} where is_deleted")]),
+    ], inputs={"orders": read_table(spark, source_dir, "shop_orders"), "accounts": read_table(spark, source_dir, "accounts")})
+    return spark.createDataFrame(log, fl.LOG_SCHEMA)
 
 
 RESOLVED_VARIABLES_SQL = """

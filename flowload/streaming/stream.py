@@ -13,7 +13,7 @@ from typing import Callable, Optional, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from flowload.operators import cdc
-from flowload.operators.load import Target
+from flowload.operators.load import Target, fit_schema, load_append, load_overwrite, widened_schema
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -53,24 +53,40 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+QUERY_ID = "sql.streaming.queryId"
+
+
 def _origin(batch: DataFrame, batch_id: int, stream: Optional[str]) -> dict:
-    """What a commit records of its micro-batch. Without a name the stream is known by the query
-    id, which Spark keeps in the checkpoint: it survives restarts and is new with a new checkpoint."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return {"stream": stream or query_id or "unnamed", "batch": batch_id}
+    """What a commit records of its micro-batch: the query and the number that Spark gave it.
+
+    Spark keeps the query id in the checkpoint. It survives restarts and is new with a new
+    checkpoint, where the numbers start again, so a name alone would not tell batches apart.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+    return {"stream": stream or query_id or "unnamed", "query": query_id, "batch": batch_id}
 
 
 def _is_applied(target: Target, origin: dict) -> bool:
     return any(v.details.get("origin") == origin for v in target.versions())
 
 
-def append_batches(target: Target, stream: Optional[str] = None) -> Callable[[DataFrame, int], None]:
-    """Handler appending each micro-batch of a stream once, as the next version of ``target``."""
+def append_batches(target: Target, stream: Optional[str] = None, event: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """Handler appending each micro-batch of a stream once, as the next version of ``target``.
+
+    A new column or a wider type is taken over as by any append. A batch that is delivered again
+    after a restart is skipped. A new checkpoint reads the source from its start: with ``event``,
+    the columns that identify a row, rows that the target already has are then left out. Without
+    it they are added again.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         origin = _origin(batch, batch_id, stream)
-        if not _is_applied(target, origin):
-            target.write(batch, "append", info={"origin": origin})
+        if _is_applied(target, origin):
+            return
+        stored = target.read() if event else None
+        if stored is not None:
+            batch = batch.join(stored.select(*event), list(event), "left_anti").select(*batch.columns)
+        load_append(target, batch, info={"origin": origin})
 
     return handle
 
@@ -87,10 +103,13 @@ def _append_or_compact(target: Target, rows: DataFrame, origin: dict, keys: Sequ
     last_full = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=-1)
     appended = len(versions) - last_full - 1
     if versions and appended + 1 >= compact_every:
-        folded = cdc.fold_state(target.read().unionByName(rows), keys, payload, op)
+        folded = cdc.fold_state(target.read().unionByName(rows, allowMissingColumns=True), keys, payload, op)
         target.write(folded, "full", info={"origin": origin})
     else:
-        target.write(rows, "append", info={"origin": origin})
+        # Columns that only a snapshot has are null in changes.
+        stored = target.read()
+        load_append(target, rows if stored is None else fit_schema(rows, widened_schema(stored.schema, rows.schema)),
+                    info={"origin": origin})
 
 
 def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[], Column],
@@ -115,6 +134,18 @@ def apply_change_batches(target: Target, keys: Sequence[str], seq: Callable[[],
     return handle
 
 
+def load_snapshot(target: Target, snapshot: DataFrame, schema: T.StructType, keys: Sequence[str], seq: Callable[[], Column],
+                  payload: Sequence[str], op: str = "op") -> int:
+    """Fill ``target`` with a table as it was before the first change of its log.
+
+    ``apply_change_batches`` then streams the log, whose rows have this ``schema``, into the same
+    target, and ``change_state`` reads it. Applying all changes once more, as a lost checkpoint
+    makes it happen, changes nothing: every key keeps the offset of its last change, also deleted ones.
+    """
+    events = snapshot.sparkSession.createDataFrame([], schema)
+    return load_overwrite(target, cdc.snapshot_state(snapshot, events, keys, seq(), payload, op))
+
+
 def fold_state_batches(target: Target, keys: Sequence[str], payload: Sequence[str], op: str = "op",
                        compact_every: int = COMPACT_EVERY, stream: Optional[str] = None) -> Callable[[DataFrame, int], None]:
     """Handler storing the per-key updates a stateful stream emits (keys, ``op``, payload,

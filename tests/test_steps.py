@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flowload.operators import pystep, runs as rl, steps as st
+from flowload.operators import flows as fl, pystep, runs as rl, steps as st
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -61,15 +61,15 @@ def test_route_first_match_with_null_operands(spark):
 
 def test_chain_error_policy_and_names(spark):
     orders = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
-    chain = [st.Step("s1", "select id from {orders} where id > :min"),
-             st.Step("s2", "select missing from {orders}", disable_errors=True),
-             st.Step("s3", "select * from {orders}", is_enabled=False),
-             st.Step("s4", lambda spark_, out: out["s1"].agg(F.count(F.lit(1)).alias("n")))]
-    outputs, log = st.run_chain(spark, chain, {"min": 1}, inputs={"orders": orders})
-    assert log == [("s1", "succeeded", 2), ("s2", "failed", None), ("s3", "skipped", None), ("s4", "succeeded", 1)]
+    chain = [fl.Step("s1", "select id from {orders} where id > :min"),
+             fl.Step("s2", "select missing from {orders}", disable_errors=True),
+             fl.Step("s3", "select * from {orders}", is_enabled=False),
+             fl.Step("s4", lambda spark_, out: out["s1"].agg(F.count(F.lit(1)).alias("n")))]
+    outputs, log = fl.run_flow(spark, chain, {"min": 1}, inputs={"orders": orders})
+    assert [(s.step, s.status, s.rows) for s in log] == [("s1", "succeeded", 2), ("s2", "failed", None), ("s3", "skipped", None), ("s4", "succeeded", 1)]
     assert outputs["s4"].first().n == 2 and "s2" not in outputs
     with pytest.raises(st.StepError, match="s2"):
-        st.run_chain(spark, [st.Step("s2", "select missing from {orders}")], inputs={"orders": orders})
+        fl.run_flow(spark, [fl.Step("s2", "select missing from {orders}")], inputs={"orders": orders})
 
 
 def test_sql_script_returns_last_statement(spark):
