@@ -80,16 +80,20 @@ def extract_running_number(df: DataFrame, field: Field, start=None, end=None,
                          None if end is None else F.lit(end), include_end)
 
 
-def extract_epoch(df: DataFrame, field: Field, start=None, end=None, include_end: bool = False) -> DataFrame:
-    """Unix-epoch seconds range; bounds must be positive, zero and null values never match."""
+def extract_epoch(df: DataFrame, field: Field, start=None, end=None, include_end: bool = False,
+                  after_marker=None) -> DataFrame:
+    """Unix-epoch seconds range; bounds must be positive, zero and null values never match. With a
+    stored marker the run starts strictly after it."""
     Epoch(start, end, include_end).validate()
-    col = _col(field)
-    return extract_range(df.where(col > 0), col, None if start is None else F.lit(start),
-                         None if end is None else F.lit(end), include_end)
+    return extract_running_number(df.where(_col(field) > 0), field, start, end, include_end, after_marker)
 
 
 def extract_with_spec(df: DataFrame, spec: TableSpec, as_of=None, marker=None):
-    """Apply a table spec's extract method; returns ``(rows, next_marker)``."""
+    """Apply a table spec's extract method; returns ``(rows, next_marker)``.
+
+    The next marker is the window's end for dates. For numbers and epochs it is the greatest value
+    extracted, or the old marker without rows; rows that appear above it meanwhile are left to the next run.
+    """
     if spec.extract_method == "all":
         return df, None
     if spec.extract_method != "incremental":
@@ -101,11 +105,11 @@ def extract_with_spec(df: DataFrame, spec: TableSpec, as_of=None, marker=None):
     if spec.running_number is not None:
         rn = spec.running_number
         rows = extract_running_number(df, field, rn.start_value, rn.end_value, rn.include_end_value, marker)
-        return rows, None
-    ep = spec.epoch
-    lo = marker if marker is not None else ep.start_value
-    rows = extract_epoch(df, field, lo, ep.end_value, ep.include_end_value)
-    return rows, None
+    else:
+        ep = spec.epoch
+        rows = extract_epoch(df, field, ep.start_value, ep.end_value, ep.include_end_value, marker)
+    top = rows.agg(max_marker(rows, field)).first()[0]
+    return (rows, marker) if top is None else (rows.where(field <= F.lit(top)), top)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -37,7 +37,7 @@ class LoadError(RuntimeError):
 @dataclass(frozen=True)
 class Version:
     version: int
-    kind: str  # full | append | link
+    kind: str  # full | append | link | note
     path: str
     info: Optional[str] = None
 
@@ -89,7 +89,7 @@ class Target:
 
     def live_versions(self) -> list[Version]:
         """The newest full version and the appends after it."""
-        versions = self.versions()
+        versions = [v for v in self.versions() if v.kind != "note"]
         base = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=0)
         return versions[base:]
 
@@ -102,7 +102,7 @@ class Target:
         return live[0].details.get("partition_by", []) if live else []
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.live_versions())
 
     def read(self, schema: Optional[T.StructType] = None) -> Optional[DataFrame]:
         """Current contents; ``None`` for a target never loaded unless ``schema`` is given.
@@ -197,6 +197,10 @@ class Target:
         version = version or self.current_version() + 1
         return self._commit(version, "link", path, info)
 
+    def note(self, info: dict) -> int:
+        """Record something about the target (a marker that moves on) without changing its rows."""
+        return self._commit(self.current_version() + 1, "note", "", info)
+
     def staging_path(self) -> str:
         return join_path(self.root, "staging", uuid.uuid4().hex[:12])
 

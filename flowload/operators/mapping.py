@@ -54,8 +54,16 @@ def _repeated(col: Column) -> Column:
     return F.when(col.isNull(), F.lit(None)).otherwise(F.array(col))
 
 
+def _required(col: Column, name: str) -> Column:
+    """``col``, failing whatever computes it at the first null."""
+    return F.when(col.isNull(), F.raise_error(F.lit(f"REQUIRED column {name} holds nulls"))).otherwise(col)
+
+
 def map_columns(df: DataFrame, deltas: Sequence[ColumnDelta], on_error: str = "error") -> DataFrame:
-    """Apply column deltas; see the module docstring for the order of the steps."""
+    """Apply column deltas; see the module docstring for the order of the steps.
+
+    A null in a column with mode REQUIRED fails the load that the result goes to.
+    """
     by_name = {d.name: d for d in deltas}
     source_cols = df.columns
     calculated = [d for d in deltas if d.expression is not None]
@@ -82,6 +90,8 @@ def map_columns(df: DataFrame, deltas: Sequence[ColumnDelta], on_error: str = "e
             col = _convert(col, spark_type(d.type), on_error)
         if d is not None and (d.mode or "").upper() == "REPEATED":
             col = _repeated(col)
+        if d is not None and (d.mode or "").upper() == "REQUIRED":
+            col = _required(col, d.target)
         target = d.target if d is not None else c
         meta = {"is_key": True} if d is not None and d.is_key else None
         cols.append(col.alias(target, metadata=meta) if meta else col.alias(target))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from flowload.functions.offsets import binlog_offset
 from flowload.operators import extract as ex
 from flowload.operators import load as ld
+from flowload.operators import sync
 from flowload.operators.mapping import ColumnDelta, map_columns
 from flowload.session import join_path, new_run_dir, read_table
 from flowload.sources.files import parse_delimited_lines, read_json_lines, write_json_lines
-from flowload.spec import DateRange, TableSpec
+from flowload.spec import DateRange, Epoch, RunningNumber, TableSpec
 
 
 def _orders(spark, source_dir):
@@ -225,6 +226,109 @@ def ads_rolling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return target.read()
 
 
+# ---------------------------------------------------------------------------------------------
+# runs with stored markers
+# ---------------------------------------------------------------------------------------------
+
+SYNC_RUNS = ["2025-05-01", "2025-06-01", "2025-07-01"]
+
+# The source has no row without increment field in a window; a failed run leaves its window to the next one.
+SYNCED_TABLES_SQL = """
+with recursive runs(n, run_at) as (values (1, timestamp '2025-05-01'), (2, timestamp '2025-06-01'), (3, timestamp '2025-07-01')),
+a(n, marker, ok, extracted) as (
+  select 0, timestamp '2025-01-01', true, cast(0 as bigint)
+  union all
+  select a.n + 1,
+         if((select count(*) from accounts where updated_at >= a.marker and updated_at < r.run_at and email_address is null) = 0, r.run_at, a.marker),
+         (select count(*) from accounts where updated_at >= a.marker and updated_at < r.run_at and email_address is null) = 0,
+         (select count(*) from accounts where updated_at >= a.marker and updated_at < r.run_at)
+  from a join runs r on r.n = a.n + 1)
+select run_at, 'accounts' as table_name, if(ok, 'succeeded', 'failed') as status, extracted as rows_extracted,
+       (select count(distinct account_id) from accounts where updated_at >= timestamp '2025-01-01' and updated_at < a.marker) as rows_after,
+       marker as next_marker from a join runs using (n)
+union all
+select run_at, 'shop_orders', 'succeeded',
+       (select count(*) from shop_orders where modified_on >= coalesce(b.before, timestamp '2025-01-01') and modified_on < run_at),
+       (select count(distinct order_id) from shop_orders where modified_on >= timestamp '2025-01-01' and modified_on < run_at), run_at
+from (select run_at, lag(run_at) over (order by run_at) as before from runs) b
+union all
+select run_at, 'tracked_changes', 'succeeded',
+       (select count(*) from tracked_changes where changed_at >= coalesce(b.before, timestamp '2025-01-01') and changed_at < run_at),
+       (select count(*) from tracked_changes where changed_at >= timestamp '2025-01-01' and changed_at < run_at), run_at
+from (select run_at, lag(run_at) over (order by run_at) as before from runs) b
+union all
+select run_at, 'account_versions', 'succeeded', (select count(*) from account_versions), (select count(*) from account_versions), null from runs
+"""
+
+
+def database_sync_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What three runs over four tables of a database did with each table.
+
+    Every table has its own way to extract and load. Accounts without e-mail address fail the
+    table, whose next run then starts from the old marker; the other tables are loaded all the same.
+    """
+    since = DateRange(start_date="2025-01-01")
+    # All settings are checked here, before a table is read.
+    specs = [TableSpec("accounts", "incremental", "updated_at", date_range=since, keys=("account_id",),
+                       columns=[ColumnDelta("email_address", mode="REQUIRED")]),
+             TableSpec("shop_orders", "incremental", "modified_on", date_range=since, keys=("order_id",)),
+             TableSpec("tracked_changes", "incremental", "changed_at", date_range=since, loading_mode="append"),
+             TableSpec("account_versions", loading_mode="overwrite")]
+    root = new_run_dir(spark, "database_sync")
+    sources = {spec.name: read_table(spark, source_dir, spec.name) for spec in specs}
+    targets = {spec.name: ld.Target(spark, join_path(root, spec.name), spec.name) for spec in specs}
+    done = [(ex.as_datetime(as_of), run.table_name, run.status, run.rows_extracted, run.rows_after, ex.as_datetime(run.marker))
+            for as_of in SYNC_RUNS for run in sync.run_tables(sources, targets, specs, as_of)[1]]
+    return spark.createDataFrame(done, "run_at timestamp_ntz, table_name string, status string, rows_extracted long, "
+                                       "rows_after long, next_marker timestamp_ntz")
+
+
+FORWARD_RUNS = [dt.datetime(2025, 3, 1), dt.datetime(2025, 5, 1), dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1)]
+
+FORWARD_RUNS_SQL = """
+with runs(run_no, run_at) as (values (1, timestamp '2025-03-01'), (2, timestamp '2025-05-01'), (3, timestamp '2025-06-01'),
+                                 (4, timestamp '2025-07-01')),
+seen as (select run_no, (select max(order_id) from shop_orders where created_on < run_at) as top from runs),
+marks as (select run_no, max(top) filter (run_no <> 3) over (order by run_no rows unbounded preceding) as mark from seen),
+numbers as (select o.order_id, min(r.run_no) as run_no
+            from shop_orders o join runs r on o.created_on < r.run_at left join marks m on m.run_no = r.run_no - 1
+            where r.run_no <> 3 and (m.mark is null or o.order_id > m.mark) group by o.order_id)
+select 'number' as flow, order_id, cast(run_no as integer) as run_no, order_id as field_value from numbers
+union all
+select 'epoch', order_id, cast(run_no as integer), modified_epoch from (
+  select order_id, modified_epoch, (select min(run_no) from runs where modified_epoch < epoch(run_at)) as run_no
+  from shop_orders where modified_epoch >= 1735689600) where run_no in (1, 2, 4)
+"""
+
+
+def forward_runs_with_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that two flows tracked forward in four runs, the third of which could not load.
+
+    The flow on the order number keeps its marker after the failure and catches up in the last run.
+    The flow on the epoch field has ``update_increment_on_failures``, so it passes that span over.
+    """
+    root = new_run_dir(spark, "forward_runs")
+    flows = [("number", "order_id", dict(running_number=RunningNumber())),
+             ("epoch", "modified_epoch", dict(epoch=Epoch(start_value=1735689600), update_increment_on_failures=True))]
+
+    def unreachable(*_) -> int:
+        raise ld.LoadError("the warehouse cannot be reached")
+
+    results = []
+    for flow, field, settings in flows:
+        spec = TableSpec("shop_orders", "incremental", "field_value", loading_mode="append", **settings)
+        target = ld.Target(spark, join_path(root, flow), flow)
+        for run_no, at in enumerate(FORWARD_RUNS, 1):
+            orders = _orders(spark, source_dir)
+            # The source as it was at the time of the run.
+            known = F.col("created_on") < ex.ts_lit(at) if flow == "number" else F.col(field) < int(at.replace(tzinfo=dt.timezone.utc).timestamp())
+            rows = orders.where(known).select(F.lit(flow).alias("flow"), "order_id", F.lit(run_no).alias("run_no"),
+                                              F.col(field).alias("field_value"))
+            sync.run_table(rows, target, spec, load=unreachable if run_no == 3 else sync.load_batch)
+        results.append(target.read())
+    return ld.union_all(results)
+
+
 # ---------------------------------------------------------------------------------------------
 # merge methods on the orders table
 # ---------------------------------------------------------------------------------------------

@@ -107,15 +107,13 @@ def required_mode_check(spark: SparkSession, source_dir: str) -> DataFrame:
     The report is computed in one scan and staged; when a column fails, the load is refused with
     an error naming the columns and the target stays empty. The output is the report.
     """
-    deltas = [ColumnDelta(c, mode="REQUIRED") for c in REQUIRED_COLUMNS]
-    mapped = map_columns(_accounts(spark, source_dir), deltas)
-    columns = [d.target for d in deltas]
+    accounts = _accounts(spark, source_dir)
     root = new_run_dir(spark, "required_mode_check")
-    report = ld.stage(required_report(mapped, columns), join_path(root, "report"))
+    report = ld.stage(required_report(accounts, REQUIRED_COLUMNS), join_path(root, "report"))
     target = ld.Target(spark, join_path(root, "target"), "accounts")
     try:
-        enforce_required(mapped, columns, report)
-        ld.load_append(target, mapped)
+        enforce_required(accounts, REQUIRED_COLUMNS, report)
+        ld.load_append(target, map_columns(accounts, [ColumnDelta(c, mode="REQUIRED") for c in REQUIRED_COLUMNS]))
     except MappingError:
         if target.exists():
             raise

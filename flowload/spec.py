@@ -264,6 +264,10 @@ class TableSpec:
     merge_method: Optional[str] = "merge"
     keys: Sequence[str] = field(default_factory=tuple)
     order_expression: Optional[str] = None
+    # Mapping deltas (``operators.mapping.ColumnDelta``); columns without one are taken as they are.
+    columns: Sequence = field(default_factory=tuple)
+    # The marker moves on after a failed run too, so what that run extracted is never loaded.
+    update_increment_on_failures: bool = False
 
     def __post_init__(self):
         self.validate()
@@ -300,6 +304,12 @@ class TableSpec:
             if self.merge_method not in MERGE_METHODS:
                 raise SpecError("merge_method", f"{self.merge_method!r} is not one of {MERGE_METHODS}")
 
+    @property
+    def order_by(self) -> Optional[list[str]]:
+        """Which of several rows of a key is the last: the order expression, else the increment field."""
+        order = self.order_expression or (None if self.is_custom_incremental else self.incremental_field)
+        return [order] if order else None
+
     @property
     def target_name(self) -> str:
         return self.target_table or self.name
