@@ -226,6 +226,42 @@ def ads_rolling_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return target.read()
 
 
+# ---------------------------------------------------------------------------------------------
+# a source that changes its columns
+# ---------------------------------------------------------------------------------------------
+
+DRIFTED_ORDERS_SQL = """
+with latest as (select * from (
+  select *, row_number() over (partition by order_id
+            order by cast(regexp_extract(log_file, '[^.]*$') as integer) desc, log_pos desc) as rn
+  from order_changes where op in ('c', 'u', 'r')) where rn = 1),
+stored as (select order_id, account_id, status, amount, created_on, if(created_on < timestamp '2025-01-01', null, currency) as currency
+           from shop_orders where created_on is not null)
+select coalesce(s.order_id, l.order_id) as order_id, if(l.order_id is null, s.account_id, l.account_id) as account_id,
+       if(l.order_id is null, s.status, l.status) as status,
+       cast(if(l.order_id is null, s.amount, l.amount) as decimal(18, 4)) as amount, s.created_on, s.currency,
+       cast(date_trunc('month', s.created_on) as date) as created_month
+from stored s full join latest l on s.order_id = l.order_id
+"""
+
+
+def orders_schema_drift_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One month-partitioned orders target through four loads while the source gains a column and widens a type."""
+    orders = _orders(spark, source_dir).withColumn("created_month", F.trunc("created_on", "month"))
+    first = ["order_id", "account_id", "status", "amount", "created_on", "created_month"]
+    target = ld.Target(spark, join_path(new_run_dir(spark, "orders_schema_drift"), "target"), "shop_orders")
+
+    def created(lo, hi) -> DataFrame:
+        return ex.extract_range(orders, "created_on", lo and ex.ts_lit(lo), hi and ex.ts_lit(hi))
+
+    ld.load_overwrite(target, created(None, "2025-01-01").select(first), partition_by=["created_month"])
+    ld.load_append(target, created("2025-01-01", "2025-04-01").select(*first, "currency"))
+    wider = created("2025-04-01", None).withColumn("amount", F.col("amount").cast("decimal(18,4)"))
+    ld.load_append(target, wider.select(*first, "currency"))
+    ld.load_merge(target, change_batch(spark, source_dir).drop("modified_on"), ["order_id"])
+    return target.read().select("order_id", "account_id", "status", "amount", "created_on", "currency", "created_month")
+
+
 # ---------------------------------------------------------------------------------------------
 # runs with stored markers
 # ---------------------------------------------------------------------------------------------

@@ -53,6 +53,7 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 QUERY_ID = "sql.streaming.queryId"
 
 
@@ -170,13 +171,26 @@ def change_state(target: Target, keys: Sequence[str], payload: Sequence[str], op
 def latest_by_key(stream: DataFrame, keys: Sequence[str], seq: Column, payload: Sequence[str],
                   op: str = "op") -> DataFrame:
     """Streaming aggregation keeping, in the state store, each key's event with the greatest
-    offset seen so far; an older event arriving later loses the ``max`` and is dropped."""
+    offset seen so far; an older event arriving later loses the ``max`` and is dropped.
+
+    The keys' state is kept by RocksDB on the executors' disks, so it may be larger than their
+    memory; ``latest_state`` reads it. What the stream emits never goes back to an older offset.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     row = F.struct(seq.alias("s"), F.col(op).alias("op"), *[F.col(c) for c in payload])
     return (stream.groupBy(*keys).agg(F.max(row).alias("_w"))
             .select(*keys, F.col("_w.op").alias(op), *[F.col(f"_w.{c}").alias(c) for c in payload],
                     F.col("_w.s").alias(cdc.SEQ)))
 
 
+def latest_state(spark: SparkSession, checkpoint: str, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
+    """What a ``latest_by_key`` stream has in its state store after its last batch: one row per key
+    with its winning event, deleted keys included (``cdc.live_rows`` hides them)."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys], F.col("value.max.op").alias(op),
+                        *[F.col(f"value.max.{c}").alias(c) for c in payload], F.col("value.max.s").alias(cdc.SEQ))
+
+
 def current_by_key(updates: DataFrame, keys: Sequence[str], payload: Sequence[str], op: str = "op") -> DataFrame:
     """Current rows from the stored state updates of ``latest_by_key``: the greatest offset per
     key, tombstones hidden."""

@@ -132,7 +132,8 @@ def test_type_names():
 def test_widening_only():
     assert is_widening(T.IntegerType(), T.LongType())
     assert is_widening(T.LongType(), T.DecimalType(38, 9))
-    assert is_widening(T.DecimalType(12, 2), T.DoubleType())
+    assert is_widening(T.DecimalType(12, 2), T.DoubleType()) and is_widening(T.IntegerType(), T.DoubleType())
+    assert not is_widening(T.LongType(), T.DoubleType()) and not is_widening(T.DecimalType(20, 2), T.DoubleType())
     assert is_widening(T.DateType(), T.StringType())
     assert not is_widening(T.LongType(), T.IntegerType())
     assert not is_widening(T.DecimalType(12, 2), T.DecimalType(10, 2))

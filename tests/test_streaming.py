@@ -92,6 +92,8 @@ def test_state_store_latest_per_key(spark, folders):
                          output_mode="update")
     got = {r.id: (r.op, r.v) for r in sm.current_by_key(Target(spark, root).read(), ["id"], ["v"]).collect()}
     assert got == {k: (e[2], e[4]) for k, e in brute_latest(EVENTS).items() if e[2] != "d"}
+    state = sm.latest_state(spark, checkpoint, ["id"], ["v"])
+    assert {r.id: (r.op, r.v) for r in state.collect()} == {k: (e[2], e[4]) for k, e in brute_latest(EVENTS).items()}
 
 
 def test_dropped_files_are_read_once(spark, folders):
