@@ -19,8 +19,9 @@ MIN_WORDS = 20
 MIN_LINE_WORDS = 3
 # A window's key is the smallest hash of so many neighbouring words in it.
 KEY_WORDS = 6
-# Bits of each table of keys: 16 MiB for any number of texts. A full table costs time, not results.
-KEY_BITS = 27
+# The tables of keys have a bit for about so many bytes of text, up to 128 MiB. A full table costs time, not results.
+BYTES_A_BIT = 8
+MIN_KEY_BITS, MAX_KEY_BITS = 16, 30
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _WORDS = re.compile(r"[^ \t\n\r\v\f]+").finditer
@@ -65,51 +66,64 @@ def window_runs(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return windows, keys[first], np.add.reduceat(windows, first), first, np.diff(np.r_[first, len(keys)])
 
 
+def unit_digests(whole_lines: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Digests of the lines, and the sentences with theirs. Lines have a seed, so that a line is only equal to a line."""
+    sentences = [part for line in whole_lines for part in _SENTENCES(line)]
+    return (np.fromiter((xxh3_64_intdigest(line, 1) for line in whole_lines), np.uint64, len(whole_lines)),
+            sentences, np.fromiter(map(xxh3_64_intdigest, sentences), np.uint64, len(sentences)))
+
+
 def key_tables(docs: DataFrame, text_col: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of the keys that more than one run has, and of those whose runs differ."""
+    """Bit tables of the keys that more than one run has, and of those whose runs differ.
+
+    Lines and sentences that occur more than once are in the first table too, by their digests.
+    """
+    letters = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = min(MAX_KEY_BITS, max(MIN_KEY_BITS, (letters // BYTES_A_BIT).bit_length()))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 keys, digests = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
                 for text in part:
-                    _, key, digest, _, count = window_runs(word_hashes(lines(text)), length)
+                    whole_lines = lines(text)
+                    _, key, digest, _, count = window_runs(word_hashes(whole_lines), length)
                     # A run this long can repeat itself, so its windows are compared one by one.
                     long = count > length
-                    keys += [key, key[long]]
-                    digests += [digest, ~digest[long]]
+                    of_lines, _, of_sentences = unit_digests(whole_lines)
+                    keys += [key, key[long], of_lines, of_sentences]
+                    digests += [digest, ~digest[long], of_lines, of_sentences]
                 yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(digests).view(np.int64)],
                                       names=["key", "run"])
 
     found = (docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(runs, "key long, run long")
              .groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1"))
     bit = "shiftleft(1L, cast(key & 63 AS int))"
-    cells = (found.groupBy(F.expr(f"shiftright(key & {(1 << KEY_BITS) - 1}, 6)").alias("cell"))
+    cells = (found.groupBy(F.expr(f"shiftright(key & {(1 << bits) - 1}, 6)").alias("cell"))
              .agg(F.expr(f"bit_or({bit})").alias("shared"), F.expr(f"bit_or(if(low = high, 0L, {bit}))").alias("mixed")).toArrow())
-    tables = np.zeros((2, 1 << (KEY_BITS - 6)), np.uint64)
+    tables = np.zeros((2, 1 << (bits - 6)), np.uint64)
     for table, name in zip(tables, ("shared", "mixed")):
         table[cells["cell"].to_numpy()] = cells[name].to_numpy().view(np.uint64)
     return tables[0], tables[1]
 
 
 def in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
-    cells = (keys & np.uint64((1 << KEY_BITS) - 1)) >> np.uint64(6)
+    cells = (keys & np.uint64(64 * len(table) - 1)) >> np.uint64(6)
     return (table[cells.astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
               min_line_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first word, number of words and whether it is a whole line, of every line and sentence
-    and of what may be repeated besides: whole runs of windows where all runs with their key are
-    equal, otherwise single windows."""
+    """Digest, first word, number of words and whether it is a whole line, of all that may be
+    repeated: lines, sentences, whole runs of windows where all runs with their key are equal, and
+    otherwise single windows."""
     whole_lines = lines(text)
     line_first, line_sizes = counted(whole_lines)
-    # Seeded, so that a line is only equal to a line.
-    line_digests = np.fromiter((xxh3_64_intdigest(line, 1) for line in whole_lines), np.uint64, len(whole_lines))
-    enough = line_sizes >= min_line_words
-    sentences = [part for line in whole_lines for part in _SENTENCES(line)]
+    line_digests, sentences, own = unit_digests(whole_lines)
+    enough = (line_sizes >= min_line_words) & in_table(line_digests, tables[0])
     own_first, own_sizes = counted(sentences)
-    own = np.fromiter(map(xxh3_64_intdigest, sentences), np.uint64, len(sentences))
+    again = in_table(own, tables[0])
+    own, own_first, own_sizes = own[again], own_first[again], own_sizes[again]
     windows, keys, runs, first, count = window_runs(word_hashes(whole_lines), length)
     mixed = in_table(keys, tables[1])
     whole = in_table(keys, tables[0]) & ~mixed
@@ -168,18 +182,19 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     its text count as one document: both keep what is first in either. Rows without identifier come
     first. A column of ``docs`` named like ``spans`` is replaced.
 
-    Windows are compared only where their key, a hash of a few of their words, occurs again. Counts per digest are combined
-    before the shuffle, and the join back splits digests that very many documents share. Two
+    Lines and sentences are compared only where their digest occurs again, and windows where their
+    key, a hash of a few of their words, does. Counts per digest are combined before the shuffle, and the join back splits digests that very many documents share. Two
     different stretches share a 64-bit digest by chance about once in 10^19 pairs.
     """
     prepare_workers(docs.sparkSession)
-    tables = key_tables(docs, text_col, min_words)
+    # Sent once to each Python worker, and not with every task.
+    tables = docs.sparkSession.sparkContext.broadcast(key_tables(docs, text_col, min_words))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for part in text_slices(batch.column(2)):
-                found = [stretches(text, tables, min_words, min_line_words) for text in part]
+                found = [stretches(text, tables.value, min_words, min_line_words) for text in part]
                 take = pa.array(np.repeat(np.arange(start, start + len(part)), [len(f[0]) for f in found]))
                 start += len(part)
                 hashes, places, sizes, whole = (np.concatenate(x) for x in zip(*found))
@@ -203,6 +218,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .where("body IS NOT NULL")
              .mapInArrow(digests, "id long, row long, digest long, place int, size int, line boolean"))
     found = stored(found, "stretches")
+    tables.destroy()
     first = (found.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
     repeats = (found.join(first, "digest").where(f"row != first_row OR place >= first_place + least(size, {int(min_words)})")
