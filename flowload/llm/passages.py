@@ -113,10 +113,12 @@ def in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
-              min_line_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first word, number of words and whether it is a whole line, of all that may be
-    repeated: lines, sentences, whole runs of windows where all runs with their key are equal, and
-    otherwise single windows."""
+              min_line_words: int) -> tuple[np.ndarray, ...]:
+    """Digest, first word, number of words, whether it is a whole line and number of own windows, of
+    all that may be repeated: lines, sentences and runs of windows; then the digests of those windows.
+
+    A run has windows of its own where other runs with its key differ, so that a part of it may be repeated.
+    """
     whole_lines = lines(text)
     line_first, line_sizes = counted(whole_lines)
     line_digests, sentences, own = unit_digests(whole_lines)
@@ -126,12 +128,13 @@ def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
     own, own_first, own_sizes = own[again], own_first[again], own_sizes[again]
     windows, keys, runs, first, count = window_runs(word_hashes(whole_lines), length)
     mixed = in_table(keys, tables[1])
-    whole = in_table(keys, tables[0]) & ~mixed
-    single = np.flatnonzero(np.repeat(mixed, count))
-    digests = np.concatenate([line_digests[enough], own, runs[whole], windows[single]]).view(np.int64)
-    return (digests, np.concatenate([line_first[enough], own_first, first[whole], single]),
-            np.concatenate([line_sizes[enough], own_sizes, count[whole] + length - 1, np.full(len(single), length)]),
-            np.arange(len(digests)) < enough.sum())
+    kept = in_table(keys, tables[0]) | mixed
+    inner = np.where(mixed, count, 0)
+    digests = np.concatenate([line_digests[enough], own, runs[kept]]).view(np.int64)
+    units = enough.sum() + len(own)
+    return (digests, np.concatenate([line_first[enough], own_first, first[kept]]),
+            np.concatenate([line_sizes[enough], own_sizes, count[kept] + length - 1]), np.arange(len(digests)) < enough.sum(),
+            np.r_[np.zeros(units, np.int64), inner[kept]], windows[np.repeat(mixed, count)].view(np.int64))
 
 
 def cut_repeats(text: str, repeated: list[dict], min_words: int) -> tuple[str, list[dict]]:
@@ -197,10 +200,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 found = [stretches(text, tables.value, min_words, min_line_words) for text in part]
                 take = pa.array(np.repeat(np.arange(start, start + len(part)), [len(f[0]) for f in found]))
                 start += len(part)
-                hashes, places, sizes, whole = (np.concatenate(x) for x in zip(*found))
+                hashes, places, sizes, whole, counts, windows = (np.concatenate(x) for x in zip(*found))
+                ends = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
                 yield pa.record_batch([batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes),
                                        pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                                       pa.array(whole)], names=["id", "row", "digest", "place", "size", "line"])
+                                       pa.array(whole), pa.ListArray.from_arrays(ends, pa.array(windows))],
+                                      names=["id", "row", "digest", "place", "size", "line", "windows"])
 
     @F.arrow_udf("struct<text:string,spans:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -216,12 +221,24 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     found = (docs.select(F.col(id_col).cast("long").alias("id"), key.alias("row"), F.col(text_col).alias("body"))
              .where("body IS NOT NULL")
-             .mapInArrow(digests, "id long, row long, digest long, place int, size int, line boolean"))
+             .mapInArrow(digests, "id long, row long, digest long, place int, size int, line boolean, windows array<long>"))
     found = stored(found, "stretches")
     tables.destroy()
-    first = (found.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
-    repeats = (found.join(first, "digest").where(f"row != first_row OR place >= first_place + least(size, {int(min_words)})")
+
+    def beside_first(rows: DataFrame) -> DataFrame:
+        """The rows with the earliest place of their digest, and whether it lies before them without overlap."""
+        first = (rows.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
+        later = F.expr(f"coalesce(row != first_row OR place >= first_place + least(size, {int(min_words)}), false)")
+        return rows.join(first, "digest", "left").withColumn("later", later)
+
+    # A run that stands earlier as a whole needs no look at its windows, so near copies compare few of them.
+    single = (beside_first(found).where("NOT later AND size(windows) > 0")
+              .select("id", "row", "place", F.posexplode("windows").alias("at", "digest"))
+              .select("id", "row", "digest", (F.col("place") + F.col("at")).alias("place"), F.lit(min_words).alias("size"), F.lit(False).alias("line")))
+    places = ["row", "place", "size", "line"]
+    repeats = (beside_first(found.drop("windows")).where("later").select(*places)
+               .unionByName(beside_first(stored(single, "windows")).where("later").select(*places))
                .groupBy("row").agg(F.collect_set(F.struct("place", "size", "line")).alias("places")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),
