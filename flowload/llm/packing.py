@@ -39,8 +39,9 @@ class WordIds(dict):
     would make them.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
@@ -53,19 +54,19 @@ class WordIds(dict):
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED_WORDS:
+        if len(word) <= REMEMBERED_BYTES and len(self) < self.remembered:
             self[word] = found
         return found
 
 
 @lru_cache(maxsize=1)
-def word_ids(folder: Optional[str], name: str) -> WordIds:
+def word_ids(folder: Optional[str], name: str, remembered: int = REMEMBERED_WORDS) -> WordIds:
     """Loaded once per worker; the folder defaults to the worker's own TOKENIZER_DIR."""
-    return WordIds(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+    return WordIds(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), remembered)
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
-                 tokenizer_dir: Optional[str] = None, with_ids: bool = False) -> DataFrame:
+                 tokenizer_dir: Optional[str] = None, with_ids: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's tokens, ended by ``END_OF_DOCUMENT`` and cut only if longer than ``size``.
 
     Returns identifier, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
@@ -76,7 +77,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     @F.arrow_udf("array<struct<length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        table, rows = word_ids(tokenizer_dir, TOKENIZER_FILE), []
+        table, rows = word_ids(tokenizer_dir, TOKENIZER_FILE, remembered), []
         for part in text_slices(texts):
             for text in part:
                 ids = b"".join([table[w] for w in (text or "").encode().lower().split()]) + end
@@ -194,10 +195,11 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
-                   tokenizer_dir: Optional[str] = None, with_ids: bool = False) -> DataFrame:
+                   tokenizer_dir: Optional[str] = None, with_ids: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """All documents packed into as few sequences of at most ``size`` tokens as the search finds.
 
     One row per piece, as ``token_pieces`` gives it, with its sequence and its place there. Equal
-    and repeated rows are packed one by one; an empty table gives no rows.
+    and repeated rows are packed one by one; an empty table gives no rows. Each Python worker keeps
+    the ids of so many ``remembered`` words: fewer take less memory and more time.
     """
-    return pack(stored(token_pieces(docs, id_col, text_col, size, tokenizer_dir, with_ids), "token-pieces"), size)
+    return pack(stored(token_pieces(docs, id_col, text_col, size, tokenizer_dir, with_ids, remembered), "token-pieces"), size)

@@ -22,6 +22,8 @@ KEY_WORDS = 6
 # The tables of keys have a bit for about so many bytes of text, up to 128 MiB. A full table costs time, not results.
 BYTES_A_BIT = 8
 MIN_KEY_BITS, MAX_KEY_BITS = 16, 30
+# A stretch of words is one number: its first word, its number of words, and whether it is a whole line.
+PLACE, SIZE = "shiftright({0}, 32)", "shiftright({0} & 4294967295L, 1)"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _WORDS = re.compile(r"[^ \t\n\r\v\f]+").finditer
@@ -124,7 +126,8 @@ def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
     line_digests, sentences, own = unit_digests(whole_lines)
     enough = (line_sizes >= min_line_words) & in_table(line_digests, tables[0])
     own_first, own_sizes = counted(sentences)
-    again = in_table(own, tables[0])
+    # A longer sentence is found by the windows in it.
+    again = in_table(own, tables[0]) & (own_sizes < length)
     own, own_first, own_sizes = own[again], own_first[again], own_sizes[again]
     windows, keys, runs, first, count = window_runs(word_hashes(whole_lines), length)
     mixed = in_table(keys, tables[1])
@@ -137,18 +140,18 @@ def stretches(text: str, tables: tuple[np.ndarray, np.ndarray], length: int,
             np.r_[np.zeros(units, np.int64), inner[kept]], windows[np.repeat(mixed, count)].view(np.int64))
 
 
-def cut_repeats(text: str, repeated: list[dict], min_words: int) -> tuple[str, list[dict]]:
+def cut_repeats(text: str, repeated: list[int], min_words: int) -> tuple[str, list[dict]]:
     """The text without repeated lines and runs of at least ``min_words`` repeated words, and the
     removed spans.
 
-    ``repeated`` has the first word (``place``) and the number of words (``size``) of stretches, and
-    whether each is a whole ``line``.
+    ``repeated`` has stretches of words, see ``PLACE`` and ``SIZE``.
     Whole lines go with their line end; inside a line the white space on one side of a run goes too.
     """
     words = [found.span() for found in _WORDS(text)]
     marks = bytearray(len(words))
-    for r in sorted(repeated, key=lambda r: r["line"]):
-        marks[r["place"]:r["place"] + r["size"]] = (b"l" if r["line"] else b"x") * r["size"]
+    for spot in sorted(repeated, key=lambda spot: spot & 1):
+        place, size = spot >> 32, (spot & 0xFFFFFFFF) >> 1
+        marks[place:place + size] = (b"l" if spot & 1 else b"x") * size
     spans, kept, at = [], [], 0
     runs = [found.span() for found in _MARKED(marks)]
     removed = [part for a, b in runs
@@ -203,9 +206,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 hashes, places, sizes, whole, counts, windows = (np.concatenate(x) for x in zip(*found))
                 ends = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
                 yield pa.record_batch([batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes),
-                                       pa.array(places.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                                       pa.array(whole), pa.ListArray.from_arrays(ends, pa.array(windows))],
-                                      names=["id", "row", "digest", "place", "size", "line", "windows"])
+                                       pa.array(places << 32 | sizes << 1 | whole), pa.ListArray.from_arrays(ends, pa.array(windows))],
+                                      names=["id", "row", "digest", "spot", "windows"])
 
     @F.arrow_udf("struct<text:string,spans:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -221,29 +223,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     found = (docs.select(F.col(id_col).cast("long").alias("id"), key.alias("row"), F.col(text_col).alias("body"))
              .where("body IS NOT NULL")
-             .mapInArrow(digests, "id long, row long, digest long, place int, size int, line boolean, windows array<long>"))
+             .mapInArrow(digests, "id long, row long, digest long, spot long, windows array<long>"))
     found = stored(found, "stretches")
     tables.destroy()
 
     def beside_first(rows: DataFrame) -> DataFrame:
         """The rows with the earliest place of their digest, and whether it lies before them without overlap."""
-        first = (rows.groupBy("digest").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n"))
-                 .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
-        later = F.expr(f"coalesce(row != first_row OR place >= first_place + least(size, {int(min_words)}), false)")
+        first = (rows.groupBy("digest").agg(F.min(F.struct("id", "row", "spot")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.spot").alias("first_spot")))
+        later = F.expr(f"""coalesce(row != first_row OR {PLACE.format('spot')} >= {PLACE.format('first_spot')}
+                                    + least({SIZE.format('spot')}, {int(min_words)}), false)""")
         return rows.join(first, "digest", "left").withColumn("later", later)
 
     # A run that stands earlier as a whole needs no look at its windows, so near copies compare few of them.
     single = (beside_first(found).where("NOT later AND size(windows) > 0")
-              .select("id", "row", "place", F.posexplode("windows").alias("at", "digest"))
-              .select("id", "row", "digest", (F.col("place") + F.col("at")).alias("place"), F.lit(min_words).alias("size"), F.lit(False).alias("line")))
-    places = ["row", "place", "size", "line"]
-    repeats = (beside_first(found.drop("windows")).where("later").select(*places)
-               .unionByName(beside_first(stored(single, "windows")).where("later").select(*places))
-               .groupBy("row").agg(F.collect_set(F.struct("place", "size", "line")).alias("places")))
+              .select("id", "row", F.expr(PLACE.format("spot")).alias("place"), F.posexplode("windows").alias("at", "digest"))
+              .select("id", "row", "digest", F.expr(f"shiftleft(place + at, 32) | {2 * int(min_words)}L").alias("spot")))
+    repeats = (beside_first(found.drop("windows")).where("later").select("row", "spot")
+               .unionByName(beside_first(stored(single, "windows")).where("later").select("row", "spot"))
+               .groupBy("row").agg(F.collect_set("spot").alias("spots")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),
                         F.col(text_col).alias("body"), key.alias("row"))
-    done = whole.join(repeats, "row", "left").select("other", cut("body", "places").alias("cut"))
+    done = whole.join(repeats, "row", "left").select("other", cut("body", "spots").alias("cut"))
     columns = [F.col("cut.text").alias(c) if c == text_col else F.col("other")[c].alias(c)
                for c in docs.columns if c != spans]
     return done.select(*columns, F.col("cut.spans").alias(spans))
