@@ -42,7 +42,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
-    return packing.pack_documents(docs, with_ids=True)
+    # The workers still hold memory of the stages before.
+    return packing.pack_documents(docs, with_ids=True, remembered=300_000)
 
 
 STAGES = [
