@@ -95,10 +95,11 @@ def key_tables(docs: DataFrame, text_col: str, length: int) -> tuple[np.ndarray,
                     of_lines, _, of_sentences = unit_digests(whole_lines)
                     keys += [key, key[long], of_lines, of_sentences]
                     digests += [digest, ~digest[long], of_lines, of_sentences]
-                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(digests).view(np.int64)],
+                # Half of a digest is enough to tell the runs of one key apart.
+                yield pa.record_batch([np.concatenate(keys).view(np.int64), (np.concatenate(digests) >> np.uint64(32)).astype(np.uint32).view(np.int32)],
                                       names=["key", "run"])
 
-    found = (docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(runs, "key long, run long")
+    found = (docs.select(text_col).where(F.col(text_col).isNotNull()).mapInArrow(runs, "key long, run int")
              .groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1"))
     bit = "shiftleft(1L, cast(key & 63 AS int))"
     cells = (found.groupBy(F.expr(f"shiftright(key & {(1 << bits) - 1}, 6)").alias("cell"))
@@ -227,20 +228,25 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found = stored(found, "stretches")
     tables.destroy()
 
-    def beside_first(rows: DataFrame) -> DataFrame:
-        """The rows with the earliest place of their digest, and whether it lies before them without overlap."""
-        first = (rows.groupBy("digest").agg(F.min(F.struct("id", "row", "spot")).alias("first"), F.count("*").alias("n"))
-                 .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.spot").alias("first_spot")))
+    def first_places(rows: DataFrame, name: str) -> DataFrame:
+        """The earliest place of every digest that occurs again."""
+        return stored(rows.groupBy("digest").agg(F.min(F.struct("id", "row", "spot")).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.spot").alias("first_spot")), name)
+
+    def beside_first(rows: DataFrame, first: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows, and whether the earliest place of their digest lies before them without overlap."""
         later = F.expr(f"""coalesce(row != first_row OR {PLACE.format('spot')} >= {PLACE.format('first_spot')}
                                     + least({SIZE.format('spot')}, {int(min_words)}), false)""")
-        return rows.join(first, "digest", "left").withColumn("later", later)
+        return rows.join(first, "digest", how).withColumn("later", later)
 
+    first = first_places(found, "first-places")
     # A run that stands earlier as a whole needs no look at its windows, so near copies compare few of them.
-    single = (beside_first(found).where("NOT later AND size(windows) > 0")
+    single = (beside_first(found.where("size(windows) > 0"), first, "left").where("NOT later")
               .select("id", "row", F.expr(PLACE.format("spot")).alias("place"), F.posexplode("windows").alias("at", "digest"))
               .select("id", "row", "digest", F.expr(f"shiftleft(place + at, 32) | {2 * int(min_words)}L").alias("spot")))
-    repeats = (beside_first(found.drop("windows")).where("later").select("row", "spot")
-               .unionByName(beside_first(stored(single, "windows")).where("later").select("row", "spot"))
+    single = stored(single, "windows")
+    repeats = (beside_first(found, first).where("later").select("row", "spot")
+               .unionByName(beside_first(single, first_places(single, "first-windows")).where("later").select("row", "spot"))
                .groupBy("row").agg(F.collect_set("spot").alias("spots")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),
