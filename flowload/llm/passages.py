@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
 from flowload.llm.substrings import sliding_least
-from flowload.llm.tables import prepare_workers, stored, text_slices
+from flowload.llm.tables import free_shuffles, prepare_workers, stored, text_slices
 
 # Repeated stretches are removed only where neighbours together have this many words.
 MIN_WORDS = 20
@@ -227,6 +227,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .mapInArrow(digests, "id long, row long, digest long, spot long, windows array<long>"))
     found = stored(found, "stretches")
     tables.destroy()
+    free_shuffles(docs.sparkSession)
 
     def first_places(rows: DataFrame, name: str) -> DataFrame:
         """The earliest place of every digest that occurs again."""
@@ -245,8 +246,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .select("id", "row", F.expr(PLACE.format("spot")).alias("place"), F.posexplode("windows").alias("at", "digest"))
               .select("id", "row", "digest", F.expr(f"shiftleft(place + at, 32) | {2 * int(min_words)}L").alias("spot")))
     single = stored(single, "windows")
+    first_windows = first_places(single, "first-windows")
+    free_shuffles(docs.sparkSession)
     repeats = (beside_first(found, first).where("later").select("row", "spot")
-               .unionByName(beside_first(single, first_places(single, "first-windows")).where("later").select("row", "spot"))
+               .unionByName(beside_first(single, first_windows).where("later").select("row", "spot"))
                .groupBy("row").agg(F.collect_set("spot").alias("spots")))
     # The columns travel as one struct, so none of them can clash with the names used here.
     whole = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("other"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from typing import Iterator
 
 import pyarrow as pa
@@ -34,6 +35,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once a garbage collection of the driver finds that nothing refers to them, which a
+    driver with much memory may not have for hours. Call it between stored steps that shuffle much.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def text_slices(texts: pa.Array) -> Iterator[list]:
     """The texts as lists of Python strings, ``SLICE_ROWS`` at a time; null stays None."""
     for start in range(0, len(texts), SLICE_ROWS):
