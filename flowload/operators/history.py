@@ -109,3 +109,64 @@ def revision_lag(rows: DataFrame, keys: Sequence[str], day: str, pulled: str, fi
     value = F.sum("_sum").over(so_far)
     return changed.select("lag_days", F.sum("_figures").over(so_far).alias("figures"), "revised", value.alias(figure),
                           F.try_divide(value, total).alias("share"))
+
+
+def spans_that_count(versions: DataFrame, keys: Sequence[str], rank: Sequence[str], until: Column,
+                     valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Which version of each key counts when: ``keys``, ``rank`` columns, ``span_start``, ``span_end``.
+
+    Of overlapping versions the one that started last counts, then the one with the greatest ``rank``
+    columns (null is least); an earlier one counts again after a later one has ended. Open versions
+    end at ``until``; versions that end before they start never count, and repeated ones count once.
+    The versions of a key travel as one array, which should fit into a row.
+    """
+    end = F.coalesce(valid_to, until)
+    known = (versions.where(F.col(valid_from) < end).groupBy(*keys)
+             .agg(F.collect_set(F.struct(F.struct(valid_from, *rank).alias("own"), end.alias("end"))).alias("_versions")))
+    edges = F.array_sort(F.array_distinct(F.concat(F.transform("_versions", lambda v: v["own"][valid_from]),
+                                                   F.transform("_versions", lambda v: v["end"]))))
+    pairs = F.arrays_zip(F.slice("_edges", 1, F.size("_edges") - 1).alias("start"), F.slice("_edges", 2, F.size("_edges") - 1).alias("end"))
+    spans = (known.withColumn("_edges", edges).select(*keys, "_versions", F.explode(pairs).alias("_span"))
+             .select(*keys, "_versions", F.col("_span.start").alias("span_start"), F.col("_span.end").alias("span_end")))
+    holding = F.filter("_versions", lambda v: (v["own"][valid_from] <= F.col("span_start")) & (F.col("span_start") < v["end"]))
+    best = F.array_max(F.transform(holding, lambda v: v["own"]))
+    return (spans.withColumn("_best", best).where("_best IS NOT NULL")
+            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rank], "span_start", "span_end"))
+
+
+def months_of(start: Column, end: Column) -> Column:
+    """First days of the months that a span touches, as an array."""
+    return F.sequence(F.trunc(start, "month"), F.to_date(end), F.expr("interval 1 month"))
+
+
+def uncovered_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The gaps between the spans of each key: ``keys``, ``gap_start``, ``gap_end``.
+
+    Spans may overlap, touch and repeat; empty ones count for nothing. They are compared within the
+    month they start in, and only the latest end of each month is carried over to the next ones, so
+    a key with very many spans is spread over as many tasks as it has months.
+    """
+    keys = list(keys)
+    rows = spans.where(F.col(start) < F.col(end)).select(*keys, F.trunc(start, "month").alias("_m"), F.col(start).alias("_s"), F.col(end).alias("_e"))
+    earlier = Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, "_m").agg(F.max("_e").alias("_last")).select(*keys, "_m", F.max("_last").over(earlier).alias("_carried"))
+    inside = Window.partitionBy(*keys, "_m").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.max("_e").over(inside), F.col("_carried"))
+    return (rows.join(carried, [*keys, "_m"]).withColumn("_covered", covered).where(F.col("_covered") < F.col("_s"))
+            .select(*keys, F.col("_covered").alias("gap_start"), F.col("_s").alias("gap_end")))
+
+
+def with_overlaps(gaps: DataFrame, spans: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """``gaps`` with the number of ``spans`` of the same key that share more than a boundary with each.
+
+    Both sides meet by the months they touch, and a pair counts only in the first month of both.
+    """
+    keys, edges = list(keys), ["gap_start", "gap_end"]
+    left = gaps.select(*keys, *edges, F.explode(months_of(F.col("gap_start"), F.col("gap_end"))).alias("_m"))
+    right = (spans.where(F.col(start) < F.col(end))
+             .select(*keys, F.col(start).alias("_s"), F.col(end).alias("_e"), F.explode(months_of(F.col(start), F.col(end))).alias("_m")))
+    met = (left.join(right, [*keys, "_m"])
+           .where((F.col("_s") < F.col("gap_end")) & (F.col("gap_start") < F.col("_e"))
+                  & (F.col("_m") == F.greatest(F.trunc("_s", "month"), F.trunc("gap_start", "month"))))
+           .groupBy(*keys, *edges).agg(F.count(F.lit(1)).alias(name)))
+    return gaps.join(met, [*keys, *edges], "left").select(*keys, *edges, F.coalesce(name, F.lit(0)).cast("long").alias(name))

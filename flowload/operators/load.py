@@ -37,7 +37,7 @@ class LoadError(RuntimeError):
 @dataclass(frozen=True)
 class Version:
     version: int
-    kind: str  # full | append | link | note
+    kind: str  # full | append | link | note | removed
     path: str
     info: Optional[str] = None
 
@@ -58,6 +58,7 @@ class Target:
         self.root = root.rstrip("/")
         self.name = name or self.root.rsplit("/", 1)[-1]
         self._versions: Optional[list[Version]] = None
+        self._written: set[str] = set()
 
     # -- versions -------------------------------------------------------------------------
     def versions(self) -> list[Version]:
@@ -89,10 +90,26 @@ class Target:
 
     def live_versions(self) -> list[Version]:
         """The newest full version and the appends after it."""
-        versions = [v for v in self.versions() if v.kind != "note"]
+        versions = [v for v in self.versions() if v.kind not in ("note", "removed")]
         base = max((i for i, v in enumerate(versions) if v.kind in ("full", "link")), default=0)
         return versions[base:]
 
+    def as_of(self, version: int) -> "Target":
+        """The target as it was after ``version``, for reading only."""
+        if version not in [v.version for v in self.versions() if v.kind != "removed"]:
+            raise LoadError(f"{self.name} has no version {version}")
+        earlier = Target(self.spark, self.root, self.name)
+        earlier._versions = [v for v in self.versions() if v.version <= version]
+        return earlier
+
+    def forget(self, version: Version) -> None:
+        """Let no reader use the files of ``version`` any more; what was recorded with it stays."""
+        self._commit(version.version, "removed", version.path, version.details)
+
+    def has_written(self, path: str) -> bool:
+        """Whether this object has written the files at ``path``."""
+        return any(path == own or path.startswith(own + "/") for own in self._written)
+
     def live_paths(self) -> list[str]:
         return [v.path for v in self.live_versions()]
 
@@ -182,6 +199,7 @@ class Target:
 
     def write_files(self, df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     rows_per_file: Optional[int] = None, sort_within: Sequence[str] = ()) -> str:
+        self._written.add(path)
         writer_df = spread_by_partition(df, partition_by) if partition_by else df
         writer_df = writer_df.sortWithinPartitions(*sort_within) if sort_within else writer_df
         writer = writer_df.write.mode("overwrite")
@@ -202,7 +220,9 @@ class Target:
         return self._commit(self.current_version() + 1, "note", "", info)
 
     def staging_path(self) -> str:
-        return join_path(self.root, "staging", uuid.uuid4().hex[:12])
+        path = join_path(self.root, "staging", uuid.uuid4().hex[:12])
+        self._written.add(path)
+        return path
 
 
 def layout(df: DataFrame, partition_by: Sequence[str]) -> dict:

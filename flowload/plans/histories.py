@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from flowload.operators.extract import ts_lit
 from flowload.functions.offsets import binlog_offset, file_number
 from flowload.operators import cdc, history
 from flowload.operators import load as ld
@@ -115,3 +116,67 @@ def ads_revision_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the final ad conversions is known so many days after the report day."""
     return history.revision_lag(read_table(spark, source_dir, "ad_stats"), ["report_date", "campaign_id", "ad_id"],
                                 "report_date", "pulled_at", "conversions")
+
+
+SEAT_USAGE_SQL = """
+with held as (select distinct account_id, tier, seats, valid_from, coalesce(valid_to, timestamp '2025-07-01') as ends from account_versions
+              where valid_from < coalesce(valid_to, timestamp '2025-07-01')),
+edges as (select account_id, valid_from as moment from held union select account_id, ends from held
+          union select account_id, m from held, unnest(generate_series(timestamp '2025-01-01', timestamp '2025-07-01', interval 1 month)) as t(m)),
+spans as (select account_id, moment, lead(moment) over (partition by account_id order by moment) as until from edges),
+counted as (select s.account_id, s.moment, s.until, h.tier, h.seats, row_number() over (partition by s.account_id, s.moment
+                     order by h.valid_from desc, h.seats desc nulls last, h.tier desc) as rn
+            from spans s join held h on h.account_id = s.account_id and h.valid_from <= s.moment and s.moment < h.ends
+            where s.moment >= timestamp '2025-01-01' and s.moment < timestamp '2025-07-01')
+select cast(date_trunc('month', moment) as date) as month, tier, count(distinct account_id) as accounts,
+       sum(coalesce(seats, 0) * date_diff('microsecond', moment, until)) / 86400000000.0 as seat_days
+from counted where rn = 1 group by 1, 2
+"""
+
+
+def monthly_seat_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence use from January to June 2025: accounts and seat days per tier and month.
+
+    Each moment counts once for an account, also where its versions overlap.
+    """
+    first, last = ts_lit("2025-01-01"), ts_lit("2025-07-01")
+    spans = (history.spans_that_count(read_table(spark, source_dir, "account_versions"), ["account_id"], ["seats", "tier"], last)
+             .where((F.col("span_start") < last) & (F.col("span_end") > first))
+             .withColumns({"span_start": F.greatest("span_start", first), "span_end": F.least("span_end", last)}))
+    months = spans.select("*", F.explode(history.months_of(F.col("span_start"), F.col("span_end"))).alias("month"))
+    start = F.greatest("span_start", F.col("month").cast("timestamp_ntz"))
+    end = F.least("span_end", F.add_months("month", 1).cast("timestamp_ntz"))
+    used = (months.where(start < end).groupBy("month", "tier", "account_id")
+            .agg(F.sum(F.coalesce("seats", F.lit(0)).cast("decimal(20,0)") * F.timestamp_diff("MICROSECOND", start, end)).alias("_used")))
+    return used.groupBy("month", "tier").agg(F.count(F.lit(1)).alias("accounts"),
+                                             (F.sum("_used").cast("double") / F.lit(86_400_000_000.0)).alias("seat_days"))
+
+
+PULL_GAPS_SQL = """
+with pulls as (select json_extract_string(request_params, '$.project') as project, fetched_at,
+                      try_strptime(json_extract_string(request_params, '$.updated_after'), '%Y-%m-%dT%H:%M:%S.000+0000') as since,
+                      http_status = 200 and coalesce(json_valid(body), false) as good
+               from api_responses where endpoint = '/v1/tickets' and json_valid(request_params)),
+spans as (select * from pulls where project is not null and since < fetched_at),
+ordered as (select project, since, max(fetched_at) over (partition by project order by since, fetched_at
+                                                         rows between unbounded preceding and 1 preceding) as covered from spans where good)
+select o.project, o.covered as gap_start, o.since as gap_end,
+       (select count(*) from spans f where not f.good and f.project = o.project and f.since < o.since and f.fetched_at > o.covered) as failed_pulls
+from ordered o where o.covered < o.since
+"""
+
+
+def ticket_pull_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of time per project that no successful ticket pull has covered, with the failed pulls in them.
+
+    A pull covers the time from its ``updated_after`` to when it was fetched.
+    """
+    asked = F.from_json("request_params", "project string, updated_after string")
+    since = F.when(F.col("asked.updated_after").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.000\+0000$"),
+                   F.substring("asked.updated_after", 1, 19).try_cast("timestamp_ntz"))
+    good = (F.col("http_status") == 200) & F.try_parse_json("body").isNotNull()
+    pulls = (read_table(spark, source_dir, "api_responses").where(F.col("endpoint") == "/v1/tickets")
+             .select(asked.alias("asked"), "fetched_at", F.coalesce(good, F.lit(False)).alias("good"))
+             .select("asked.project", since.alias("since"), "fetched_at", "good").where("project IS NOT NULL AND since IS NOT NULL"))
+    gaps = history.uncovered_spans(pulls.where("good"), ["project"], "since", "fetched_at")
+    return history.with_overlaps(gaps, pulls.where("NOT good"), ["project"], "since", "fetched_at", "failed_pulls")

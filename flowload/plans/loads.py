@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from flowload.functions.offsets import binlog_offset
 from flowload.operators import extract as ex
 from flowload.operators import load as ld
-from flowload.operators import sync
+from flowload.operators import retention, sync
 from flowload.operators.mapping import ColumnDelta, map_columns
 from flowload.session import join_path, new_run_dir, read_table
 from flowload.sources.files import parse_delimited_lines, read_json_lines, write_json_lines
@@ -737,3 +737,39 @@ p as (
 
 GOOD_CSV_RECORDS_SQL = _csv_sql() + "select file_path, line_no, id, email, country, signup_date, balance, notes from g where good"
 BAD_CSV_RECORDS_SQL = _csv_sql() + "select file_path, line_no, line from g where not good"
+
+
+KEPT_VERSIONS_SQL = """
+with versions as (select unnest([1, 2, 3, 4, 5, 6]) as version_no),
+loaded as (select version_no, count(order_id) as row_count, coalesce(sum(amount), 0) as amount_sum
+           from versions left join shop_orders on modified_on >= timestamp '2025-01-01'
+                                              and modified_on < timestamp '2025-01-01' + version_no * interval 1 month group by 1)
+select version_no, case version_no when 6 then 'current' when 5 then 'kept' when 2 then 'in_use' else 'removed' end as state,
+       if(version_no in (2, 5, 6), row_count, null) as row_count,
+       if(version_no in (2, 5, 6), cast(amount_sum as decimal(22,2)), null) as amount_sum
+from loaded
+"""
+
+
+def old_version_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six monthly loads of orders, then a cleanup that keeps two versions and one that is being read.
+
+    Every version is read back after the cleanup, as far as it is still there.
+    """
+    orders, in_use = read_table(spark, source_dir, "shop_orders"), 2
+    target = ld.Target(spark, join_path(new_run_dir(spark, "old_versions"), "orders"), "orders")
+    for month in range(1, 7):
+        batch = ex.extract_range(orders, "modified_on", ex.ts_lit(f"2025-{month:02d}-01"), ex.ts_lit(f"2025-{month + 1:02d}-01"))
+        ld.load_merge(target, batch, ["order_id"])
+    removed = retention.remove_unneeded(target, keep=2, in_use=[in_use]).versions
+    states = {target.current_version(): "current", in_use: "in_use"}
+
+    def described(version: int) -> DataFrame:
+        rows = target.as_of(version).read()
+        return rows.agg(F.lit(version).cast("int").alias("version_no"), F.lit(states.get(version, "kept")).alias("state"),
+                        F.count(F.lit(1)).alias("row_count"),
+                        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("amount_sum"))
+
+    gone = spark.createDataFrame([(v, "removed", None, None) for v in removed],
+                                 "version_no int, state string, row_count long, amount_sum decimal(22,2)")
+    return ld.union_all([gone, *[described(v.version) for v in target.versions() if v.version not in removed]])

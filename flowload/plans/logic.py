@@ -3,6 +3,8 @@ resolution and user Python steps."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,6 +13,7 @@ from flowload.operators.extract import extract_range, ts_lit
 from flowload.operators import steps as st
 from flowload.operators import flows as fl
 from flowload.operators import pystep
+from flowload.operators.variables import FlowVariable, VariableStore
 from flowload.session import join_path, new_run_dir, read_table
 
 AS_OF = "2025-07-01 00:00:00"
@@ -409,3 +412,37 @@ def python_group_step(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_table(spark, source_dir, "shop_orders").select("order_id", "account_id", "created_on", "amount")
     return pystep.python_group_step(orders, ["account_id"], order_stats, GROUP_SCHEMA, combine=combine_order_stats,
                      partial_schema=GROUP_SCHEMA)
+
+
+BAD_ORDERS_STEP = """
+select cast(created_on as date) as day, count(*) as bad from {orders}
+where created_on >= cast(:first as timestamp_ntz) and created_on < timestampadd(DAY, 1, cast(:last as timestamp_ntz)) and amount < 0
+group by cast(created_on as date)
+"""
+
+ALERT_VARIABLES_SQL = """
+with days as (select cast(d as date) as run_day from unnest(generate_series(timestamp '2025-01-01', timestamp '2025-06-30', interval 1 day)) as t(d)),
+bad as (select cast(created_on as date) as run_day, count(*) as n from shop_orders where amount < 0 group by 1)
+select run_day, n as bad_today, cast(sum(n) over (order by run_day) as bigint) as bad_total,
+       last_value(if(n > 0, run_day, null) ignore nulls) over (order by run_day) as last_bad_day
+from days left join bad using (run_day)
+"""
+
+
+def daily_alert_variables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A daily flow that counts orders with a negative amount, from January to June 2025, and what it remembers.
+
+    ``bad_today`` is cleared when a run starts; ``bad_total`` and ``last_bad_day`` last. The days of
+    this back-fill are counted in one pass over the orders, and then every run takes its own day.
+    """
+    first, last = dt.date(2025, 1, 1), dt.date(2025, 6, 30)
+    counted = st.bind(spark, BAD_ORDERS_STEP, {"first": str(first), "last": str(last)}, orders=read_table(spark, source_dir, "shop_orders"))
+    bad = {r.day: r.bad for r in counted.collect()}
+    store = VariableStore(spark, new_run_dir(spark, "daily_alerts"),
+                          [FlowVariable("bad_today", clear_value_on_start=True), FlowVariable("bad_total"), FlowVariable("last_bad_day")])
+
+    for day in (first + dt.timedelta(n) for n in range((last - first).days + 1)):
+        found = bad.get(day, 0)
+        store.run(str(day), lambda values: {} if not found else {
+            "bad_today": found, "bad_total": (values["bad_total"] or 0) + found, "last_bad_day": str(day)})
+    return (store.history("run date, bad_today long, bad_total long, last_bad_day date").withColumnRenamed("run", "run_day"))

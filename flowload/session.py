@@ -43,6 +43,13 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()), where
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(join_path(source_dir, f"{name}.parquet"))
