@@ -6,6 +6,8 @@ import gc
 from typing import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowload.session import new_run_dir, ship_package
@@ -35,6 +37,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_to_workers(df: DataFrame, name: str) -> tuple[str, ...]:
+    """``df`` stored as files that Spark brings to every executor; ``received`` reads them there.
+
+    For tables that each worker needs whole but the driver need not hold. Their size must be bounded.
+    """
+    files = sorted(stored(df, name).inputFiles())
+    for path in files:
+        df.sparkSession.sparkContext.addFile(path)
+    return tuple(path.rsplit("/", 1)[-1] for path in files)
+
+
+def received(files: tuple[str, ...]) -> pa.Table:
+    """In a worker: the table sent by ``sent_to_workers``, in the order of its partitions."""
+    return pa.concat_tables([pq.read_table(SparkFiles.get(name)) for name in files])
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 

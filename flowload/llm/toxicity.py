@@ -5,15 +5,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from typing import Iterator, Optional
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from xxhash import xxh3_64_intdigest
 
-from flowload.llm.tables import prepare_workers, stored, text_slices
+from flowload.llm.tables import prepare_workers, received, sent_to_workers, stored, text_slices
 
 # Labelled rows that serve as examples, at most; chosen by a hash of the identifier.
 MAX_EXAMPLES = 20_000
@@ -112,8 +113,8 @@ class WordIndex:
     """TF-IDF vectors of the examples over all their words, for texts without a marking term.
 
     ``words`` are hashes, ascending; the postings of each, an example and how often it has the word,
-    begin at ``first``. Only these travel to the workers, which compute the weights again. Frequent
-    words have a row in ``matrix`` too (its number is in ``rows``, -1 for others).
+    begin at ``first``. Frequent words have a row in ``matrix`` too (its number is in ``rows``, -1 for
+    others).
     """
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, first: np.ndarray,
@@ -128,19 +129,6 @@ class WordIndex:
         self.matrix, dense = np.zeros((int(frequent.sum()), len(ids))), np.repeat(frequent, frequency)
         self.matrix[np.repeat(self.rows, frequency)[dense], examples[dense]] = self.weights[dense]
 
-    def __reduce__(self) -> tuple:
-        return WordIndex, (self.ids, self.toxic, self.words, self.first, self.examples, self.counts)
-
-    @classmethod
-    def build(cls, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, hashes: np.ndarray,
-              counts: np.ndarray) -> "WordIndex":
-        """``sizes``: distinct words of every example; ``hashes`` and ``counts`` follow each other."""
-        order = np.argsort(hashes, kind="stable")
-        words, first = np.unique(hashes[order], return_index=True)
-        examples, counts = np.repeat(np.arange(len(ids)), sizes)[order], counts[order]
-        return cls(ids, toxic, words, np.append(first, len(hashes)).astype(np.int32),
-                   examples.astype(np.min_scalar_type(len(ids))), counts.astype(np.min_scalar_type(counts.max(initial=0))))
-
     def cosines(self, texts: list[str]) -> np.ndarray:
         """Cosine of every text with every example; words that no example has are left out."""
         frequent, rest = np.zeros((len(texts), len(self.matrix))), np.zeros((len(texts), len(self.ids)))
@@ -172,9 +160,23 @@ class WordIndex:
                        list(zip(self.ids[best].tolist(), cosines[best].tolist())))
 
 
-def index_words(examples: DataFrame, vocabulary: list[str]) -> tuple[WordIndex, float]:
+@lru_cache(maxsize=1)
+def word_index(examples: tuple[str, ...], postings: tuple[str, ...]) -> WordIndex:
+    """In a worker: the index from the files of ``index_words``, built once."""
+    heads, words = received(examples).sort_by("example"), received(postings)
+    found, counts = (words[name].combine_chunks() for name in ("examples", "counts"))
+    first = np.append(0, np.cumsum(found.value_lengths().to_numpy(), dtype=np.int64))
+    return WordIndex(heads["id"].to_numpy(), heads["toxic"].to_numpy(), words["word"].to_numpy(), first,
+                     found.flatten().to_numpy(), counts.flatten().to_numpy())
+
+
+def index_words(examples: DataFrame, vocabulary: list[str]) -> tuple[tuple[tuple[str, ...], tuple[str, ...]], float]:
     """Index of all examples (columns ``id``, ``body``, ``toxic``) by all their words, and the share
-    of toxic ones among those without a term of the vocabulary."""
+    of toxic ones among those without a term of the vocabulary.
+
+    Spark sorts the postings and brings them to the workers as files, whose names are returned for
+    ``word_index``. The driver holds none of them.
+    """
     known = TermsOfWords({term: i for i, term in enumerate(vocabulary)})
 
     @F.arrow_udf("struct<plain:boolean,words:array<long>,counts:array<long>>")
@@ -184,12 +186,17 @@ def index_words(examples: DataFrame, vocabulary: list[str]) -> tuple[WordIndex,
         return pa.StructArray.from_arrays([pa.array([p for p, *_ in rows], pa.bool_()), pa.array([w for _, w, _ in rows], lists),
                                            pa.array([n for *_, n in rows], lists)], ["plain", "words", "counts"])
 
-    found = examples.select("id", "toxic", count("body").alias("own")).select("id", "toxic", "own.*").orderBy("id").toArrow()
-    ids, toxic, plain = (found[c].to_numpy() for c in ("id", "toxic", "plain"))
-    lists = found["words"].combine_chunks(), found["counts"].combine_chunks()
-    index = WordIndex.build(ids, toxic, lists[0].value_lengths().to_numpy(), *(x.flatten().to_numpy() for x in lists))
-    plain = plain.astype(bool)
-    return index, float(toxic[plain].mean()) if plain.any() else 0.0
+    own = stored(examples.select("id", "toxic", count("body").alias("own"))
+                 .select(F.monotonically_increasing_id().alias("row"), "id", "toxic", "own.*"), "example-words")
+    # Without their words, the examples are few and small.
+    numbered = own.select("row", "id", "toxic", (F.row_number().over(Window.orderBy("id", "row")) - 1).alias("example"))
+    postings = (own.select("row", F.explode(F.arrays_zip("words", "counts")).alias("own"))
+                .join(F.broadcast(numbered.select("row", "example")), "row")
+                .groupBy(F.col("own.words").alias("word"))
+                .agg(F.sort_array(F.collect_list(F.struct("example", F.col("own.counts").alias("count")))).alias("found"))
+                .select("word", F.col("found.example").alias("examples"), F.col("found.count").alias("counts")).orderBy("word"))
+    plain = own.where("plain").agg(F.avg("toxic")).first()[0]
+    return (sent_to_workers(numbered, "examples-of-words"), sent_to_workers(postings, "word-postings")), plain or 0.0
 
 
 VOTE = "score:double,evidence:array<struct<id:long,similarity:double>>"
@@ -202,18 +209,18 @@ def vote_columns(scored: list[tuple[float, list[tuple[int, float]]]]) -> list[pa
             pa.array([[{"id": i, "similarity": c} for i, c in v] for _, v in scored], voters)]
 
 
-def term_vectors(docs: DataFrame, vocabulary: list[str], text_col: str, name: str, words: WordIndex,
-                 base: float) -> DataFrame:
+def term_vectors(docs: DataFrame, vocabulary: list[str], text_col: str, name: str,
+                 words: tuple[tuple[str, ...], tuple[str, ...]], base: float) -> DataFrame:
     """``docs`` with the terms of the vocabulary (numbers, ascending) in each whole text and their
     counts; texts without any have the vote of their neighbours by all words."""
     known = TermsOfWords({term: i for i, term in enumerate(vocabulary)})
 
     @F.arrow_udf(f"struct<terms:array<int>,counts:array<int>,{VOTE}>")
     def vectors(texts: pa.Array) -> pa.Array:
-        rows, scored = [], []
+        rows, scored, index = [], [], word_index(*words)
         for part in text_slices(texts):
             own = [sorted(known.count(text).items()) for text in part]
-            votes = words.scores([text for text, terms in zip(part, own) if not terms], base)
+            votes = index.scores([text for text, terms in zip(part, own) if not terms], base)
             scored += [(None, []) if terms else next(votes) for terms in own]
             rows += own
         lists = pa.list_(pa.int32())
