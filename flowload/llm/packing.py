@@ -1,11 +1,11 @@
-"""Documents packed into token sequences of fixed length by best fit and swap-based local search."""
+"""Documents packed into token sequences of fixed length by swap-based local search."""
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from typing import Optional
 from zlib import crc32
 
@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from flowload.llm.tables import prepare_workers, stored, text_slices
@@ -22,51 +23,57 @@ END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces packed together in one task.
 GROUP_PIECES = 20_000
-# Distinct words whose ids a worker remembers, and the longest of them in bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 900_000, 48
 
-# Small western letters need no normalising or splitting: the model can read such a word directly.
-_WESTERN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
-# The model reads every byte as a printable sign: the bytes that are none in Latin-1 follow from 256 on.
-_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+# What the tokenizer takes as one word, for lower-case text in Latin-1: letters in a row, one digit, or other signs.
+_LETTERS, _NUMBERS, _SPACE = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u00ff", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be", "\t-\r \u0085\u00a0"
+_WORDS = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^{_SPACE}{_LETTERS}{_NUMBERS}]+").findall
+# Marks the end of a word, in the ranks and in the text.
+_END = "\0"
+# The vocabulary writes every byte as a printable sign: bytes that are none in Latin-1 follow from 256 on.
+_BYTE_OF_SIGN = {chr(b): b for b in range(256)} | {chr(256 + i): b for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordIds(dict):
-    """Token ids (little-endian, 4 bytes each) of words without white space, worked out on demand.
+class TokenIds:
+    """Token ids of whole texts.
 
-    The tokenizer drops white space and never joins characters across it, so the ids of a text
-    are those of its words in a row. Words come with ASCII letters in lower case, as the tokenizer
-    would make them.
+    In this vocabulary a token's id is also the rank of its merge, so ranked byte pairs give the same
+    ids as the tokenizer in a fraction of its time, once the text is cut into words. That is done for
+    texts of western letters and signs; the tokenizer itself reads all others.
     """
 
-    def __init__(self, path: str, remembered: int):
-        super().__init__()
-        self.remembered = remembered
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]  # a sign after a letter is a token of its own
-        text = word.decode()
-        if _WESTERN(text):
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_SIGNS))]
+        ranks = {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            word = token.removesuffix("</w>")
+            ranks[bytes(map(_BYTE_OF_SIGN.__getitem__, word)) + (_END.encode() if word != token else b"")] = rank
+        self.pairs = Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
+
+    def of(self, text: str) -> np.ndarray:
+        """The ids that the tokenizer gives for the text, without special tokens."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            western = False
+        else:
+            western = _END not in text
+        if western:
+            words = _WORDS(text.lower())
+            ids = self.pairs.encode_ordinary(_END.join([*words, ""]))
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= REMEMBERED_BYTES and len(self) < self.remembered:
-            self[word] = found
-        return found
+        return np.array(ids, "<u4")
 
 
 @lru_cache(maxsize=1)
-def word_ids(folder: Optional[str], name: str, remembered: int = REMEMBERED_WORDS) -> WordIds:
+def token_ids(folder: Optional[str], name: str) -> TokenIds:
     """Loaded once per worker; the folder defaults to the worker's own TOKENIZER_DIR."""
-    return WordIds(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), remembered)
+    return TokenIds(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
-                 tokenizer_dir: Optional[str] = None, with_ids: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
+                 tokenizer_dir: Optional[str] = None, with_ids: bool = False) -> DataFrame:
     """Every document's tokens, ended by ``END_OF_DOCUMENT`` and cut only if longer than ``size``.
 
     Returns identifier, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and
@@ -77,10 +84,10 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     @F.arrow_udf("array<struct<length:long,ids_crc32:long,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        table, rows = word_ids(tokenizer_dir, TOKENIZER_FILE, remembered), []
+        known, rows = token_ids(tokenizer_dir, TOKENIZER_FILE), []
         for part in text_slices(texts):
             for text in part:
-                ids = b"".join([table[w] for w in (text or "").encode().lower().split()]) + end
+                ids = known.of(text or "").tobytes() + end
                 own = [ids[i:i + 4 * size] for i in range(0, len(ids), 4 * size)]
                 rows.append([{"length": len(p) // 4, "ids_crc32": crc32(p), "ids": p if with_ids else None}
                              for p in own])
@@ -92,81 +99,110 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          "col.length", "col.ids_crc32", *(["col.ids"] if with_ids else []))
 
 
-def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
-    """Bins of piece numbers: longest first, each into the fullest bin that still has room."""
+def bins_in_order(lengths: list[int], size: int) -> list[list[int]]:
+    """Bins of piece numbers, filled in the order of arrival: a piece that has no room opens the next."""
     bins: list[list[int]] = []
-    by_room: list[list[int]] = [[] for _ in range(size + 1)]
-    rooms = 0  # bit r is set if a bin has room r
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[i])
-        fitting = rooms >> length
-        if fitting:
-            room = length + (fitting & -fitting).bit_length() - 1
-            chosen = by_room[room].pop()
-            if not by_room[room]:
-                rooms &= ~(1 << room)
-        else:
-            room, chosen = size, len(bins)
+    room = -1
+    for i, length in enumerate(lengths):
+        if length > room:
             bins.append([])
-        bins[chosen].append(i)
-        if room > length:
-            by_room[room - length].append(chosen)
-            rooms |= 1 << (room - length)
+            room = size
+        bins[-1].append(i)
+        room -= length
     return bins
 
 
-def _exchange(lengths: np.ndarray, source: list[int], other: list[int], room: int) -> bool:
-    """Take a piece of ``source`` into the fuller bin ``other`` for nothing, one or two shorter
-    ones; the change that fills ``other`` most is made. False if there is none."""
-    best, change = 0, None
-    for i in source:
-        length = lengths[i]
-        if best < length <= room:
-            best, change = length, (i, ())
-        for a, first in enumerate(other):
-            gain = length - lengths[first]
-            if best < gain <= room:
-                best, change = gain, (i, (first,))
-            for second in other[a + 1:]:
-                if best < gain - lengths[second] <= room:
-                    best, change = gain - lengths[second], (i, (first, second))
-    if change is None:
-        return False
-    moved, back = change
-    source.remove(moved)
-    other.append(moved)
-    for i in back:
-        other.remove(i)
-        source.append(i)
-    return True
-
-
-def improve(lengths: np.ndarray, bins: list[list[int]], size: int) -> list[list[int]]:
-    """Local search: empty the emptiest bin into the other underfull ones by moves and swaps.
-
-    Every change moves tokens from an emptier to a fuller bin, so the sum of squared fills grows
-    and the search ends: when the bins are as few as their tokens allow, or no change is left.
+class LooseLengths:
+    """The pieces that may still move, by length; bit n of ``held`` is set if there is one of length n."""
+
+    def __init__(self) -> None:
+        self.pieces: dict[int, set[int]] = {}
+        self.held = 0
+
+    def add(self, piece: int, length: int) -> None:
+        self.pieces.setdefault(length, set()).add(piece)
+        self.held |= 1 << length
+
+    def remove(self, piece: int, length: int) -> None:
+        self.pieces[length].remove(piece)
+        if not self.pieces[length]:
+            self.held &= ~(1 << length)
+
+    def longest(self, most: int) -> int:
+        """The greatest length up to ``most``, or -1."""
+        return (self.held & ((1 << (most + 1)) - 1)).bit_length() - 1
+
+
+def best_exchange(own: dict[int, list[int]], room: int, loose: LooseLengths) -> tuple[int, int, tuple[int, ...]]:
+    """What fills a bin most: tokens gained, the length to take in, and the pieces given for it.
+
+    ``own`` are the bin's pieces by length; none, one or two of them go. Of equal gains the longest
+    incoming piece is taken, as short ones are easier to place later.
+    """
+    longest = loose.longest(room)
+    best, given = (longest, longest), ()
+    for first, pieces in own.items():
+        longest = loose.longest(room + first)
+        if (longest - first, longest) > best:
+            best, given = (longest - first, longest), (pieces[0],)
+        for second, others in own.items():
+            if second < first or (second == first and len(pieces) < 2):
+                continue
+            longest = loose.longest(room + first + second)
+            if (longest - first - second, longest) > best:
+                best, given = (longest - first - second, longest), (pieces[0], others[-1])
+    return *best, given
+
+
+def improve(lengths: list[int], bins: list[list[int]], size: int) -> list[list[int]]:
+    """Local search: pieces move, or are exchanged for one or two shorter ones, between underfull bins.
+
+    The fullest bin is filled from all emptier ones until no change is left for it, then the next.
+    Every change moves tokens from an emptier to a fuller bin, so the sum of squared fills grows and
+    the search ends: when the bins are as few as their tokens allow, or none can be filled further.
     """
-    lengths = [int(n) for n in lengths]
-    fewest = -(-sum(lengths) // size)
+    contents = [set(b) for b in bins]
     fills = [sum(lengths[i] for i in b) for b in bins]
-    underfull = sorted((b for b in range(len(bins)) if fills[b] < size), key=fills.__getitem__, reverse=True)
-    count = len(bins)
-    while count > fewest and len(underfull) > 1:
-        source = underfull.pop()
-        changed = True
-        while changed and bins[source]:
-            changed = False
-            for other in underfull:
-                if fills[source] <= fills[other] < size and _exchange(lengths, bins[source], bins[other],
-                                                                      size - fills[other]):
-                    fills[source], fills[other] = (sum(lengths[i] for i in bins[b]) for b in (source, other))
-                    changed = True
-                if not bins[source]:
-                    count -= 1
-                    break
-        underfull = sorted((b for b in underfull if fills[b] < size), key=fills.__getitem__, reverse=True)
-    return [b for b in bins if b]
+    home = {i: b for b, own in enumerate(bins) if fills[b] < size for i in own}
+    loose = LooseLengths()
+    for i in home:
+        loose.add(i, lengths[i])
+    fullest = [(-fill, b) for b, fill in enumerate(fills) if fill < size]
+    heapify(fullest)
+    count, fewest = len(bins), -(-sum(lengths) // size)
+    done = set()
+    while fullest and count > fewest:
+        fill, target = heappop(fullest)
+        if target in done or -fill != fills[target]:
+            continue  # the bin has changed since; it stands in the heap again
+        done.add(target)
+        for i in contents[target]:
+            loose.remove(i, lengths[i])
+        while fills[target] < size:
+            own: dict[int, list[int]] = {}
+            for i in sorted(contents[target]):
+                own.setdefault(lengths[i], []).append(i)
+            gain, length, given = best_exchange(own, size - fills[target], loose)
+            if gain <= 0:
+                break
+            taken = next(iter(loose.pieces[length]))
+            source = home[taken]
+            loose.remove(taken, length)
+            contents[source].remove(taken)
+            contents[target].add(taken)
+            for i in given:
+                contents[target].remove(i)
+                contents[source].add(i)
+                home[i] = source
+                loose.add(i, lengths[i])
+            fills[target] += gain
+            fills[source] -= gain
+            if contents[source]:
+                heappush(fullest, (-fills[source], source))
+            else:
+                count -= 1
+                done.add(source)
+    return [sorted(b) for b in contents if b]
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -180,8 +216,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["ids_crc32", "length"], kind="stable", ignore_index=True)
-        lengths = rows["length"].to_numpy()
-        bins = improve(lengths, best_fit(lengths, size), size)
+        lengths = rows["length"].tolist()
+        bins = improve(lengths, bins_in_order(lengths, size), size)
         order = np.array([i for b in bins for i in b])
         which = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
         rows = rows.iloc[order]
@@ -195,11 +231,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
-                   tokenizer_dir: Optional[str] = None, with_ids: bool = False, remembered: int = REMEMBERED_WORDS) -> DataFrame:
+                   tokenizer_dir: Optional[str] = None, with_ids: bool = False) -> DataFrame:
     """All documents packed into as few sequences of at most ``size`` tokens as the search finds.
 
     One row per piece, as ``token_pieces`` gives it, with its sequence and its place there. Equal
-    and repeated rows are packed one by one; an empty table gives no rows. Each Python worker keeps
-    the ids of so many ``remembered`` words: fewer take less memory and more time.
+    and repeated rows are packed one by one; an empty table gives no rows.
     """
-    return pack(stored(token_pieces(docs, id_col, text_col, size, tokenizer_dir, with_ids, remembered), "token-pieces"), size)
+    return pack(stored(token_pieces(docs, id_col, text_col, size, tokenizer_dir, with_ids), "token-pieces"), size)

@@ -151,16 +151,30 @@ def test_packing_is_whole_and_tight(docs, rows, nothing):
     assert fills.max() <= 64 and len(fills) <= -(-got["length"].sum() // 64) + 1
     for _, g in got.sort_values("offset").groupby("sequence_id"):
         assert (g["offset"] == g["length"].cumsum() - g["length"]).all()
-    table = packing.word_ids(None, packing.TOKENIZER_FILE)
+    table = packing.token_ids(None, packing.TOKENIZER_FILE)
     for i, text, *_ in rows[:13]:
         own = b"".join(got[got.doc_id == i].sort_values("piece").drop_duplicates("piece")["ids"])
         assert np.frombuffer(own, "<u4").tolist() == table.tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
     assert packing.pack_documents(nothing).count() == 0
 
 
-def test_local_search_empties_a_bin():
-    lengths = np.array([6, 6, 4, 4, 5, 5])
-    assert len(packing.improve(lengths, [[0], [1], [2, 3], [4, 5]], 10)) == 3
+def test_token_ids_are_those_of_the_tokenizer():
+    table, draw = packing.token_ids(None, packing.TOKENIZER_FILE), random.Random(5)
+    odd = ["", " ", "a" * 5000, "It's WE'LL i'D 'tis", "</w> a</w>", "<|endoftext|>", "\x1c\x1d\x85\xa0", "½²³ ªº µ", "a\0b",
+           "ΟΔΟΣ İ", "e\u0301", "“so” – 東京", "\u00c9COLE"]
+    odd += ["".join(chr(draw.choice([draw.randrange(256), draw.randrange(97, 123)])) for _ in range(40)) for _ in range(500)]
+    for text in odd:
+        assert table.of(text).tolist() == table.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_local_search_empties_bins():
+    assert len(packing.improve([6, 6, 4, 4, 5, 5], [[0], [1], [2, 3], [4, 5]], 10)) == 3
+    draw = random.Random(3)
+    for lengths in ([draw.randrange(1, 101) for _ in range(2000)], [100] * 5, [1] * 250, [99, 1, 1], []):
+        bins = packing.improve(lengths, packing.bins_in_order(lengths, 100), 100)
+        assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+        assert all(sum(lengths[i] for i in b) <= 100 for b in bins)
+        assert len(bins) <= 1.02 * -(-sum(lengths) // 100)
 
 
 def test_repeated_substrings_match_brute_force(docs, rows, nothing):
