@@ -94,6 +94,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pa.array(rows, pa.list_(pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64()),
                                                   ("ids", pa.binary())])))
 
+    # Spark would filter out empty lists first, and call a deterministic function once more for that.
+    cut = cut.asNondeterministic()
     pieces = docs.select(F.col(id_col), cut(F.col(text_col)).alias("pieces")).select(id_col, F.posexplode("pieces"))
     return pieces.select(id_col, F.col("pos").alias("piece"), (F.col("pos").cast("long") * size).alias("start"),
                          "col.length", "col.ids_crc32", *(["col.ids"] if with_ids else []))
