@@ -7,7 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
-from typing import Iterator, Optional
+from typing import Callable, Iterable, Iterator, Optional
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ PRIOR_VOTE = 0.1
 # Words in more than this share of the examples are compared by a matrix product, the others by postings.
 FREQUENT = 0.05
 TEXTS_AT_ONCE = 64
+# Words whose postings are read at a time.
+WORDS_AT_ONCE = 5_000
 # Added to the distance of neighbours by all words, so that equal texts have a finite vote.
 LEAST_DISTANCE = 0.01
 
@@ -112,22 +114,40 @@ def word_counts(text: Optional[str]) -> tuple[np.ndarray, np.ndarray]:
 class WordIndex:
     """TF-IDF vectors of the examples over all their words, for texts without a marking term.
 
-    ``words`` are hashes, ascending; the postings of each, an example and how often it has the word,
-    begin at ``first``. Frequent words have a row in ``matrix`` too (its number is in ``rows``, -1 for
-    others).
+    ``words`` are hashes, ascending. A frequent word has a row in ``matrix`` (its number is in
+    ``rows``, -1 for others); the postings of any other, an example and its weight, begin at ``first``.
     """
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, first: np.ndarray,
-                 examples: np.ndarray, counts: np.ndarray):
-        self.ids, self.toxic, self.words, self.first, self.examples, self.counts = ids, toxic, words, first, examples, counts
-        frequency = np.diff(first)
-        self.idf = np.log((len(ids) + 1) / (frequency + 1)) + 1
-        weights = (1 + np.log(counts.astype(np.float64))) * np.repeat(self.idf, frequency)
-        self.weights = weights / np.sqrt(np.bincount(examples, weights * weights, minlength=len(ids)))[examples]
-        frequent = frequency > FREQUENT * len(ids)
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, parts: Callable[[], Iterable[tuple[np.ndarray, ...]]]):
+        """``parts`` gives the postings, some words at a time, and is called twice: the words, in how
+        many examples each is, these examples, and how often they have the word. So the vectors are
+        put in their places at once, and a worker never holds more than them."""
+        self.ids, self.toxic, squares = ids, toxic, np.zeros(len(ids))
+        words, frequencies = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for own, frequency, examples, counts in parts():
+            squares += np.bincount(examples, self.weights_of(frequency, counts) ** 2, minlength=len(ids))
+            words.append(own.copy())
+            frequencies.append(frequency)
+        self.words, frequency, lengths = np.concatenate(words), np.concatenate(frequencies), np.sqrt(squares)
+        self.idf, frequent = self.rarity(frequency), frequency > FREQUENT * len(ids)
         self.rows = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        self.matrix, dense = np.zeros((int(frequent.sum()), len(ids))), np.repeat(frequent, frequency)
-        self.matrix[np.repeat(self.rows, frequency)[dense], examples[dense]] = self.weights[dense]
+        self.first = np.append(0, np.cumsum(np.where(frequent, 0, frequency)))
+        self.examples, self.weights = np.empty(self.first[-1], np.int32), np.empty(self.first[-1])
+        self.matrix, start = np.zeros((int(frequent.sum()), len(ids))), 0
+        for own, frequency, examples, counts in parts():
+            weights = self.weights_of(frequency, counts) / lengths[examples]
+            row, (first, last) = np.repeat(self.rows[start:start + len(own)], frequency), self.first[[start, start + len(own)]]
+            self.examples[first:last], self.weights[first:last] = examples[row < 0], weights[row < 0]
+            self.matrix[row[row >= 0], examples[row >= 0]] = weights[row >= 0]
+            start += len(own)
+
+    def rarity(self, frequency: np.ndarray) -> np.ndarray:
+        """Inverse document frequency of words that are in so many examples."""
+        return np.log((len(self.ids) + 1) / (frequency + 1)) + 1
+
+    def weights_of(self, frequency: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF weights of postings, before the vectors are scaled to length 1."""
+        return (1 + np.log(counts)) * np.repeat(self.rarity(frequency), frequency)
 
     def cosines(self, texts: list[str]) -> np.ndarray:
         """Cosine of every text with every example; words that no example has are left out."""
@@ -163,11 +183,18 @@ class WordIndex:
 @lru_cache(maxsize=1)
 def word_index(examples: tuple[str, ...], postings: tuple[str, ...]) -> WordIndex:
     """In a worker: the index from the files of ``index_words``, built once."""
-    heads, words = received(examples).sort_by("example"), received(postings)
-    found, counts = (words[name].combine_chunks() for name in ("examples", "counts"))
-    first = np.append(0, np.cumsum(found.value_lengths().to_numpy(), dtype=np.int64))
-    return WordIndex(heads["id"].to_numpy(), heads["toxic"].to_numpy(), words["word"].to_numpy(), first,
-                     found.flatten().to_numpy(), counts.flatten().to_numpy())
+    heads = received(examples).sort_by("example")
+
+    def parts() -> Iterator[tuple[np.ndarray, ...]]:
+        for name in postings:
+            for part in received((name,)).to_batches(WORDS_AT_ONCE):
+                found = part["examples"]
+                yield (part["word"].to_numpy(), found.value_lengths().to_numpy().astype(np.int64),
+                       found.flatten().to_numpy(), part["counts"].flatten().to_numpy())
+
+    index = WordIndex(heads["id"].to_numpy(), heads["toxic"].to_numpy(), parts)
+    pa.default_memory_pool().release_unused()
+    return index
 
 
 def index_words(examples: DataFrame, vocabulary: list[str]) -> tuple[tuple[tuple[str, ...], tuple[str, ...]], float]:

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -261,6 +262,32 @@ def test_toxic_examples_vote_and_search_is_exact(spark, nothing):
     assert np.allclose(cosines, np.sort(dense[:, [1, 5, 9]] @ [0.6, 0.64, 0.48])[::-1][:toxicity.NEIGHBOURS])
 
 
+def test_word_index_holds_every_weight_once_and_its_cosines_are_exact():
+    draw = np.random.default_rng(4)
+    texts = [" ".join(["the", *draw.choice(WORDS, 3), f"w{draw.integers(40)}"]) for _ in range(100)]
+    postings = {}
+    for i, text in enumerate(texts):
+        for word, count in zip(*toxicity.word_counts(text)):
+            postings.setdefault(int(word), []).append((i, int(count)))
+    words = sorted(postings)
+
+    def parts():
+        for own in (words[:9], words[9:]):
+            found = [p for w in own for p in postings[w]]
+            yield (np.array(own), np.array([len(postings[w]) for w in own]), np.array([i for i, _ in found], np.int32),
+                   np.array([n for _, n in found]))
+
+    index = toxicity.WordIndex(np.arange(100), np.zeros(100, np.int32), parts)
+    rare = [w for w in words if len(postings[w]) <= toxicity.FREQUENT * 100]
+    assert 0 < len(rare) < len(words) and len(index.weights) == sum(len(postings[w]) for w in rare)
+    dense = np.zeros((100, len(words)))
+    for k, word in enumerate(words):
+        for i, count in postings[word]:
+            dense[i, k] = (1 + np.log(count)) * (np.log(101 / (len(postings[word]) + 1)) + 1)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    assert np.allclose(index.cosines(texts), dense @ dense.T)
+
+
 def test_copy_of_a_toxic_example_without_marking_terms_is_toxic(spark):
     # The labels are made up for the test; one toxic text has only common words.
     texts = [(i, prose(i, 40), int(i == 7)) for i in range(60)] + [(100, prose(7, 40), None), (101, prose(8, 40), None)]
