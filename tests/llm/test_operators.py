@@ -244,6 +244,15 @@ def test_byte_pairs_equal_the_published_tokeniser(docs, nothing):
     assert bytepairs.with_token_ids(nothing).count() == 0
 
 
+def test_lists_of_ids_are_decoded_at_once():
+    table = bytepairs.vocabulary(None)
+    texts = ["old stone mills", "", "naïve 🙂"]
+    lists = pa.array([[1], *[table.encode(t).tolist() for t in texts], None], pa.list_(pa.int32()))[1:]
+    assert table.decode(lists).to_pylist() == [*[t.encode() for t in texts], b""]
+    with pytest.raises((ValueError, pa.ArrowException, IndexError)):
+        table.decode(pa.array([[10**6]], pa.list_(pa.int32())))
+
+
 def test_toxic_examples_vote_and_search_is_exact(spark, nothing):
     # The insults are made up for the test.
     texts = [(i, prose(i, 20) + (" grumblewort snarkface" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
