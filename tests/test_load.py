@@ -327,6 +327,15 @@ def test_hot_partition_value_is_split_across_tasks(spark, tmp_path):
     assert spark.read.parquet(root).count() == 4000
 
 
+def test_many_small_partition_values_share_tasks(spark, tmp_path):
+    df = spark.range(600).selectExpr("id", "id div 2 AS day")
+    spread = ld.spread_by_partition(df, ["day"])
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread.write.partitionBy("day").parquet(str(tmp_path / "days"))
+    files = [f for _, _, names in os.walk(tmp_path / "days") for f in names if f.endswith(".parquet")]
+    assert len(files) == 300 and spark.read.parquet(str(tmp_path / "days")).count() == 600
+
+
 def test_rolling_repull_merge(spark, tmp_path):
     from flowload.plans.loads import rolling_merge
     d = dt.date(2025, 6, 1)
