@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 from itertools import chain
-from typing import Iterator
+from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from flowload.session import new_run_dir
 # Parts of the texts that are counted one after the other, over and over.
 SHARDS = 3
 # Bytes of text that a task counts at a time.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 4_000_000
 # Bytes of text for a task, where there are tasks enough: each sends a table and its own distinct phrases.
 TASK_BYTES = 256_000_000
 # The table of each length has 2 to the power of these places, a byte each. A full one costs time, not results.
 MIN_PLACE_BITS, MAX_PLACE_BITS = 16, 26
-# Bytes of text for one place; a distinct phrase of two words comes with about half as many.
+# Bytes of text for one place, up to twice as many; a distinct phrase of two words comes with about 30.
 BYTES_A_PLACE = 60
 BLOCK_PLACES = 1 << 16
 NEVER = 255
@@ -56,9 +56,9 @@ def distinct_phrases(words: list[np.ndarray], n_words: int) -> tuple[list[np.nda
     return [found, *columns[::-1]], counts
 
 
-def places(hashes: list[np.ndarray], bits: int) -> np.ndarray:
+def places(hashes: Iterable[np.ndarray], bits: int) -> np.ndarray:
     """Where the table of its length has the phrase made of words with these hashes."""
-    total = np.zeros(len(hashes[0]), np.uint64)
+    total = np.uint64(0)
     for part in hashes:
         total = (total + part) * _BASE
         total ^= total >> np.uint64(29)
@@ -75,18 +75,24 @@ def clean_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
     """Language, distinct words, number of each word and number of its piece, ``SLICE_BYTES`` at a time."""
     held, size = [], 0
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            held.append(batch)
-            size += batch.nbytes
-            if size < SLICE_BYTES:
-                continue
-        if held:
+    for batch in chain(_short_batches(batches), [None]):
+        if held and (batch is None or size + batch.nbytes > SLICE_BYTES):
             table = pa.Table.from_batches(held)
             for lang in table["lang"].unique().to_pylist():
                 own = table.filter(pc.equal(table["lang"], lang))["text"]
                 yield lang, *_words(pa.concat_arrays(own.chunks))
-        held, size = [], 0
+            held, size = [], 0
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+
+
+def _short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a quarter of ``SLICE_BYTES`` at most, also where texts are long."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, 4 * batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -114,7 +120,7 @@ def countable_phrases(lang: str, names: pa.Array, codes: np.ndarray, piece: np.n
     begin = np.zeros(len(codes), np.uint8)
     for size, start in enumerate(starts, 1):
         live = np.flatnonzero(begin < NEVER)
-        at = places([hashes[codes[live + i]] for i in range(size)], bits)
+        at = places((hashes[codes[live + i]] for i in range(size)), bits)
         yield live, begin[live], at
         allowed = np.full(len(codes), NEVER, np.uint8)
         allowed[live] = np.maximum(start[at], begin[live])
@@ -184,7 +190,7 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
      .mapInArrow(clean_texts, "lang string, text string, shard long").write.partitionBy("shard").parquet(path))
     texts = spark.read.schema("lang string, text string, shard long").parquet(path)
     letters = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MAX_PLACE_BITS, max(MIN_PLACE_BITS, math.ceil(math.log2(letters / BYTES_A_PLACE + 1))))
+    bits = min(MAX_PLACE_BITS, max(MIN_PLACE_BITS, int(math.log2(letters / BYTES_A_PLACE + 1))))
     starts = [np.full(1 << bits, NEVER, np.uint8) for _ in range(longest)]
     seen = [np.zeros(1 << bits, np.uint8) for _ in starts]
 

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowload.llm import phrases
@@ -60,3 +64,16 @@ def test_a_full_table_of_places_changes_no_count(spark, rows, monkeypatch):
 
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_memory_for_counting_does_not_grow_with_the_texts_of_a_batch():
+    text = " ".join(random.Random(7).choices(["new", "york", "of", "the", "a"], k=250_000))
+    batch = pa.record_batch({"lang": ["en"] * 12, "text": [text] * 12})
+    tables = SimpleNamespace(value=[np.zeros(1 << 16, np.uint8) for _ in range(4)])
+    tracemalloc.start()
+    try:
+        blocks = list(phrases.count_places(iter([batch]), 0, tables, 3, 30))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert blocks and most < 100_000_000
